@@ -48,3 +48,260 @@ def batch_score_all_users(spark: SparkSession, data_dir: str, k: int = 10,
         return spark.read.schema(REC_SCHEMA).json(path)
     sinks.write_csv(recs, path, sort_by=["user_id", "rank"])
     return spark.read.schema(REC_SCHEMA).option("header", True).csv(path)
+
+
+def top_k_dot_product(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """All-user top-k over the whole catalogue, without excluding anything."""
+    bundle = load_bundle(spark, data_dir)
+    return top_k_by_dot_product(bundle.users(), bundle.items(), k)
+
+
+def attach_item_names(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top-k unseen recommendations with the business display name (null when unknown)."""
+    bundle, reviews = _inputs(spark, data_dir)
+    names = read_table(spark, data_dir, "businesses").select(
+        F.col("business_id").alias("item_id"), "name")
+    recs = unseen_recommendations(bundle, reviews, k)
+    return recs.join(names, "item_id", "left").select("user_id", "rank", "item_id", "score", "name")
+
+
+def exclude_seen_after_topk(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Model top-k first, seen items dropped afterwards; ``model_rank`` keeps the model order.
+
+    Users can keep fewer than k rows, or none. ``rank`` renumbers the kept rows.
+    """
+    bundle, reviews = _inputs(spark, data_dir)
+    top = (top_k_by_dot_product(bundle.users(), bundle.items(), k)
+           .withColumnRenamed("rank", "model_rank"))
+    kept = exclude_pairs(top, seen_items(reviews))
+    return (renumber(kept, [F.col("model_rank").asc()])
+            .select("user_id", "model_rank", "rank", "item_id", "score"))
+
+
+def cold_user_fallback(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Every rated user gets k items: model recommendations if scorable, else popular ones."""
+    bundle, reviews = _inputs(spark, data_dir)
+    ratings = current_ratings(reviews)
+    rated = ratings.select("user_id").distinct()
+    seen = seen_items(reviews)
+    scorable = bundle.users().join(rated, "user_id", "left_semi")
+    model = (top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen)
+             .withColumn("source", F.lit("model")))
+    cold = rated.join(bundle.users().select("user_id"), "user_id", "left_anti")
+    popular = (popular_unseen(cold, item_popularity(ratings), seen, k)
+               .withColumn("source", F.lit("popular")))
+    return model.unionByName(popular)
+
+
+def _metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "businesses").withColumnRenamed("business_id", "item_id")
+
+
+def _item_filter(items: DataFrame, metadata: DataFrame, city: str | None,
+                 categories: list[str] | None) -> DataFrame:
+    """Keep catalogue items whose metadata passes the city and keyword tests.
+
+    Items without metadata fail both tests. City compares the lower-cased city with the
+    trimmed, lower-cased parameter; keywords match any parsed category.
+    """
+    if city is None and not categories:
+        return items
+    meta = metadata
+    if city is not None:
+        if "city" not in meta.columns:
+            raise ValueError("city filter needs a 'city' column in the item metadata")
+        meta = meta.where(F.lower(F.col("city")) == F.lit(city.strip().lower()))
+    if categories:
+        if "categories" not in meta.columns:
+            raise ValueError("category filter needs a 'categories' column in the item metadata")
+        wanted = [c.strip().lower() for c in categories if c.strip()]
+        if wanted:
+            meta = meta.where(F.arrays_overlap(categories_array("categories"),
+                                               F.array(*[F.lit(w) for w in wanted])))
+    return items.join(meta.select("item_id"), "item_id", "left_semi")
+
+
+def filtered_recommendations(bundle: Bundle, reviews: DataFrame, metadata: DataFrame,
+                             k: int = 10, min_score: float | None = None,
+                             city: str | None = None,
+                             categories: list[str] | None = None) -> DataFrame:
+    """Top-k unseen items per user among items passing the city/keyword/score filters.
+
+    Item filters are applied to the catalogue before scoring. The score floor is applied to
+    the ranked list: the best k items at or above the floor are exactly the items of the plain
+    top-k that are at or above it, so ranks stay gapless.
+    """
+    items = _item_filter(bundle.items(), metadata, city, categories)
+    recs = top_k_by_dot_product(bundle.users(), items, k, exclude=seen_items(reviews))
+    if min_score is not None:
+        recs = recs.where(F.col("score") >= F.lit(float(min_score)))
+    return recs
+
+
+def filtered_recs(spark: SparkSession, data_dir: str, k: int = 10, min_score: float = 0.0,
+                  city: str = "Port Alder", categories: tuple[str, ...] = ("pizza", "thai")
+                  ) -> DataFrame:
+    """Recommendations restricted by a score floor, a city and category keywords."""
+    bundle, reviews = _inputs(spark, data_dir)
+    return filtered_recommendations(bundle, reviews, _metadata(spark, data_dir), k,
+                                    min_score, city, list(categories))
+
+
+def enriched_batch_export(spark: SparkSession, data_dir: str, k: int = 10,
+                          min_score: float | None = None, city: str | None = None,
+                          categories: list[str] | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Recommendations with name, city and pipe-joined categories, written as CSV.
+
+    Export columns follow the metadata: name, city and categories are exported only when the
+    metadata has them.
+    """
+    bundle, reviews = _inputs(spark, data_dir)
+    meta = _metadata(spark, data_dir)
+    recs = filtered_recommendations(bundle, reviews, meta, k, min_score, city, categories)
+    extra = []
+    if "name" in meta.columns:
+        extra.append(F.col("name"))
+    if "city" in meta.columns:
+        extra.append(F.col("city"))
+    if "categories" in meta.columns:
+        extra.append(F.array_join(categories_array("categories"), "|").alias("categories"))
+    meta_cols = meta.select("item_id", *extra)
+    out = (recs.join(meta_cols, "item_id", "left")
+           .select("user_id", F.col("item_id").alias("business_id"),
+                   F.col("score").alias("pred"), "rank",
+                   *[c for c in ("name", "city", "categories") if c in meta_cols.columns]))
+    if "categories" in out.columns:
+        out = out.withColumn("categories", F.coalesce(F.col("categories"), F.lit("")))
+    path = out_dir or run_folder(spark, "enriched_recommendations")
+    sinks.write_csv(out, path, sort_by=["user_id", "rank"])
+    return spark.read.schema(out.schema).option("header", True).csv(path)
+
+
+def nested_recs_json(spark: SparkSession, data_dir: str, k: int = 10,
+                     out_dir: str | None = None) -> DataFrame:
+    """One JSON object per user: ``{user_id, recommendations: [{business_id, pred}, ...]}``.
+
+    The list is sorted by rank before it is written (each list holds at most k entries).
+    """
+    bundle, reviews = _inputs(spark, data_dir)
+    recs = unseen_recommendations(bundle, reviews, k)
+    nested = (recs.groupBy("user_id")
+              .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "score"))).alias("_r"))
+              .select("user_id", F.transform("_r", lambda r: F.struct(
+                  r["item_id"].alias("business_id"), r["score"].alias("pred"))
+              ).alias("recommendations")))
+    path = out_dir or run_folder(spark, "nested_recommendations")
+    sinks.write_json(nested, path)
+    return spark.read.schema(nested.schema).json(path)
+
+
+def pair_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every reviewed (user, business) pair with the bundle, flagging unscorable pairs."""
+    bundle, reviews = _inputs(spark, data_dir)
+    pairs = seen_items(reviews)
+    users = bundle.users().withColumnRenamed("features", "_uf")
+    items = bundle.items().withColumnRenamed("features", "_if")
+    scored = (pairs.join(users, "user_id", "left").join(items, "item_id", "left")
+              .select("user_id", "item_id",
+                      F.when(F.col("_uf").isNotNull() & F.col("_if").isNotNull(),
+                             F.aggregate(F.zip_with("_uf", "_if",
+                                                    lambda a, b: a.cast("double") * b.cast("double")),
+                                         F.lit(0.0), lambda acc, x: acc + x)).alias("score"),
+                      F.when(F.col("_uf").isNull(), F.lit("unknown_user"))
+                      .when(F.col("_if").isNull(), F.lit("unknown_item"))
+                      .otherwise(F.lit("ok")).alias("status")))
+    return scored
+
+
+def popularity_blend(spark: SparkSession, data_dir: str, alpha: float = 0.05,
+                     n_candidates: int = 10, k: int = 10) -> DataFrame:
+    """Re-rank the model's best unseen candidates by ``score + alpha * ln(1 + cnt)``."""
+    bundle, reviews = _inputs(spark, data_dir)
+    cands = top_k_by_dot_product(bundle.users(), bundle.items(), n_candidates,
+                                 exclude=seen_items(reviews)).drop("rank")
+    blended = blend_popularity(cands, item_popularity(current_ratings(reviews)), alpha)
+    return (top_k_per_group(blended, k, order=rec_order("final_score"))
+            .select("user_id", "rank", "item_id", "score", "final_score"))
+
+
+def serve_cohort_recs(spark: SparkSession, data_dir: str, k: int = 10,
+                      cohort_table: str = "user_cohort") -> DataFrame:
+    """Top-k unseen items for each cohort user, or one status row when it cannot be served.
+
+    Status: ``ok`` (recommendation rows), ``unknown_user`` (not in the user map),
+    ``no_factor`` (mapped but without a factor row), ``no_recs`` (every item seen).
+    """
+    bundle, reviews = _inputs(spark, data_dir)
+    cohort = clean_user_list(read_table(spark, data_dir, cohort_table))
+    scorable = bundle.users().join(cohort, "user_id", "left_semi")
+    recs = top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen_items(reviews))
+    served = recs.select("user_id").distinct().withColumn("_served", F.lit(True))
+    mapped = bundle.user_map.select("user_id").distinct().withColumn("_mapped", F.lit(True))
+    factored = bundle.users().select("user_id").distinct().withColumn("_factor", F.lit(True))
+    status = (cohort.join(mapped, "user_id", "left").join(factored, "user_id", "left")
+              .join(served, "user_id", "left")
+              .where(F.col("_served").isNull())
+              .select("user_id",
+                      F.lit(None).cast("int").alias("rank"),
+                      F.lit(None).cast("string").alias("item_id"),
+                      F.lit(None).cast("double").alias("score"),
+                      F.when(F.col("_mapped").isNull(), F.lit("unknown_user"))
+                      .when(F.col("_factor").isNull(), F.lit("no_factor"))
+                      .otherwise(F.lit("no_recs")).alias("status")))
+    return recs.withColumn("status", F.lit("ok")).unionByName(status)
+
+
+def default_user(bundle: Bundle) -> str | None:
+    """The user id mapped to index 0, used when no user is given."""
+    row = bundle.user_map.where(F.col("user_idx") == F.lit(0)).orderBy("user_id").first()
+    return None if row is None else row["user_id"]
+
+
+def recommend_for_user(bundle: Bundle, reviews: DataFrame, user: str, k: int = 10) -> DataFrame:
+    """Top-k unseen items for one user with a printable line per item.
+
+    An unknown or unscorable user gives zero rows.
+    """
+    one = bundle.users().where(F.col("user_id") == F.lit(user))
+    seen = seen_items(reviews.where(F.col("user_id") == F.lit(user)))
+    recs = top_k_by_dot_product(one, bundle.items(), k, exclude=seen)
+    return recs.withColumn("line", F.format_string("%2d. %s  (score=%.4f)", "rank", "item_id",
+                                                   "score"))
+
+
+def serve_one_user(spark: SparkSession, data_dir: str, user: str | None = None,
+                   k: int = 10) -> DataFrame:
+    """Top-k recommendations for one user (default: the user at index 0)."""
+    bundle, reviews = _inputs(spark, data_dir)
+    user = user if user is not None else default_user(bundle)
+    if user is None:
+        return spark.createDataFrame([], REC_SCHEMA + ", line string")
+    return recommend_for_user(bundle, reviews, user, k)
+
+
+def write_user_document(recs: DataFrame, user: str, k: int, path: str,
+                        fmt: str = "json") -> str:
+    """Write one user's list as ``{user_id, k, items: [{item_id, score}]}`` JSON or as CSV.
+
+    CSV scores carry 6 decimals. An empty list is written as a message record, not an error.
+    """
+    spark = recs.sparkSession
+    if fmt == "csv":
+        out = recs.select("user_id", "rank", "item_id",
+                          F.format_string("%.6f", "score").alias("score"))
+        sinks.write_csv(out, path, sort_by=["rank"], single_file=True)
+        return path
+    items = (recs.groupBy("user_id")
+             .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "score"))).alias("_r")))
+    doc = items.select(F.to_json(F.struct(
+        F.col("user_id"), F.lit(int(k)).alias("k"),
+        F.transform("_r", lambda r: F.struct(r["item_id"].alias("item_id"),
+                                             r["score"].alias("score"))).alias("items"))
+    ).alias("value"))
+    if doc.isEmpty():
+        doc = spark.createDataFrame(
+            [(f'{{"user_id": "{user}", "k": {int(k)}, "items": [], '
+              f'"msg": "user not found or has no recommendations"}}',)], "value string")
+    doc.coalesce(1).write.mode("overwrite").text(path)
+    return path

@@ -23,6 +23,11 @@ MAP_RENAMES = {
 
 def normalize_map(df: DataFrame, kind: str) -> DataFrame:
     """Canonical ``(<kind>_id string, <kind>_idx int)`` map without exact repeats."""
+    return rename_map(df, kind).distinct()
+
+
+def rename_map(df: DataFrame, kind: str) -> DataFrame:
+    """Canonical column names and types for a map, rows unchanged (repeats kept)."""
     renames = {}
     for old, new in MAP_RENAMES[kind].items():
         if old in df.columns and new not in df.columns and new not in renames.values():
@@ -30,9 +35,8 @@ def normalize_map(df: DataFrame, kind: str) -> DataFrame:
     df = df.withColumnsRenamed(renames)
     id_col, idx_col = f"{kind}_id", f"{kind}_idx"
     require_columns(df, [id_col, idx_col], f"{kind} map")
-    return (df.select(F.col(id_col).cast("string").alias(id_col),
-                      F.col(idx_col).cast("int").alias(idx_col))
-            .distinct())
+    return df.select(F.col(id_col).cast("string").alias(id_col),
+                     F.col(idx_col).cast("int").alias(idx_col))
 
 
 def require_factor_columns(df: DataFrame, kind: str) -> DataFrame:
