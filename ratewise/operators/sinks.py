@@ -20,10 +20,19 @@ def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None,
     out = df.orderBy(*sort_by) if sort_by else df
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (out.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
     return path
 
 
+def read_csv(spark, path: str, schema) -> "DataFrame":
+    """Read a CSV written by ``write_csv`` back with its schema, keeping white space as is."""
+    return (spark.read.schema(schema).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:
     """JSON lines, one object per row."""
     out = df.coalesce(1) if single_file else df

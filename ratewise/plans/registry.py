@@ -104,7 +104,7 @@ def leaderboard_from_runs(spark: SparkSession, data_dir: str, out_dir: str | Non
     board = leaderboard(_records(spark, data_dir))
     path = out_dir or run_folder(spark, "leaderboard")
     sinks.write_csv(board, path, sort_by=["position"])
-    return spark.read.schema(board.schema).option("header", True).csv(path)
+    return sinks.read_csv(spark, path, board.schema)
 
 
 def metrics_panel(spark: SparkSession, data_dir: str) -> DataFrame:

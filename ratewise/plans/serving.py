@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from ratewise.functions import categories_array
 from ratewise.operators.ranking import blend_popularity, exclude_pairs, rec_order, renumber, top_k_per_group
 from ratewise.operators.scoring import top_k_by_dot_product
-from ratewise.operators.popularity import item_popularity, popular_unseen
+from ratewise.operators import popularity as pop_ops
 from ratewise.operators import sinks
 from ratewise.session import run_folder
 from ratewise.sources.bundle import Bundle, load_bundle
@@ -47,7 +47,7 @@ def batch_score_all_users(spark: SparkSession, data_dir: str, k: int = 10,
         sinks.write_json(recs, path)
         return spark.read.schema(REC_SCHEMA).json(path)
     sinks.write_csv(recs, path, sort_by=["user_id", "rank"])
-    return spark.read.schema(REC_SCHEMA).option("header", True).csv(path)
+    return sinks.read_csv(spark, path, REC_SCHEMA)
 
 
 def top_k_dot_product(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -88,7 +88,7 @@ def cold_user_fallback(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     model = (top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen)
              .withColumn("source", F.lit("model")))
     cold = rated.join(bundle.users().select("user_id"), "user_id", "left_anti")
-    popular = (popular_unseen(cold, item_popularity(ratings), seen, k)
+    popular = (pop_ops.popular_unseen(cold, pop_ops.item_popularity(ratings), seen, k)
                .withColumn("source", F.lit("popular")))
     return model.unionByName(popular)
 
@@ -175,7 +175,11 @@ def enriched_batch_export(spark: SparkSession, data_dir: str, k: int = 10,
         out = out.withColumn("categories", F.coalesce(F.col("categories"), F.lit("")))
     path = out_dir or run_folder(spark, "enriched_recommendations")
     sinks.write_csv(out, path, sort_by=["user_id", "rank"])
-    return spark.read.schema(out.schema).option("header", True).csv(path)
+    back = sinks.read_csv(spark, path, out.schema)
+    if "categories" in back.columns:
+        # CSV cannot tell an empty string from a null; categories is never null.
+        back = back.withColumn("categories", F.coalesce(F.col("categories"), F.lit("")))
+    return back
 
 
 def nested_recs_json(spark: SparkSession, data_dir: str, k: int = 10,
@@ -220,7 +224,7 @@ def popularity_blend(spark: SparkSession, data_dir: str, alpha: float = 0.05,
     bundle, reviews = _inputs(spark, data_dir)
     cands = top_k_by_dot_product(bundle.users(), bundle.items(), n_candidates,
                                  exclude=seen_items(reviews)).drop("rank")
-    blended = blend_popularity(cands, item_popularity(current_ratings(reviews)), alpha)
+    blended = blend_popularity(cands, pop_ops.item_popularity(current_ratings(reviews)), alpha)
     return (top_k_per_group(blended, k, order=rec_order("final_score"))
             .select("user_id", "rank", "item_id", "score", "final_score"))
 
