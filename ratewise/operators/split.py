@@ -8,7 +8,7 @@ on the same side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions import hash_fraction
@@ -50,3 +50,37 @@ def per_user_split(ratings: DataFrame, row_id: str, test_fraction: float = 0.2,
                 "side", F.when(F.col(row_id) == F.lit(row[row_id]), F.lit("test"))
                 .otherwise(F.col("side")))
     return marked.drop("_anchor", "_n", "_is_anchor")
+
+
+def exact_fraction_split(df: DataFrame, fraction: float, seed: int, key: list[str],
+                         order: list[str], buckets: int = 1 << 16) -> DataFrame:
+    """Add ``side`` with exactly ``round(fraction * n)`` rows on 'train'.
+
+    Rows are ordered by a seeded hash of ``key`` (then ``order`` to break ties). The hash range
+    is cut into ``buckets`` equal buckets and counted (one aggregate, at most ``buckets`` rows
+    to the driver); whole buckets below the boundary are train, whole buckets above are test,
+    and only the rows of the single boundary bucket are numbered to hit the exact count.
+    Repeatable and independent of partitioning.
+    """
+    h = hash_fraction(seed, *key)
+    tagged = df.withColumn("_h", h).withColumn("_b", F.floor(F.col("_h") * F.lit(buckets)))
+    counts = sorted((int(r["_b"]), int(r["n"])) for r in
+                    tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
+    total = sum(n for _, n in counts)
+    target = int(round(fraction * total))
+    boundary, need, seen = None, 0, 0
+    for b, n in counts:
+        if seen + n >= target:
+            boundary, need = b, target - seen
+            break
+        seen += n
+    if boundary is None:
+        return tagged.withColumn("side", F.lit("train")).drop("_h", "_b")
+    w = Window.partitionBy("_b").orderBy("_h", *order)
+    edge = (tagged.where(F.col("_b") == F.lit(boundary))
+            .withColumn("side", F.when(F.row_number().over(w) <= F.lit(need), F.lit("train"))
+                        .otherwise(F.lit("test"))))
+    rest = (tagged.where(F.col("_b") != F.lit(boundary))
+            .withColumn("side", F.when(F.col("_b") < F.lit(boundary), F.lit("train"))
+                        .otherwise(F.lit("test"))))
+    return rest.unionByName(edge).drop("_h", "_b")
