@@ -61,8 +61,10 @@ def fit_als(indexed: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
               seed=params.seed, nonnegative=params.nonnegative,
               implicitPrefs=params.implicitPrefs, coldStartStrategy=params.coldStartStrategy,
               checkpointInterval=params.checkpointInterval)
-    if params.numBlocks:
-        als = als.setNumBlocks(params.numBlocks)
+    # Blocks follow the cluster's parallelism unless given: a fixed small count would leave
+    # most executors idle on large inputs.
+    als = als.setNumBlocks(params.numBlocks or max(2, indexed.sparkSession.sparkContext
+                                                   .defaultParallelism))
     return als.fit(indexed.select("user_idx", "item_idx", "rating"))
 
 

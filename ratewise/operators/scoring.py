@@ -88,39 +88,66 @@ def _block_scorer(block, dim: int):
     return score
 
 
-def _collect_block(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    pdf = items.select("item_id", "features").toPandas()
+def _to_block(pdf: pd.DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
+    pdf = pdf[pdf["features"].map(len) == dim]
     ids = pdf["item_id"].to_numpy(dtype=object)
     if len(pdf) == 0:
-        return ids, np.zeros((0, 0))
+        return ids, np.zeros((0, dim))
     return ids, np.stack(pdf["features"].to_numpy()).astype(np.float64)
 
 
+def _modal_length(lengths: pd.Series) -> int:
+    """The vector length shared by most rows (ties: the longer one)."""
+    counts = lengths.value_counts()
+    top = counts.max()
+    return int(max(counts[counts == top].index))
+
+
+def _common_length(catalogue: DataFrame) -> int:
+    row = (catalogue.groupBy(F.size("features").alias("d")).count()
+           .orderBy(F.col("count").desc(), F.col("d").desc()).first())
+    return 0 if row is None else int(row["d"])
+
+
 def score_candidates(users: DataFrame, items: DataFrame, depth: int | str,
-                     max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS) -> DataFrame:
+                     max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
+                     tasks: int | None = None) -> DataFrame:
     """Per user, the ``depth`` best items by dot product (plus exact ties), unordered.
 
     ``users``: ``(user_id, features)`` plus an int column named by ``depth`` when it is a string;
     ``items``: ``(item_id, features)``. Output: ``(user_id, item_id, score)``.
+
+    The catalogue is collected at most ``max_block_items`` rows at a time: one bounded read
+    (``limit``) decides whether it fits in one block; only a larger catalogue is counted and
+    split by a hash of the item id. Vectors must share one length (the most common one);
+    others cannot be scored. Users are spread over ``tasks`` partitions (default: twice the
+    cluster's cores) because every user costs the same amount of scoring work.
     """
     spark = users.sparkSession
     catalogue = items.select("item_id", "features").where(F.col("features").isNotNull())
-    stats = catalogue.agg(F.count(F.lit(1)).alias("n"),
-                          F.max(F.size("features")).alias("dim")).first()
-    n_items, dim = int(stats["n"]), int(stats["dim"] or 0)
-    if n_items == 0:
+    head = catalogue.limit(max_block_items + 1).toPandas()
+    if head.empty:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    if len(head) <= max_block_items:
+        dim = _modal_length(head["features"].map(len))
+        n_blocks = 1
+        ids, vecs = _to_block(head, dim)
+    else:
+        dim = _common_length(catalogue)
+        catalogue = catalogue.where(F.size("features") == F.lit(dim))
+        n_blocks = math.ceil(catalogue.count() / max_block_items)
+    del head
     depth_col = F.col(depth) if isinstance(depth, str) else F.lit(int(depth))
-    prepared = users.select("user_id", "features", depth_col.cast("long").alias("depth"))
-    n_blocks = max(1, math.ceil(n_items / max_block_items))
+    n_tasks = tasks or 2 * spark.sparkContext.defaultParallelism
+    prepared = (users.select("user_id", "features", depth_col.cast("long").alias("depth"))
+                .repartition(n_tasks))
     if n_blocks > 1:
         prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for b in range(n_blocks):
-        block_df = catalogue.where(F.size("features") == F.lit(dim))
         if n_blocks > 1:
-            block_df = block_df.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == F.lit(b))
-        ids, vecs = _collect_block(block_df)
+            ids, vecs = _to_block(catalogue.where(
+                F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == F.lit(b)).toPandas(), dim)
         if len(ids) == 0:
             continue
         block = spark.sparkContext.broadcast((ids, vecs))

@@ -49,7 +49,8 @@ class PreparedData:
 def prepare_training_data(ratings: DataFrame, min_ratings: int = 5, fraction: float = 0.8,
                           seed: int = 42) -> PreparedData:
     """Keep users with >= ``min_ratings`` rows, index ids, split exactly ``fraction`` to train."""
-    rows = min_activity(ratings.select("user_id", "item_id", "rating"), min_ratings)
+    rows = (min_activity(ratings.select("user_id", "item_id", "rating"), min_ratings)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     indexed = index_ratings(rows)
     split = exact_fraction_split(indexed.ratings, fraction, seed, ["user_id", "item_id"],
                                  ["user_id", "item_id", "rating"])
@@ -145,6 +146,7 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
         recs.unpersist()
     finally:
         data.split.unpersist()
+        data.rows.unpersist()
     record = {
         "ts": started, "in_path": in_path, "run_dir": run_dir, "k": k, "pos_thresh": threshold,
         "metrics": {key: quality[key] for key in ("precision_at_k", "recall_at_k", "ndcg_at_k")},
@@ -255,6 +257,7 @@ def als_hyperparameter_sweep(spark: SparkSession, data_dir: str, k: int = 10,
                 best, best_model = key, model
     finally:
         data.split.unpersist()
+        data.rows.unpersist()
     best_model.write().overwrite().save(f"{root}/best_model")
     board = spark.createDataFrame(
         [r + (i == -best[2],) for i, r in enumerate(rows)],
