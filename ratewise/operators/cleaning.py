@@ -60,3 +60,21 @@ def cold_start_counts(train: DataFrame, test: DataFrame) -> DataFrame:
         F.countDistinct(F.when(F.col("_cu"), F.col("user_id"))).alias("cold_users"),
         F.countDistinct(F.when(F.col("_ci"), F.col("item_id"))).alias("cold_items"),
         F.count_if(F.col("_cu") | F.col("_ci")).alias("cold_rows"))
+
+
+def table_profile(df: DataFrame, user_col: str | None = None, item_col: str | None = None,
+                  sample_rows: int = 10) -> tuple[DataFrame, DataFrame]:
+    """Schema-driven profile: ``(summary, sample)``.
+
+    The summary holds the row count, the column list and distinct counts of the user and item
+    columns when given and present; the sample is the first ``sample_rows`` rows in column order
+    (a distributed top-n).
+    """
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    if user_col and user_col in df.columns:
+        aggs.append(F.countDistinct(user_col).alias("users"))
+    if item_col and item_col in df.columns:
+        aggs.append(F.countDistinct(item_col).alias("items"))
+    summary = df.agg(*aggs).withColumn("columns", F.array(*[F.lit(c) for c in df.columns]))
+    sample = df.orderBy(*df.columns).limit(sample_rows)
+    return summary, sample

@@ -56,11 +56,21 @@ def top_k_dot_product(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return top_k_by_dot_product(bundle.users(), bundle.items(), k)
 
 
+# Columns that may hold a display name, in order of preference.
+NAME_COLUMNS = ("name", "business_name", "title", "item_name")
+
+
+def item_names(metadata: DataFrame, id_col: str = "business_id") -> DataFrame:
+    """``(item_id, name)`` from the first name-like columns present (null when none)."""
+    present = [F.col(c).cast("string") for c in NAME_COLUMNS if c in metadata.columns]
+    name = F.coalesce(*present) if present else F.lit(None).cast("string")
+    return metadata.select(F.col(id_col).alias("item_id"), name.alias("name"))
+
+
 def attach_item_names(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top-k unseen recommendations with the business display name (null when unknown)."""
     bundle, reviews = _inputs(spark, data_dir)
-    names = read_table(spark, data_dir, "businesses").select(
-        F.col("business_id").alias("item_id"), "name")
+    names = item_names(read_table(spark, data_dir, "businesses"))
     recs = unseen_recommendations(bundle, reviews, k)
     return recs.join(names, "item_id", "left").select("user_id", "rank", "item_id", "score", "name")
 

@@ -39,6 +39,25 @@ def rename_map(df: DataFrame, kind: str) -> DataFrame:
                      F.col(idx_col).cast("int").alias(idx_col))
 
 
+def read_map_dir(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Read a map folder: Parquet parts if present, else ``map_<kind>.csv`` (header, text).
+
+    Raises ``FileNotFoundError`` when neither exists. The result is normalised.
+    """
+    try:
+        df = spark.read.option("pathGlobFilter", "*.parquet").parquet(path)
+    except Exception as exc:
+        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
+            raise
+        try:
+            df = spark.read.option("header", True).csv(f"{path.rstrip('/')}/map_{kind}.csv")
+        except Exception as csv_exc:
+            if "PATH_NOT_FOUND" in str(csv_exc):
+                raise FileNotFoundError(f"no Parquet parts or map_{kind}.csv in {path}") from exc
+            raise
+    return normalize_map(df, kind)
+
+
 def require_factor_columns(df: DataFrame, kind: str) -> DataFrame:
     require_columns(df, ["id", "features"], f"{kind} factors")
     return df.select(F.col("id").cast("int").alias("id"), F.col("features"))
