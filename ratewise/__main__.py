@@ -10,12 +10,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ratewise.plans import (bundle_checks, evaluation, movies, ratings, registry, review_table,
-                            serving, text, training)
+from ratewise.plans import (bundle_checks, evaluation, movies, ratings, registry, reports,
+                            review_table, serving, text, training)
 from ratewise.session import build_session
 
 MODULES = [serving, evaluation, ratings, movies, registry, bundle_checks, text, training,
-           review_table]
+           review_table, reports]
 
 
 def find_job(name: str):

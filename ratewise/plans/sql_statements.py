@@ -11,7 +11,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "sql"
 
 
-def reference_sql() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """``{job name: SQL}`` for every job with a SQL statement."""
     if not SQL_DIR.is_dir():
         return {}
