@@ -39,8 +39,9 @@ CANDIDATE_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()),
 ])
 
-# Largest catalogue block broadcast at once (rows of item_id + vector).
-DEFAULT_MAX_BLOCK_ITEMS = 1_000_000
+# Largest catalogue block broadcast at once (rows of item_id + vector). Every Python worker of
+# an executor holds its own copy, so a block stays in the tens of megabytes.
+DEFAULT_MAX_BLOCK_ITEMS = 250_000
 # Largest score matrix one task holds at once (doubles).
 MAX_SCORE_CELLS = 1 << 24
 

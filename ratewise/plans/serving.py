@@ -19,7 +19,7 @@ from ratewise.session import run_folder
 from ratewise.sources.bundle import Bundle, load_bundle
 from ratewise.sources.cohort import clean_user_list
 from ratewise.sources.reviews import current_ratings, seen_items
-from ratewise.sources.tables import read_table
+from ratewise.sources.tables import read_optional_table, read_table
 
 REC_SCHEMA = "user_id string, rank int, item_id string, score double"
 
@@ -163,11 +163,18 @@ def enriched_batch_export(spark: SparkSession, data_dir: str, k: int = 10,
                           out_dir: str | None = None) -> DataFrame:
     """Recommendations with name, city and pipe-joined categories, written as CSV.
 
-    Export columns follow the metadata: name, city and categories are exported only when the
-    metadata has them.
+    Item metadata is optional: without the businesses table the export has only the
+    recommendation columns (and city or category filters fail with a clear error). Export
+    columns otherwise follow the metadata: name, city and categories only when present.
     """
     bundle, reviews = _inputs(spark, data_dir)
-    meta = _metadata(spark, data_dir)
+    meta = read_optional_table(spark, data_dir, "businesses")
+    if meta is None:
+        if city is not None or categories:
+            raise ValueError("city and category filters need the businesses table")
+        meta = spark.createDataFrame([], "item_id string")
+    else:
+        meta = meta.withColumnRenamed("business_id", "item_id")
     recs = filtered_recommendations(bundle, reviews, meta, k, min_score, city, categories)
     extra = []
     if "name" in meta.columns:
