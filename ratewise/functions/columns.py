@@ -23,9 +23,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped from both ends of raw values: space, tab, line feed, vertical tab,
+# form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def trim_space(c: str | Column) -> Column:
     """Strip leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def strict_int(c: str | Column) -> Column:

@@ -107,18 +107,25 @@ def rating_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def movie_latest_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's latest valid rating of each title, with the number of valid rows."""
+    """Each user's latest valid rating of each title, with the number of valid rows.
+
+    Values are parsed once in a projection; validity is applied inside the aggregate
+    (conditional max and count) rather than as a filter, which the optimizer would push below
+    the projection and so parse every value twice.
+    """
     raw = _raw(spark, data_dir)
     typed = raw.select(strict_int("userId").alias("userId"), strict_int("movieId").alias("movieId"),
                        strict_double("rating").alias("rating"),
                        parse_event_time("timestamp").alias("rated_at"))
-    valid = typed.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
-                        & (F.col("rating") > F.lit(0.0)) & (F.col("rating") <= F.lit(5.0))
-                        & F.col("rated_at").isNotNull())
-    latest = valid.groupBy("userId", "movieId").agg(
-        F.max(F.struct("rated_at", "rating")).alias("_l"), F.count(F.lit(1)).alias("n"))
-    return latest.select("userId", "movieId", F.col("_l.rating").alias("rating"),
-                         F.col("_l.rated_at").alias("rated_at"), "n")
+    ok = ((F.col("rating") > F.lit(0.0)) & (F.col("rating") <= F.lit(5.0))
+          & F.col("rated_at").isNotNull())
+    latest = typed.groupBy("userId", "movieId").agg(
+        F.max(F.when(ok, F.struct("rated_at", "rating"))).alias("_l"),
+        F.count_if(ok).alias("n"))
+    return (latest.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
+                         & (F.col("n") > 0))
+            .select("userId", "movieId", F.col("_l.rating").alias("rating"),
+                    F.col("_l.rated_at").alias("rated_at"), "n"))
 
 
 def profile_movie_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ pairs excluded exactly, total order (score desc, item id desc), top-k per user.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -321,8 +323,8 @@ def write_user_document(recs: DataFrame, user: str, k: int, path: str,
                                              r["score"].alias("score"))).alias("items"))
     ).alias("value"))
     if doc.isEmpty():
-        doc = spark.createDataFrame(
-            [(f'{{"user_id": "{user}", "k": {int(k)}, "items": [], '
-              f'"msg": "user not found or has no recommendations"}}',)], "value string")
+        message = {"user_id": user, "k": int(k), "items": [],
+                   "msg": "user not found or has no recommendations"}
+        doc = spark.createDataFrame([(json.dumps(message),)], "value string")
     doc.coalesce(1).write.mode("overwrite").text(path)
     return path

@@ -68,3 +68,23 @@ def test_metrics_records_with_bom_and_missing_keys(spark):
     assert rows["runs/a"]["has_ranking"] and not rows["runs/b"]["has_ranking"]
     assert rows["runs/b"]["rmse"] == 0.41 and rows["runs/b"]["precision_at_k"] is None
     assert rows["runs/a"]["source_file"].endswith("runs/a/metrics.json")
+
+
+def test_one_user_documents(spark, tiny):
+    from ratewise.plans import serving
+    bundle, reviews = serving._inputs(spark, tiny)
+    user = serving.default_user(bundle)
+    recs = serving.recommend_for_user(bundle, reviews, user, 5)
+    root = scratch()
+    serving.write_user_document(recs, user, 5, f"{root}/doc", "json")
+    doc = json.loads(spark.read.text(f"{root}/doc").first()[0])
+    assert doc["user_id"] == user and doc["k"] == 5
+    assert [i["item_id"] for i in doc["items"]] == [r["item_id"] for r in recs.orderBy("rank").collect()]
+    serving.write_user_document(recs, user, 5, f"{root}/csv", "csv")
+    lines = spark.read.option("header", True).csv(f"{root}/csv").collect()
+    assert len(lines) == len(doc["items"]) and all(len(r["score"].split(".")[1]) == 6 for r in lines)
+    # A made-up unknown user id with a quote in it still gives valid JSON.
+    nobody = serving.recommend_for_user(bundle, reviews, 'no "such" user', 5)
+    serving.write_user_document(nobody, 'no "such" user', 5, f"{root}/none", "json")
+    msg = json.loads(spark.read.text(f"{root}/none").first()[0])
+    assert msg["items"] == [] and "msg" in msg
