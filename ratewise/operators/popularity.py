@@ -5,7 +5,8 @@ exactly. A user who has seen ``s`` items needs at most the first ``k + s`` items
 popularity order. Users are grouped by ``level = ceil(log2(k + s))`` and joined on that level
 with a table holding, for each level, the first ``2**level`` popular items. The join is an
 equi-join, its output is at most twice the rows the users could need, and the level table is
-broadcast only when its size (known before the join) is under the bound.
+broadcast only when its size bound (fewer than ``2**(top level + 1)`` rows) is under the limit;
+otherwise it is shuffled and AQE splits the large user levels.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ def popular_unseen(users: DataFrame, popularity: DataFrame, seen: DataFrame,
     by_level = ranked.withColumn(
         "level", F.explode(F.sequence(F.greatest(F.lit(0), _level(F.col("pop_rank"))),
                                       F.lit(int(top)))))
-    n_rows = by_level.count()
-    if n_rows <= MAX_BROADCAST_LEVEL_ROWS:
+    # Level l holds at most 2**l items, so the table has fewer than 2**(top + 1) rows.
+    if (1 << (int(top) + 1)) <= MAX_BROADCAST_LEVEL_ROWS:
         by_level = F.broadcast(by_level)
     cands = (levels.select("user_id", "level").join(by_level, "level")
              .select("user_id", "item_id", F.col("cnt").cast("double").alias("score")))
