@@ -10,7 +10,6 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratewise.functions import categories_array
 from ratewise.operators.ranking import blend_popularity, exclude_pairs, rec_order, renumber, top_k_per_group

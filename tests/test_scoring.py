@@ -1,6 +1,5 @@
 """The dot-product top-k scorer equals a brute-force ranking, including its awkward cases."""
 
-import itertools
 
 import pytest
 

@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators.als import AlsParams, fit_als, index_ratings, predict
