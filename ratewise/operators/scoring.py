@@ -169,6 +169,8 @@ def top_k_by_dot_product(users: DataFrame, items: DataFrame, k: int,
     ``exclude`` holds ``(user_id, item_id)`` pairs that must not be recommended (seen items).
     Order: score descending, ties by item id descending; ranks are 1..n without gaps.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     if exclude is None:
         ranked_users = users.withColumn("_depth", F.lit(int(k)))
         cands = score_candidates(ranked_users, items, "_depth", max_block_items)
