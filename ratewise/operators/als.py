@@ -44,12 +44,15 @@ class IndexedRatings:
 
 
 def index_ratings(ratings: DataFrame) -> IndexedRatings:
-    """Attach dense frequency indices (most frequent id = 0) to users and items."""
+    """Attach dense frequency indices (most frequent id = 0) to users and items.
+
+    Every rating row is kept; a null id gets a null index (such rows cannot be fitted).
+    """
     users = frequency_index(ratings.select("user_id"), "user_id", "user_idx").select(
         "user_id", F.col("user_idx").cast("int").alias("user_idx"))
     items = frequency_index(ratings.select("item_id"), "item_id", "item_idx").select(
         "item_id", F.col("item_idx").cast("int").alias("item_idx"))
-    indexed = ratings.join(users, "user_id").join(items, "item_id")
+    indexed = ratings.join(users, "user_id", "left").join(items, "item_id", "left")
     return IndexedRatings(indexed, users, items)
 
 
@@ -62,10 +65,13 @@ def fit_als(indexed: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
               implicitPrefs=params.implicitPrefs, coldStartStrategy=params.coldStartStrategy,
               checkpointInterval=params.checkpointInterval)
     # Blocks follow the cluster's parallelism unless given: a fixed small count would leave
-    # most executors idle on large inputs.
+    # most executors idle on large inputs. Factors depend on the block count, so pass
+    # ``numBlocks`` to reproduce a model exactly on a cluster of another size.
     als = als.setNumBlocks(params.numBlocks or max(2, indexed.sparkSession.sparkContext
                                                    .defaultParallelism))
-    return als.fit(indexed.select("user_idx", "item_idx", "rating"))
+    usable = indexed.where(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull()
+                           & F.col("rating").isNotNull())
+    return als.fit(usable.select("user_idx", "item_idx", "rating"))
 
 
 def user_vectors(model: ALSModel, user_map: DataFrame) -> DataFrame:

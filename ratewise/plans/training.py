@@ -78,7 +78,7 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
         F.count(F.lit(1)).alias("n")).first()
     if recs is None:
         recs = recommend(model, data, k)
-    truth = (data.test.where(F.col("rating") >= F.lit(threshold))
+    truth = (data.test.where((F.col("rating") >= F.lit(threshold)) & F.col("item_id").isNotNull())
              .select("user_id", "item_id").distinct())
     m = mean_metrics(per_user_metrics(recs, truth, k)).first()
     p = m["precision_at_k"] if precision == "recs" else m["precision_sweep"]

@@ -104,3 +104,12 @@ def test_heavy_hitters_cover_every_frequent_business(spark, sf001):
     for b, est in got.items():
         assert exact[b] >= 0.005 * n
         assert exact[b] <= est <= exact[b] + 0.001 * n
+
+
+def test_training_runs_account_for_every_filtered_row(spark, tiny):
+    from ratewise.plans.training import train_als_movie_ratings, train_als_run
+    for job in (train_als_movie_ratings, train_als_run):
+        row = job(spark, tiny).first()
+        assert row["train_rows"] + row["test_rows"] == row["rows"]
+        assert abs(row["train_rows"] / row["rows"] - 0.8) <= 0.01
+        assert row["rmse"] is not None and row["baseline_rmse"] is not None
