@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
@@ -22,7 +23,8 @@ from ratewise.operators import sinks
 from ratewise.operators.als import (AlsParams, IndexedRatings, fit_als, index_ratings,
                                     item_vectors, predict, user_vectors)
 from ratewise.operators.cleaning import min_activity
-from ratewise.operators.metrics import mean_metrics, per_user_metrics
+from ratewise.operators.frames import count_part, part, tagged_union
+from ratewise.operators.metrics import per_user_metrics
 from ratewise.operators.scoring import top_k_by_dot_product
 from ratewise.operators.split import exact_fraction_split
 from ratewise.plans.movies import silver_ratings
@@ -66,25 +68,46 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
     """RMSE vs. the train-mean baseline on warm test rows, and ranking metrics at k.
 
     Recommendations are each user's top-k items not seen in training; positives are test
-    ratings >= ``threshold``; means are over users having both.
+    ratings >= ``threshold``; means are over users having both. Everything comes back from a
+    single aggregate over the training ratings, the warm predictions and the per-user metrics.
+    The baseline uses ``sum((r - m)^2) = sum(r^2) - 2 m sum(r) + n m^2`` with the train mean m.
     """
-    train_mean = data.train.agg(F.avg("rating")).first()[0]
-    warm = (data.test.join(data.train.select("user_idx").distinct(), "user_idx", "left_semi")
-            .join(data.train.select("item_idx").distinct(), "item_idx", "left_semi"))
-    pred = predict(model, warm)
-    err = pred.agg(
-        F.sqrt(F.avg((F.col("rating") - F.col("score")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((F.col("rating") - F.lit(train_mean or 0.0)) ** 2)).alias("baseline_rmse"),
-        F.count(F.lit(1)).alias("n")).first()
+    train = data.train.where(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull())
+    warm = (data.test.join(train.select("user_idx").distinct(), "user_idx", "left_semi")
+            .join(train.select("item_idx").distinct(), "item_idx", "left_semi"))
+    pred = predict(model, warm).select("rating", "score")
     if recs is None:
         recs = recommend(model, data, k)
     truth = (data.test.where((F.col("rating") >= F.lit(threshold)) & F.col("item_id").isNotNull())
              .select("user_id", "item_id").distinct())
-    m = mean_metrics(per_user_metrics(recs, truth, k)).first()
-    p = m["precision_at_k"] if precision == "recs" else m["precision_sweep"]
-    return {"rmse": err["rmse"], "baseline_rmse": err["baseline_rmse"], "eval_rows": err["n"],
-            "precision_at_k": p, "recall_at_k": m["recall_at_k"], "ndcg_at_k": m["ndcg_at_k"],
-            "map_at_k": m["map_at_k"], "eval_users": m["users"]}
+    stacked = tagged_union({"t": train.select("rating"), "p": pred,
+                            "u": per_user_metrics(recs, truth, k)})
+    err = F.col("rating") - F.col("score")
+    row = stacked.agg(
+        F.avg(part("t", "rating")).alias("train_mean"),
+        F.sum(part("p", err * err)).alias("sse"),
+        F.sum(part("p", "rating")).alias("sr"),
+        F.sum(part("p", F.col("rating") * F.col("rating"))).alias("srr"),
+        count_part("p").alias("n"),
+        F.avg(part("u", "precision")).alias("precision_at_k"),
+        F.avg(part("u", "precision_k")).alias("precision_sweep"),
+        F.avg(part("u", "recall")).alias("recall_at_k"),
+        F.avg(part("u", "ndcg")).alias("ndcg_at_k"),
+        F.avg(part("u", "ap")).alias("map_at_k"),
+        count_part("u").alias("users")).first()
+    n, m = row["n"], row["train_mean"] or 0.0
+    rmse = math.sqrt(row["sse"] / n) if n else None
+    baseline = (math.sqrt(max(0.0, (row["srr"] - 2 * m * row["sr"] + n * m * m) / n))
+                if n else None)
+
+    def mean(name):
+        return row[name] if row[name] is not None else 0.0
+
+    p = mean("precision_at_k") if precision == "recs" else mean("precision_sweep")
+    return {"rmse": rmse, "baseline_rmse": baseline, "eval_rows": n,
+            "precision_at_k": p, "recall_at_k": mean("recall_at_k"),
+            "ndcg_at_k": mean("ndcg_at_k"), "map_at_k": mean("map_at_k"),
+            "eval_users": row["users"]}
 
 
 def recommend(model: ALSModel, data: PreparedData, k: int = 10) -> DataFrame:
@@ -95,14 +118,15 @@ def recommend(model: ALSModel, data: PreparedData, k: int = 10) -> DataFrame:
 
 
 def _counts(data: PreparedData, threshold: float) -> dict:
-    row = data.rows.agg(F.countDistinct("user_id").alias("users"),
-                        F.countDistinct("item_id").alias("items"),
-                        F.count(F.lit(1)).alias("rows")).first()
-    train_rows = data.train.count()
-    test = data.test.agg(F.count(F.lit(1)).alias("n"),
-                         F.count_if(F.col("rating") >= F.lit(threshold)).alias("pos")).first()
-    return {"users": row["users"], "items": row["items"], "rows": row["rows"],
-            "train_rows": train_rows, "test_rows": test["n"], "test_pos_rows": test["pos"]}
+    """Rows, users, items and the split sizes, from one aggregate over the split."""
+    row = data.split.agg(
+        F.countDistinct("user_id").alias("users"), F.countDistinct("item_id").alias("items"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("side") == "train").alias("train_rows"),
+        F.count_if(F.col("side") == "test").alias("test_rows"),
+        F.count_if((F.col("side") == "test") & (F.col("rating") >= F.lit(threshold)))
+        .alias("test_pos_rows")).first()
+    return row.asDict()
 
 
 def _write_record(spark: SparkSession, record: dict, path: str) -> str:
