@@ -7,6 +7,7 @@ the session has none, which is the case for local runs and tests.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -58,6 +59,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     local = tempfile.mkdtemp(prefix="ratewise-checkpoint-")
+    logging.getLogger(__name__).warning(
+        "spark.checkpoint.dir is not set; using the local folder %s (set a shared folder on a "
+        "cluster)", local)
     sc.setCheckpointDir(local)
     return local
 
