@@ -10,6 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
+from ratewise.operators import sinks
 from ratewise.plans import (bundle_checks, evaluation, movies, ratings, registry, reports,
                             review_table, serving, text, training)
 from ratewise.session import build_session
@@ -50,11 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = find_job(args.job)(spark, args.data)
     if args.out:
-        writer = result.write.mode("overwrite")
-        if args.format == "csv":
-            writer.option("header", True).csv(args.out)
-        else:
-            getattr(writer, args.format)(args.out)
+        path = sinks.write_version(result, args.out, args.format)
+        print(f"written to {path}")
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -1,4 +1,10 @@
-"""Writers for the artifacts jobs produce. Every writer replaces what is at its path.
+"""Writers for the artifacts jobs produce.
+
+Nothing is ever deleted: every write goes to a folder that does not exist yet and fails
+otherwise. Outputs that *replace* an earlier one (a bronze table, an export written again to
+the same place) are written as a new version folder ``<table>/version=<stamp>-<id>`` and
+recorded in the append-only log ``<table>/_versions``; readers take the latest recorded
+version, so an interrupted write never becomes current and older versions stay readable.
 
 Large outputs stay distributed (one file per task); a single file is produced only for results
 that are small by construction (a handful of topics, one record).
@@ -6,27 +12,37 @@ that are small by construction (a handful of topics, one record).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version string, path string, format string"
+
+
+def _writer(df: DataFrame, sort_by: list | None, single_file: bool):
+    out = df.orderBy(*sort_by) if sort_by else df
+    if single_file:
+        out = out.coalesce(1)
+    return out.write.mode("errorifexists")
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
+    _writer(df, None, False).parquet(path)
     return path
 
 
-def write_csv(df: DataFrame, path: str, sort_by: list[str] | None = None,
+def write_csv(df: DataFrame, path: str, sort_by: list | None = None,
               single_file: bool = False) -> str:
     """CSV with a header; ``sort_by`` gives a globally sorted, range-partitioned output."""
-    out = df.orderBy(*sort_by) if sort_by else df
-    if single_file:
-        out = out.coalesce(1)
-    (out.write.mode("overwrite").option("header", True)
+    (_writer(df, sort_by, single_file).option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
 
-def read_csv(spark, path: str, schema) -> "DataFrame":
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV written by ``write_csv`` back with its schema, keeping white space as is."""
     return (spark.read.schema(schema).option("header", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -35,6 +51,41 @@ def read_csv(spark, path: str, schema) -> "DataFrame":
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:
     """JSON lines, one object per row."""
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").json(path)
+    _writer(df, None, single_file).json(path)
     return path
+
+
+def write_text(df: DataFrame, path: str) -> str:
+    """A one-column string frame as one text file (for small records)."""
+    _writer(df, None, True).text(path)
+    return path
+
+
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
+                  sort_by: list | None = None, single_file: bool = False) -> str:
+    """Write ``df`` as the new current version of ``table_dir``; returns the version folder."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    version = f"{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_dir.rstrip('/')}/version={version}"
+    if fmt == "csv":
+        write_csv(df, path, sort_by, single_file)
+    elif fmt == "json":
+        write_json(df, path, single_file)
+    else:
+        write_parquet(df, path)
+    spark = df.sparkSession
+    (spark.createDataFrame([(version, path, fmt)], LOG_SCHEMA).coalesce(1)
+     .write.mode("append").json(f"{table_dir.rstrip('/')}/_versions"))
+    return path
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The folder of the latest recorded version of ``table_dir`` (None before the first)."""
+    try:
+        log = spark.read.schema(LOG_SCHEMA).json(f"{table_dir.rstrip('/')}/_versions")
+        row = log.orderBy(F.col("version").desc()).select("path").first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return None
+        raise
+    return None if row is None else row["path"]

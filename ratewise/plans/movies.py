@@ -75,8 +75,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_raw_movie_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None
                              ) -> DataFrame:
     """Write the bronze table (replacing any previous one) and return it."""
-    path = out_dir or run_folder(spark, "bronze_ratings")
-    sinks.write_parquet(to_bronze(_raw(spark, data_dir)), path)
+    path = sinks.write_version(to_bronze(_raw(spark, data_dir)),
+                               out_dir or run_folder(spark, "bronze_ratings"))
     return spark.read.schema(BRONZE_SCHEMA).parquet(path)
 
 
@@ -84,9 +84,9 @@ def prepare_explicit_silver(spark: SparkSession, data_dir: str, out_dir: str | N
                             ) -> DataFrame:
     """Build bronze, then write the silver table (replacing any previous one)."""
     root = out_dir or run_folder(spark, "medallion")
-    bronze_path = sinks.write_parquet(to_bronze(_raw(spark, data_dir)), f"{root}/bronze")
+    bronze_path = sinks.write_version(to_bronze(_raw(spark, data_dir)), f"{root}/bronze")
     silver = to_silver(spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path))
-    silver_path = sinks.write_parquet(silver, f"{root}/silver")
+    silver_path = sinks.write_version(silver, f"{root}/silver")
     return spark.read.parquet(silver_path)
 
 
@@ -101,8 +101,7 @@ def rating_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     raw = _raw(spark, data_dir)
     rejected = (raw.select(*RAW_COLUMNS, rejection_reason(raw).alias("reason"))
                 .where(F.col("reason").isNotNull()))
-    path = out_dir or run_folder(spark, "quarantine")
-    sinks.write_parquet(rejected, path)
+    path = sinks.write_version(rejected, out_dir or run_folder(spark, "quarantine"))
     return spark.read.parquet(path)
 
 

@@ -78,10 +78,13 @@ def string_index_maps(spark: SparkSession, data_dir: str, out_dir: str | None =
                       ) -> DataFrame:
     """Dense frequency-ordered indices for users and items, written as two map tables."""
     maps = index_maps(current_ratings(_reviews(spark, data_dir)))
-    path = out_dir or run_folder(spark, "index_maps")
-    maps.write.mode("overwrite").partitionBy("kind").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select("kind", "id", "idx", "n")
+    root = out_dir or run_folder(spark, "index_maps")
+    parts = []
+    for kind in ("user", "item"):
+        path = sinks.write_version(maps.where(F.col("kind") == F.lit(kind)),
+                                   f"{root}/{kind}_map")
+        parts.append(spark.read.parquet(path))
+    return parts[0].unionByName(parts[1]).select("kind", "id", "idx", "n")
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +134,7 @@ def popular_in_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 def seen_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Distinct reviewed (user, business) pairs with their row counts, written as a table."""
     pairs = seen_pair_counts(_reviews(spark, data_dir))
-    path = out_dir or run_folder(spark, "seen_pairs")
-    sinks.write_parquet(pairs, path)
+    path = sinks.write_version(pairs, out_dir or run_folder(spark, "seen_pairs"))
     return spark.read.parquet(path)
 
 

@@ -102,8 +102,8 @@ def leaderboard_from_runs(spark: SparkSession, data_dir: str, out_dir: str | Non
                           ) -> DataFrame:
     """Leaderboard of earlier runs, written as CSV with a header."""
     board = leaderboard(_records(spark, data_dir))
-    path = out_dir or run_folder(spark, "leaderboard")
-    sinks.write_csv(board, path, sort_by=["position"])
+    path = sinks.write_version(board, out_dir or run_folder(spark, "leaderboard"), "csv",
+                               sort_by=["position"])
     return sinks.read_csv(spark, path, board.schema)
 
 

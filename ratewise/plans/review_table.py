@@ -9,6 +9,8 @@ it was.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,42 +18,51 @@ from ratewise.session import run_folder
 from ratewise.sources.tables import read_table
 from ratewise.streaming.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, merge_reviews
 
-LOG_SCHEMA = "version long, rows long"
+LOG_SCHEMA = "version long, path string, rows long"
 
 
 def _log_path(table_dir: str) -> str:
     return f"{table_dir}/_log"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The latest committed version, or None for a table that has none yet."""
+def _current(spark: SparkSession, table_dir: str):
+    """The latest committed log record, or None for a table that has none yet."""
     try:
-        row = spark.read.schema(LOG_SCHEMA).json(_log_path(table_dir)).agg(
-            F.max("version")).first()
-    except Exception as exc:  # a table without a log yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        log = spark.read.schema(LOG_SCHEMA).json(_log_path(table_dir))
+        return log.orderBy(F.col("version").desc()).first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc):
             return None
         raise
-    return None if row is None or row[0] is None else int(row[0])
+
+
+def current_version(spark: SparkSession, table_dir: str) -> int | None:
+    row = _current(spark, table_dir)
+    return None if row is None else int(row["version"])
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current snapshot (an empty frame before the first upsert)."""
-    version = current_version(spark, table_dir)
-    if version is None:
+    row = _current(spark, table_dir)
+    if row is None:
         return spark.createDataFrame([], REVIEW_SCHEMA)
-    return spark.read.schema(REVIEW_SCHEMA).parquet(f"{table_dir}/v{version:08d}")
+    return spark.read.schema(REVIEW_SCHEMA).parquet(row["path"])
 
 
 def upsert_reviews(spark: SparkSession, table_dir: str, updates: DataFrame) -> int:
-    """Merge ``updates`` into the table and commit the next version; returns it."""
+    """Merge ``updates`` into the table and commit the next version; returns it.
+
+    The snapshot goes to a new folder (named with a unique suffix, so a folder left by an
+    interrupted upsert is never reused or removed) and becomes current when its log record is
+    appended.
+    """
     version = current_version(spark, table_dir)
     merged = merge_reviews(read_current(spark, table_dir), updates.select(*REVIEW_COLUMNS))
     new_version = 1 if version is None else version + 1
-    path = f"{table_dir}/v{new_version:08d}"
-    merged.write.mode("overwrite").parquet(path)
+    path = f"{table_dir}/v{new_version:08d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
-    spark.createDataFrame([(new_version, rows)], LOG_SCHEMA).coalesce(1) \
+    spark.createDataFrame([(new_version, path, rows)], LOG_SCHEMA).coalesce(1) \
         .write.mode("append").json(_log_path(table_dir))
     return new_version
 

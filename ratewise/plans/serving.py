@@ -43,11 +43,11 @@ def batch_score_all_users(spark: SparkSession, data_dir: str, k: int = 10,
     """
     bundle, reviews = _inputs(spark, data_dir)
     recs = unseen_recommendations(bundle, reviews, k)
-    path = out_dir or run_folder(spark, "batch_recommendations")
+    table = out_dir or run_folder(spark, "batch_recommendations")
     if fmt == "json":
-        sinks.write_json(recs, path)
+        path = sinks.write_version(recs, table, "json")
         return spark.read.schema(REC_SCHEMA).json(path)
-    sinks.write_csv(recs, path, sort_by=["user_id", "rank"])
+    path = sinks.write_version(recs, table, "csv", sort_by=["user_id", "rank"])
     return sinks.read_csv(spark, path, REC_SCHEMA)
 
 
@@ -191,8 +191,8 @@ def enriched_batch_export(spark: SparkSession, data_dir: str, k: int = 10,
                    *[c for c in ("name", "city", "categories") if c in meta_cols.columns]))
     if "categories" in out.columns:
         out = out.withColumn("categories", F.coalesce(F.col("categories"), F.lit("")))
-    path = out_dir or run_folder(spark, "enriched_recommendations")
-    sinks.write_csv(out, path, sort_by=["user_id", "rank"])
+    path = sinks.write_version(out, out_dir or run_folder(spark, "enriched_recommendations"),
+                               "csv", sort_by=["user_id", "rank"])
     back = sinks.read_csv(spark, path, out.schema)
     if "categories" in back.columns:
         # CSV cannot tell an empty string from a null; categories is never null.
@@ -213,8 +213,8 @@ def nested_recs_json(spark: SparkSession, data_dir: str, k: int = 10,
               .select("user_id", F.transform("_r", lambda r: F.struct(
                   r["item_id"].alias("business_id"), r["score"].alias("pred"))
               ).alias("recommendations")))
-    path = out_dir or run_folder(spark, "nested_recommendations")
-    sinks.write_json(nested, path)
+    path = sinks.write_version(nested, out_dir or run_folder(spark, "nested_recommendations"),
+                               "json")
     return spark.read.schema(nested.schema).json(path)
 
 
@@ -325,5 +325,4 @@ def write_user_document(recs: DataFrame, user: str, k: int, path: str,
         message = {"user_id": user, "k": int(k), "items": [],
                    "msg": "user not found or has no recommendations"}
         doc = spark.createDataFrame([(json.dumps(message),)], "value string")
-    doc.coalesce(1).write.mode("overwrite").text(path)
-    return path
+    return sinks.write_text(doc, path)

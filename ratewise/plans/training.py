@@ -130,9 +130,7 @@ def _counts(data: PreparedData, threshold: float) -> dict:
 
 
 def _write_record(spark: SparkSession, record: dict, path: str) -> str:
-    spark.createDataFrame([(json.dumps(record),)], "value string") \
-        .coalesce(1).write.mode("overwrite").text(path)
-    return path
+    return sinks.write_text(spark.createDataFrame([(json.dumps(record),)], "value string"), path)
 
 
 def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
@@ -154,7 +152,7 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
             model = ALSModel.load(model_dir)
         else:
             model = fit_als(data.train, params)
-            model.write().overwrite().save(f"{run_dir}/model")
+            model.write().save(f"{run_dir}/model")
             artifacts["model"] = f"{run_dir}/model"
         recs = recommend(model, data, k).persist(StorageLevel.MEMORY_AND_DISK)
         if write_recs:
@@ -247,7 +245,7 @@ def als_fit_factors(spark: SparkSession, data_dir: str, params: AlsParams = AlsP
     indexed = index_ratings(rows)
     model = fit_als(indexed.ratings, params)
     path = model_dir or f"{run_folder(spark, 'factor_model')}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     saved = ALSModel.load(path)
     users = user_vectors(saved, indexed.user_map).select(F.lit("user").alias("kind"),
                                                          F.col("user_id").alias("id"), "features")
@@ -282,7 +280,7 @@ def als_hyperparameter_sweep(spark: SparkSession, data_dir: str, k: int = 10,
     finally:
         data.split.unpersist()
         data.rows.unpersist()
-    best_model.write().overwrite().save(f"{root}/best_model")
+    best_model.write().save(f"{root}/best_model")
     board = spark.createDataFrame(
         [r + (i == -best[2],) for i, r in enumerate(rows)],
         "rank int, regParam double, maxIter int, precision_at_k double, recall_at_k double, "

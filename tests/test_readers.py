@@ -88,3 +88,17 @@ def test_one_user_documents(spark, tiny):
     serving.write_user_document(nobody, 'no "such" user', 5, f"{root}/none", "json")
     msg = json.loads(spark.read.text(f"{root}/none").first()[0])
     assert msg["items"] == [] and "msg" in msg
+
+
+def test_versions_replace_without_deleting(spark):
+    from ratewise.operators import sinks
+    root = scratch()
+    assert sinks.latest_version(spark, f"{root}/t") is None
+    first = sinks.write_version(spark.range(3), f"{root}/t")
+    second = sinks.write_version(spark.range(5), f"{root}/t")
+    assert sinks.latest_version(spark, f"{root}/t") == second
+    assert spark.read.parquet(first).count() == 3
+    assert spark.read.parquet(second).count() == 5
+    with pytest.raises(Exception):
+        sinks.write_parquet(spark.range(1), first)
+    assert spark.read.parquet(first).count() == 3
