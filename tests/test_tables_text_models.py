@@ -113,3 +113,27 @@ def test_training_runs_account_for_every_filtered_row(spark, tiny):
         assert row["train_rows"] + row["test_rows"] == row["rows"]
         assert abs(row["train_rows"] / row["rows"] - 0.8) <= 0.01
         assert row["rmse"] is not None and row["baseline_rmse"] is not None
+
+
+def test_stop_word_filter_matches_plain_python(spark, tiny):
+    from ratewise.operators.text import stop_words
+    words = set(stop_words())
+    tokens = {r["review_id"]: r["tokens"] for r in text_jobs.tokenize_reviews(spark, tiny).collect()}
+    got = {r["review_id"]: r["tokens"] for r in text_jobs.stopword_filter(spark, tiny).collect()}
+    assert got.keys() == tokens.keys()
+    for rid, toks in tokens.items():
+        assert got[rid] == [t for t in toks if t not in words]
+
+
+def test_sweep_ranks_its_grid(spark, tiny):
+    from ratewise.plans.training import als_hyperparameter_sweep
+    rows = als_hyperparameter_sweep(spark, tiny).collect()
+    assert sorted((r["rank"], r["regParam"]) for r in rows) == sorted(
+        (r, g) for r in (8, 12, 16) for g in (0.05, 0.1))
+    assert sum(r["best"] for r in rows) == 1
+    best = next(r for r in rows if r["best"])
+    assert all((best["ndcg_at_k"], best["precision_at_k"]) >= (r["ndcg_at_k"], r["precision_at_k"])
+               for r in rows)
+    for r in rows:
+        for m in ("precision_at_k", "recall_at_k", "ndcg_at_k"):
+            assert 0.0 <= r[m] <= 1.0
