@@ -51,3 +51,17 @@ def blend_popularity(candidates: DataFrame, popularity: DataFrame, alpha: float,
                         F.col(score) + F.lit(float(alpha)) * F.coalesce(F.col("pop_score"),
                                                                           F.lit(0.0)))
             .drop("pop_score"))
+
+
+def nest_recommendations(recs: DataFrame, item_name: str = "business_id",
+                         score_name: str = "pred") -> DataFrame:
+    """One row per user with its list of ``(item, score)`` structs in rank order.
+
+    Each list holds at most k entries, so collecting it per user is bounded; it is sorted by
+    rank explicitly because collection order after a shuffle is not defined.
+    """
+    return (recs.groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "score"))).alias("_r"))
+            .select("user_id", F.transform("_r", lambda r: F.struct(
+                r["item_id"].alias(item_name), r["score"].alias(score_name)))
+                .alias("recommendations")))

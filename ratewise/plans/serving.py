@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.functions import categories_array
-from ratewise.operators.ranking import blend_popularity, exclude_pairs, rec_order, renumber, top_k_per_group
+from ratewise.operators.ranking import (blend_popularity, exclude_pairs, nest_recommendations,
+                                        rec_order, renumber, top_k_per_group)
 from ratewise.operators.scoring import top_k_by_dot_product
 from ratewise.operators import popularity as pop_ops
 from ratewise.operators import sinks
@@ -208,11 +209,7 @@ def nested_recs_json(spark: SparkSession, data_dir: str, k: int = 10,
     """
     bundle, reviews = _inputs(spark, data_dir)
     recs = unseen_recommendations(bundle, reviews, k)
-    nested = (recs.groupBy("user_id")
-              .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "score"))).alias("_r"))
-              .select("user_id", F.transform("_r", lambda r: F.struct(
-                  r["item_id"].alias("business_id"), r["score"].alias("pred"))
-              ).alias("recommendations")))
+    nested = nest_recommendations(recs)
     path = sinks.write_version(nested, out_dir or run_folder(spark, "nested_recommendations"),
                                "json")
     return spark.read.schema(nested.schema).json(path)

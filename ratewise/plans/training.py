@@ -25,6 +25,7 @@ from ratewise.operators.als import (AlsParams, IndexedRatings, fit_als, index_ra
 from ratewise.operators.cleaning import min_activity
 from ratewise.operators.frames import count_part, part, tagged_union
 from ratewise.operators.metrics import per_user_metrics
+from ratewise.operators.ranking import nest_recommendations
 from ratewise.operators.scoring import top_k_by_dot_product
 from ratewise.operators.split import exact_fraction_split
 from ratewise.plans.movies import silver_ratings
@@ -156,13 +157,8 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
             artifacts["model"] = f"{run_dir}/model"
         recs = recommend(model, data, k).persist(StorageLevel.MEMORY_AND_DISK)
         if write_recs:
-            nested = (recs.groupBy("user_id")
-                      .agg(F.sort_array(F.collect_list(F.struct("rank", "item_id", "score")))
-                           .alias("_r"))
-                      .select("user_id", F.transform("_r", lambda r: F.struct(
-                          r["item_id"].alias("business_id"), r["score"].alias("pred")))
-                          .alias("recommendations")))
-            artifacts["recs_json"] = sinks.write_json(nested, f"{run_dir}/recs_json")
+            artifacts["recs_json"] = sinks.write_json(nest_recommendations(recs),
+                                                      f"{run_dir}/recs_json")
         quality = evaluate_model(model, data, k, threshold, recs=recs)
         counts = _counts(data, threshold)
         recs.unpersist()
@@ -186,11 +182,6 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
     return record
 
 
-RUN_SCHEMA = ("users bigint, items bigint, rows bigint, train_rows bigint, test_rows bigint, "
-              "rmse double, baseline_rmse double, precision_at_k double, recall_at_k double, "
-              "ndcg_at_k double")
-
-
 def _run_row(spark: SparkSession, record: dict, with_ranking: bool = True) -> DataFrame:
     """The run record as a one-row frame read back from the written metrics file."""
     back = spark.read.schema(
