@@ -14,6 +14,8 @@ Design for scale
 * Candidates within a tiny tolerance of the cut-off are kept as well and every kept pair is
   re-scored as a left-to-right double sum, so ties and rounding never change the result.
 * Exclusion is a left-anti join on ``(user, item)`` and the final cut is ``row_number <= k``.
+* For one user or a small cohort the roles swap: the (size-checked) users are broadcast and
+  the catalogue is scored where it lies, so serving one user never moves the catalogue.
 """
 
 from __future__ import annotations
@@ -42,8 +44,12 @@ CANDIDATE_SCHEMA = T.StructType([
 # Largest catalogue block broadcast at once (rows of item_id + vector). Every Python worker of
 # an executor holds its own copy, so a block stays in the tens of megabytes.
 DEFAULT_MAX_BLOCK_ITEMS = 250_000
+# Largest user group broadcast when scoring a small cohort against the catalogue.
+DEFAULT_MAX_BLOCK_USERS = 4096
 # Largest score matrix one task holds at once (doubles).
 MAX_SCORE_CELLS = 1 << 24
+# Target for the candidate rows of the user-block plan, which sets its task count.
+MAX_CANDIDATE_ROWS = 20_000_000
 
 
 def _exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -54,47 +60,88 @@ def _exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _block_scorer(block, dim: int):
-    """Build the ``mapInPandas`` function that scores user batches against one block."""
+def _select(u: np.ndarray, depths: np.ndarray, user_ids: np.ndarray, v: np.ndarray,
+            item_ids: np.ndarray):
+    """Per row of ``u``, its ``depth`` best rows of ``v`` (plus near ties), exactly re-scored.
+
+    Works in chunks so that at most ``MAX_SCORE_CELLS`` scores are held at once.
+    """
+    n_items = v.shape[0]
+    if n_items == 0 or len(u) == 0:
+        return
+    depths = np.minimum(depths, n_items)
+    step = max(1, MAX_SCORE_CELLS // n_items)
+    for lo in range(0, len(u), step):
+        uu, d = u[lo:lo + step], depths[lo:lo + step]
+        s = uu @ v.T
+        deepest = int(d.max())
+        top = np.partition(s, n_items - deepest, axis=1)[:, n_items - deepest:]
+        top = -np.sort(-top, axis=1)
+        cut = top[np.arange(len(d)), d - 1]
+        cut = cut - 1e-9 * (1.0 + np.abs(cut))
+        rows, cols = np.nonzero(s >= cut[:, None])
+        yield pd.DataFrame({"user_id": user_ids[lo:lo + step][rows], "item_id": item_ids[cols],
+                            "score": _exact_scores(uu[rows], v[cols])})
+
+
+def _matrix(pdf: pd.DataFrame, dim: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """Rows whose vector has length ``dim`` and their vectors as a float64 matrix."""
+    keep = pdf[pdf["features"].map(lambda f: f is not None and len(f) == dim).to_numpy()]
+    if keep.empty:
+        return keep, np.zeros((0, dim))
+    return keep, np.stack(keep["features"].to_numpy()).astype(np.float64)
+
+
+def _item_block_scorer(block, dim: int):
+    """``mapInPandas`` over user batches against one broadcast catalogue block."""
 
     def score(batches):
         item_ids, item_vecs = block.value
-        n_items = item_vecs.shape[0]
         for pdf in batches:
-            if pdf.empty:
+            users, u = _matrix(pdf, dim)
+            yield from _select(u, users["depth"].to_numpy().astype(np.int64),
+                               users["user_id"].to_numpy(), item_vecs, item_ids)
+
+    return score
+
+
+def _user_block_scorer(block, dim: int):
+    """``mapInPandas`` over item batches against the broadcast users.
+
+    A task keeps a running best-``depth`` per user across its item batches and emits it once,
+    so a task's output is bounded by users x depth however many items it reads.
+    """
+
+    def score(batches):
+        user_ids, user_vecs, depths = block.value
+        best = None
+        for pdf in batches:
+            items, v = _matrix(pdf, dim)
+            if items.empty:
                 continue
-            ok = pdf["features"].map(lambda f: f is not None and len(f) == dim).to_numpy()
-            pdf = pdf[ok]
-            if pdf.empty:
+            fresh = list(_select(user_vecs, depths, user_ids, v, items["item_id"].to_numpy()))
+            if not fresh:
                 continue
-            user_ids = pdf["user_id"].to_numpy()
-            user_vecs = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            depths = np.minimum(pdf["depth"].to_numpy().astype(np.int64), n_items)
-            step = max(1, MAX_SCORE_CELLS // max(n_items, 1))
-            for lo in range(0, len(pdf), step):
-                u = user_vecs[lo:lo + step]
-                d = depths[lo:lo + step]
-                s = u @ item_vecs.T
-                deepest = int(d.max())
-                top = np.partition(s, n_items - deepest, axis=1)[:, n_items - deepest:]
-                top = -np.sort(-top, axis=1)
-                cut = top[np.arange(len(d)), d - 1]
-                cut = cut - 1e-9 * (1.0 + np.abs(cut))
-                rows, cols = np.nonzero(s >= cut[:, None])
-                exact = _exact_scores(u[rows], item_vecs[cols])
-                yield pd.DataFrame({"user_id": user_ids[lo:lo + step][rows],
-                                    "item_id": item_ids[cols],
-                                    "score": exact})
+            pool = pd.concat(([best] if best is not None else []) + fresh, ignore_index=True)
+            best = _keep_best(pool, user_ids, depths)
+        if best is not None and not best.empty:
+            yield best
 
     return score
 
 
-def _to_block(pdf: pd.DataFrame, dim: int) -> tuple[np.ndarray, np.ndarray]:
-    pdf = pdf[pdf["features"].map(len) == dim]
-    ids = pdf["item_id"].to_numpy(dtype=object)
-    if len(pdf) == 0:
-        return ids, np.zeros((0, dim))
-    return ids, np.stack(pdf["features"].to_numpy()).astype(np.float64)
+def _keep_best(pool: pd.DataFrame, user_ids: np.ndarray, depths: np.ndarray) -> pd.DataFrame:
+    """Per user, the rows scoring at least its ``depth``-th best score (near ties kept)."""
+    need = pd.Series(depths, index=user_ids)
+    need = need[~need.index.duplicated()]
+    ranked = pool.sort_values(["user_id", "score"], ascending=[True, False])
+    position = ranked.groupby("user_id").cumcount().to_numpy()
+    depth = need.reindex(ranked["user_id"]).to_numpy()
+    kth = ranked.assign(_p=position, _d=depth)
+    cut = kth[kth["_p"] == kth["_d"] - 1].set_index("user_id")["score"]
+    floor = cut.reindex(ranked["user_id"]).to_numpy()
+    floor = np.where(np.isnan(floor), -np.inf, floor - 1e-9 * (1.0 + np.abs(floor)))
+    return ranked[ranked["score"].to_numpy() >= floor].reset_index(drop=True)
 
 
 def _modal_length(lengths: pd.Series) -> int:
@@ -110,49 +157,33 @@ def _common_length(catalogue: DataFrame) -> int:
     return 0 if row is None else int(row["d"])
 
 
-def score_candidates(users: DataFrame, items: DataFrame, depth: int | str,
-                     max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
-                     tasks: int | None = None) -> DataFrame:
-    """Per user, the ``depth`` best items by dot product (plus exact ties), unordered.
-
-    ``users``: ``(user_id, features)`` plus an int column named by ``depth`` when it is a string;
-    ``items``: ``(item_id, features)``. Output: ``(user_id, item_id, score)``.
-
-    The catalogue is collected at most ``max_block_items`` rows at a time: one bounded read
-    (``limit``) decides whether it fits in one block; only a larger catalogue is counted and
-    split by a hash of the item id. Vectors must share one length (the most common one);
-    others cannot be scored. Users are spread over ``tasks`` partitions (default: twice the
-    cluster's cores) because every user costs the same amount of scoring work.
-    """
-    spark = users.sparkSession
-    catalogue = items.select("item_id", "features").where(F.col("features").isNotNull())
+def _score_by_item_blocks(prepared: DataFrame, catalogue: DataFrame,
+                          max_block_items: int, tasks: int) -> DataFrame:
+    spark = prepared.sparkSession
     head = catalogue.limit(max_block_items + 1).toPandas()
     if head.empty:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
     if len(head) <= max_block_items:
         dim = _modal_length(head["features"].map(len))
-        n_blocks = 1
-        ids, vecs = _to_block(head, dim)
+        blocks = [head]
     else:
         dim = _common_length(catalogue)
-        catalogue = catalogue.where(F.size("features") == F.lit(dim))
-        n_blocks = math.ceil(catalogue.count() / max_block_items)
+        n_blocks = math.ceil(catalogue.where(F.size("features") == F.lit(dim)).count()
+                             / max_block_items)
+        blocks = [catalogue.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == F.lit(b))
+                  for b in range(n_blocks)]
     del head
-    depth_col = F.col(depth) if isinstance(depth, str) else F.lit(int(depth))
-    n_tasks = tasks or 2 * spark.sparkContext.defaultParallelism
-    prepared = (users.select("user_id", "features", depth_col.cast("long").alias("depth"))
-                .repartition(n_tasks))
-    if n_blocks > 1:
-        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    users = prepared.repartition(tasks)
+    if len(blocks) > 1:
+        users = users.persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
-    for b in range(n_blocks):
-        if n_blocks > 1:
-            ids, vecs = _to_block(catalogue.where(
-                F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == F.lit(b)).toPandas(), dim)
-        if len(ids) == 0:
+    for block in blocks:
+        pdf = block if isinstance(block, pd.DataFrame) else block.toPandas()
+        items, vecs = _matrix(pdf, dim)
+        if items.empty:
             continue
-        block = spark.sparkContext.broadcast((ids, vecs))
-        parts.append(prepared.mapInPandas(_block_scorer(block, dim), CANDIDATE_SCHEMA))
+        shipped = spark.sparkContext.broadcast((items["item_id"].to_numpy(dtype=object), vecs))
+        parts.append(users.mapInPandas(_item_block_scorer(shipped, dim), CANDIDATE_SCHEMA))
     if not parts:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
     out = parts[0]
@@ -161,24 +192,79 @@ def score_candidates(users: DataFrame, items: DataFrame, depth: int | str,
     return out
 
 
+def _score_by_user_block(users: pd.DataFrame, catalogue: DataFrame, tasks: int) -> DataFrame:
+    spark = catalogue.sparkSession
+    dim = _modal_length(users["features"].map(lambda f: 0 if f is None else len(f)))
+    users, vecs = _matrix(users, dim)
+    if users.empty:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    depths = users["depth"].to_numpy().astype(np.int64)
+    # Each task emits at most users x depth rows: keep the total near MAX_CANDIDATE_ROWS.
+    per_task = max(1, int(depths.sum()))
+    n_tasks = max(1, min(tasks, MAX_CANDIDATE_ROWS // per_task))
+    shipped = spark.sparkContext.broadcast(
+        (users["user_id"].to_numpy(dtype=object), vecs, depths))
+    return (catalogue.repartition(n_tasks)
+            .mapInPandas(_user_block_scorer(shipped, dim), CANDIDATE_SCHEMA))
+
+
+def score_candidates(users: DataFrame, items: DataFrame, depth: int | str,
+                     max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
+                     tasks: int | None = None, few_users: bool = False,
+                     max_block_users: int = DEFAULT_MAX_BLOCK_USERS) -> DataFrame:
+    """Per user, the ``depth`` best items by dot product (plus exact ties), unordered.
+
+    ``users``: ``(user_id, features)`` plus an int column named by ``depth`` when it is a string;
+    ``items``: ``(item_id, features)``. Output: ``(user_id, item_id, score)``.
+
+    Two plans, both exact:
+
+    * catalogue blocks (default, for many users): the catalogue is collected at most
+      ``max_block_items`` rows at a time (one bounded ``limit`` read decides whether it fits in
+      one block; a larger one is counted and split by a hash of the item id) and broadcast;
+      users are spread over ``tasks`` partitions (default: twice the cluster's cores).
+    * user block (``few_users=True``, for one user or a small cohort): the users are collected
+      if there are at most ``max_block_users`` of them (otherwise the first plan is used) and
+      broadcast, and the catalogue is scored where it lies, partition by partition.
+
+    Vectors must share one length (the most common one); others cannot be scored.
+    """
+    spark = users.sparkSession
+    n_tasks = tasks or 2 * spark.sparkContext.defaultParallelism
+    catalogue = items.select("item_id", "features").where(F.col("features").isNotNull())
+    depth_col = F.col(depth) if isinstance(depth, str) else F.lit(int(depth))
+    prepared = users.select("user_id", "features", depth_col.cast("long").alias("depth"))
+    if few_users:
+        head = prepared.limit(max_block_users + 1).toPandas()
+        if len(head) <= max_block_users:
+            if head.empty:
+                return spark.createDataFrame([], CANDIDATE_SCHEMA)
+            return _score_by_user_block(head, catalogue, n_tasks)
+    return _score_by_item_blocks(prepared, catalogue, max_block_items, n_tasks)
+
+
 def top_k_by_dot_product(users: DataFrame, items: DataFrame, k: int,
                          exclude: DataFrame | None = None,
-                         max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS) -> DataFrame:
+                         max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
+                         few_users: bool = False) -> DataFrame:
     """Exact per-user top-k ``(user_id, rank, item_id, score)`` over all scorable items.
 
     ``exclude`` holds ``(user_id, item_id)`` pairs that must not be recommended (seen items).
     Order: score descending, ties by item id descending; ranks are 1..n without gaps.
+    ``few_users`` selects the plan for one user or a small cohort (see ``score_candidates``).
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
     if exclude is None:
         ranked_users = users.withColumn("_depth", F.lit(int(k)))
-        cands = score_candidates(ranked_users, items, "_depth", max_block_items)
+        cands = score_candidates(ranked_users, items, "_depth", max_block_items,
+                                 few_users=few_users)
     else:
         excl = exclude.select("user_id", "item_id").distinct()
         per_user = excl.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_excl"))
         ranked_users = (users.join(per_user, "user_id", "left")
                         .withColumn("_depth", F.lit(int(k)) + F.coalesce("_n_excl", F.lit(0))))
-        cands = score_candidates(ranked_users, items, "_depth", max_block_items)
+        cands = score_candidates(ranked_users, items, "_depth", max_block_items,
+                                 few_users=few_users)
         cands = exclude_pairs(cands, excl)
     return top_k_per_group(cands, k).select("user_id", "rank", "item_id", "score")

@@ -254,7 +254,8 @@ def serve_cohort_recs(spark: SparkSession, data_dir: str, k: int = 10,
     bundle, reviews = _inputs(spark, data_dir)
     cohort = clean_user_list(read_table(spark, data_dir, cohort_table))
     scorable = bundle.users().join(cohort, "user_id", "left_semi")
-    recs = top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen_items(reviews))
+    recs = top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen_items(reviews),
+                                few_users=True)
     served = recs.select("user_id").distinct().withColumn("_served", F.lit(True))
     mapped = bundle.user_map.select("user_id").distinct().withColumn("_mapped", F.lit(True))
     factored = bundle.users().select("user_id").distinct().withColumn("_factor", F.lit(True))
@@ -284,7 +285,7 @@ def recommend_for_user(bundle: Bundle, reviews: DataFrame, user: str, k: int = 1
     """
     one = bundle.users().where(F.col("user_id") == F.lit(user))
     seen = seen_items(reviews.where(F.col("user_id") == F.lit(user)))
-    recs = top_k_by_dot_product(one, bundle.items(), k, exclude=seen)
+    recs = top_k_by_dot_product(one, bundle.items(), k, exclude=seen, few_users=True)
     return recs.withColumn("line", F.format_string("%2d. %s  (score=%.4f)", "rank", "item_id",
                                                    "score"))
 

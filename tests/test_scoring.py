@@ -41,20 +41,40 @@ def frames(spark):
     return users, items, seen
 
 
+@pytest.mark.parametrize("few_users", [False, True])
 @pytest.mark.parametrize("k,block", [(1, 1_000_000), (3, 1_000_000), (3, 2), (10, 3)])
-def test_top_k_with_exclusion_matches_brute_force(spark, k, block):
+def test_top_k_with_exclusion_matches_brute_force(spark, k, block, few_users):
     users, items, seen = frames(spark)
     got = sorted(tuple(r) for r in top_k_by_dot_product(users, items, k, exclude=seen,
-                                                       max_block_items=block).collect())
+                                                       max_block_items=block,
+                                                       few_users=few_users).collect())
     assert got == brute(k, SEEN)
 
 
-def test_top_k_without_exclusion_and_k_above_catalogue(spark):
+@pytest.mark.parametrize("few_users", [False, True])
+def test_top_k_without_exclusion_and_k_above_catalogue(spark, few_users):
     users, items, _ = frames(spark)
-    got = sorted(tuple(r) for r in top_k_by_dot_product(users, items, 50).collect())
+    got = sorted(tuple(r) for r in top_k_by_dot_product(users, items, 50,
+                                                       few_users=few_users).collect())
     assert got == brute(50, [])
 
 
+def test_user_block_plan_merges_across_item_batches(spark):
+    # Many items in few partitions: each task sees several Arrow batches of items.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        items = spark.createDataFrame(
+            [(f"j{i:03d}", [float((i * 37) % 11), float((i * 17) % 5)]) for i in range(200)],
+            "item_id string, features array<float>")
+        users = spark.createDataFrame([("a", [1.0, 0.5]), ("b", [-0.5, 2.0])],
+                                      "user_id string, features array<float>")
+        fast = top_k_by_dot_product(users, items, 12, few_users=True).collect()
+        wide = top_k_by_dot_product(users, items, 12).collect()
+        assert sorted(tuple(r) for r in fast) == sorted(tuple(r) for r in wide)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_user_who_has_seen_everything_gets_nothing(spark):
     users, items, seen = frames(spark)
     got = top_k_by_dot_product(users, items, 10, exclude=seen).where("user_id = 'u2'")
