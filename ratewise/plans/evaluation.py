@@ -3,6 +3,10 @@
 Ratings written before the cutoff are the history (excluded from recommendations); distinct
 pairs written on or after it with a rating >= 3.5 are the truth. Each scorable user gets the
 top 10 scorable items outside its history, and the usual ranking metrics compare the two.
+
+Every metric involves only users with truth, so only those users are scored (only the sampled
+ones for sampled metrics). Whether a user has any recommendation at all is known without
+scoring: a scorable user has one exactly when its history does not cover every scorable item.
 """
 
 from __future__ import annotations
@@ -18,25 +22,48 @@ from ratewise.operators.frames import count_part, part, tagged_union
 from ratewise.operators.metrics import mean_metrics, per_user_metrics, rating_errors
 from ratewise.operators.scoring import top_k_by_dot_product
 from ratewise.plans.ratings import DEFAULT_CUTOFF, POSITIVE_THRESHOLD, cutoff_literal
-from ratewise.sources.bundle import load_bundle
+from ratewise.sources.bundle import Bundle, load_bundle
 from ratewise.sources.reviews import current_ratings
 from ratewise.sources.tables import read_table
 
 
 @dataclass
 class Evaluation:
+    bundle: Bundle
     ratings: DataFrame
     history: DataFrame
     later: DataFrame
     truth: DataFrame
-    recs: DataFrame
     k: int
 
+    def recs_for(self, users: DataFrame) -> DataFrame:
+        """Top-k outside the history for the scorable users among ``users`` (``user_id``)."""
+        scorable = self.bundle.users().join(users.select("user_id").distinct(), "user_id",
+                                            "left_semi")
+        return top_k_by_dot_product(scorable, self.bundle.items(), self.k,
+                                    exclude=self.history.select("user_id", "item_id"))
+
+    @property
+    def recs(self) -> DataFrame:
+        """Recommendations of the users with truth (all that any metric looks at)."""
+        return self.recs_for(self.truth)
+
+    def users_with_recs(self) -> DataFrame:
+        """Scorable users with at least one scorable item outside their history, unscored."""
+        items = self.bundle.items().select("item_id")
+        n_items = items.count()
+        covered = (self.history.select("user_id", "item_id").distinct()
+                   .join(items, "item_id", "left_semi")
+                   .groupBy("user_id").agg(F.count(F.lit(1)).alias("_h")))
+        return (self.bundle.users().select("user_id").join(covered, "user_id", "left")
+                .where(F.coalesce(F.col("_h"), F.lit(0)) < F.lit(n_items))
+                .select("user_id"))
+
 
 def prepare_evaluation(spark: SparkSession, data_dir: str, k: int = 10,
                        cutoff: dt.datetime = DEFAULT_CUTOFF,
                        threshold: float = POSITIVE_THRESHOLD) -> Evaluation:
-    """History/truth split at ``cutoff`` and the bundle's top-k outside each user's history."""
+    """History/truth split at ``cutoff``; recommendations are computed per need."""
     bundle = load_bundle(spark, data_dir)
     ratings = current_ratings(read_table(spark, data_dir, "reviews"), ["review_date"])
     cut = cutoff_literal(cutoff)
@@ -44,9 +71,7 @@ def prepare_evaluation(spark: SparkSession, data_dir: str, k: int = 10,
     later = ratings.where(F.col("review_date") >= cut)
     truth = (later.where(F.col("rating") >= F.lit(threshold))
              .select("user_id", "item_id").distinct())
-    recs = top_k_by_dot_product(bundle.users(), bundle.items(), k,
-                                exclude=history.select("user_id", "item_id"))
-    return Evaluation(ratings, history, later, truth, recs, k)
+    return Evaluation(bundle, ratings, history, later, truth, k)
 
 
 def bundle_ranking_evaluation(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -59,9 +84,10 @@ def bundle_ranking_evaluation(spark: SparkSession, data_dir: str, k: int = 10) -
 def precision_recall_at_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Precision (both denominators) and recall under both user-eligibility rules."""
     ev = prepare_evaluation(spark, data_dir, k)
+    recs = ev.recs
     rows = []
     for rule in ("both", "truth"):
-        m = mean_metrics(per_user_metrics(ev.recs, ev.truth, k, eligible=rule))
+        m = mean_metrics(per_user_metrics(recs, ev.truth, k, eligible=rule))
         rows.append(m.select(F.lit(rule).alias("eligible"),
                              F.col("precision_at_k").alias("precision_final"),
                              F.col("precision_sweep"), F.col("recall_at_k").alias("recall"),
@@ -94,7 +120,7 @@ def hit_statistics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     stacked = tagged_union({
         "e": per_user_metrics(ev.recs, ev.truth, k).select("user_id", "hits"),
         "t": ev.truth.select("user_id").distinct(),
-        "r": ev.recs.select("user_id").distinct()})
+        "r": ev.users_with_recs()})
     stats = stacked.agg(
         count_part("e").alias("users_evaluated"),
         count_part("e", F.col("hits") >= 1).alias("users_with_hit"),
@@ -125,13 +151,14 @@ def user_sampled_metrics(spark: SparkSession, data_dir: str, k: int = 10,
     """Metrics on a seeded random ``fraction`` of the users with truth.
 
     Each user is kept when a seeded hash of its id falls under ``fraction`` (independent,
-    repeatable, partition-proof); recommendations and truth are restricted to kept users.
+    repeatable, partition-proof); only kept users are scored, so the cost falls with the
+    fraction.
     """
     ev = prepare_evaluation(spark, data_dir, k)
     kept = (ev.truth.select("user_id").distinct()
             .where(hash_fraction(seed, "user_id") < F.lit(float(fraction))))
     truth = ev.truth.join(kept, "user_id", "left_semi")
-    recs = ev.recs.join(kept, "user_id", "left_semi")
+    recs = ev.recs_for(kept)
     stacked = tagged_union({"m": per_user_metrics(recs, truth, k), "s": kept})
     return stacked.agg(
         count_part("s").alias("sampled_users"),
@@ -147,7 +174,7 @@ def dataset_run_counts(spark: SparkSession, data_dir: str, k: int = 10,
     later = F.col("review_date") >= cutoff_literal()
     stacked = tagged_union({"d": ev.ratings,
                             "t": ev.truth.select("user_id").distinct(),
-                            "r": ev.recs.select("user_id").distinct()})
+                            "r": ev.users_with_recs()})
     return stacked.agg(
         F.countDistinct(part("d", "user_id")).alias("users"),
         F.countDistinct(part("d", "item_id")).alias("items"),
