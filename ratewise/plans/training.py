@@ -77,10 +77,11 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
     warm = (data.test.join(train.select("user_idx").distinct(), "user_idx", "left_semi")
             .join(train.select("item_idx").distinct(), "item_idx", "left_semi"))
     pred = predict(model, warm).select("rating", "score")
-    if recs is None:
-        recs = recommend(model, data, k)
     truth = (data.test.where((F.col("rating") >= F.lit(threshold)) & F.col("item_id").isNotNull())
              .select("user_id", "item_id").distinct())
+    if recs is None:
+        # Only users with positives enter the ranking metrics, so only they are scored.
+        recs = recommend(model, data, k, users=truth.select("user_id"))
     stacked = tagged_union({"t": train.select("rating"), "p": pred,
                             "u": per_user_metrics(recs, truth, k)})
     err = F.col("rating") - F.col("score")
@@ -111,10 +112,14 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
             "eval_users": row["users"]}
 
 
-def recommend(model: ALSModel, data: PreparedData, k: int = 10) -> DataFrame:
-    """Each user's exact top-k items not seen in training, ``(user_id, rank, item_id, score)``."""
-    return top_k_by_dot_product(user_vectors(model, data.indexed.user_map),
-                                item_vectors(model, data.indexed.item_map), k,
+def recommend(model: ALSModel, data: PreparedData, k: int = 10,
+              users: DataFrame | None = None) -> DataFrame:
+    """Exact top-k items not seen in training, ``(user_id, rank, item_id, score)``, for every
+    user of the model or only for ``users``."""
+    vectors = user_vectors(model, data.indexed.user_map)
+    if users is not None:
+        vectors = vectors.join(users.distinct(), "user_id", "left_semi")
+    return top_k_by_dot_product(vectors, item_vectors(model, data.indexed.item_map), k,
                                 exclude=data.train.select("user_id", "item_id"))
 
 
