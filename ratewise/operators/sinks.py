@@ -28,8 +28,11 @@ def _writer(df: DataFrame, sort_by: list | None, single_file: bool):
     return out.write.mode("errorifexists")
 
 
-def write_parquet(df: DataFrame, path: str) -> str:
-    _writer(df, None, False).parquet(path)
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    writer = _writer(df, None, False)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -62,7 +65,8 @@ def write_text(df: DataFrame, path: str) -> str:
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
-                  sort_by: list | None = None, single_file: bool = False) -> str:
+                  sort_by: list | None = None, single_file: bool = False,
+                  partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new current version of ``table_dir``; returns the version folder."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -72,7 +76,7 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
     elif fmt == "json":
         write_json(df, path, single_file)
     else:
-        write_parquet(df, path)
+        write_parquet(df, path, partition_by)
     spark = df.sparkSession
     (spark.createDataFrame([(version, path, fmt)], LOG_SCHEMA).coalesce(1)
      .write.mode("append").json(f"{table_dir.rstrip('/')}/_versions"))

@@ -76,15 +76,12 @@ def index_maps(ratings: DataFrame) -> DataFrame:
 
 def string_index_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None
                       ) -> DataFrame:
-    """Dense frequency-ordered indices for users and items, written as two map tables."""
+    """Dense frequency-ordered indices for users and items, written as one table partitioned
+    by ``kind`` (``kind=user`` and ``kind=item`` are the two maps)."""
     maps = index_maps(current_ratings(_reviews(spark, data_dir)))
-    root = out_dir or run_folder(spark, "index_maps")
-    parts = []
-    for kind in ("user", "item"):
-        path = sinks.write_version(maps.where(F.col("kind") == F.lit(kind)),
-                                   f"{root}/{kind}_map")
-        parts.append(spark.read.parquet(path))
-    return parts[0].unionByName(parts[1]).select("kind", "id", "idx", "n")
+    path = sinks.write_version(maps, out_dir or run_folder(spark, "index_maps"),
+                               partition_by=["kind"])
+    return spark.read.parquet(path).select("kind", "id", "idx", "n")
 
 
 def item_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
