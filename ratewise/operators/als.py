@@ -36,7 +36,8 @@ class AlsParams:
 
 @dataclass
 class IndexedRatings:
-    """Ratings with int indices plus the two maps ``(user_id, user_idx)``/``(item_id, item_idx)``."""
+    """Ratings with int indices, plus the maps ``(user_id, user_idx)`` and
+    ``(item_id, item_idx)``."""
 
     ratings: DataFrame
     user_map: DataFrame

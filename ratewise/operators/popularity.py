@@ -47,7 +47,8 @@ def popular_unseen(users: DataFrame, popularity: DataFrame, seen: DataFrame,
                   F.lit(0), _level(F.lit(k) + F.coalesce(F.col("_s"), F.lit(0))))))
     top = levels.agg(F.max("level").alias("m")).first()["m"]
     if top is None:
-        return users.sparkSession.createDataFrame([], "user_id string, rank int, item_id string, score double")
+        return users.sparkSession.createDataFrame(
+            [], "user_id string, rank int, item_id string, score double")
     ranked = global_index(popularity.select("item_id", "cnt"),
                           [F.col("cnt").desc(), F.col("item_id").desc()], "pop_rank", start=1)
     ranked = ranked.where(F.col("pop_rank") <= F.lit(1 << int(top)))

@@ -20,7 +20,8 @@ from ratewise.operators.split import per_user_split as split_per_user
 from ratewise.session import run_folder
 from ratewise.sources.cohort import clean_user_list
 from ratewise.sources.bundle import normalize_map
-from ratewise.sources.reviews import current_ratings, current_reviews, seen_pairs as seen_pair_counts, to_rating_shape
+from ratewise.sources.reviews import current_ratings, current_reviews, to_rating_shape
+from ratewise.sources.reviews import seen_pairs as seen_pair_counts
 from ratewise.sources.tables import read_table
 
 # Start of the evaluation window: ratings written on or after it are "later".

@@ -11,7 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions import categories_array
+from ratewise.functions import categories_array, dot_product
 from ratewise.operators.ranking import (blend_popularity, exclude_pairs, nest_recommendations,
                                         rec_order, renumber, top_k_per_group)
 from ratewise.operators.scoring import top_k_by_dot_product
@@ -224,9 +224,7 @@ def pair_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = (pairs.join(users, "user_id", "left").join(items, "item_id", "left")
               .select("user_id", "item_id",
                       F.when(F.col("_uf").isNotNull() & F.col("_if").isNotNull(),
-                             F.aggregate(F.zip_with("_uf", "_if",
-                                                    lambda a, b: a.cast("double") * b.cast("double")),
-                                         F.lit(0.0), lambda acc, x: acc + x)).alias("score"),
+                             dot_product("_uf", "_if")).alias("score"),
                       F.when(F.col("_uf").isNull(), F.lit("unknown_user"))
                       .when(F.col("_if").isNull(), F.lit("unknown_item"))
                       .otherwise(F.lit("ok")).alias("status")))
