@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.operators.indexing import frequency_index
+from ratewise.operators.indexing import frequency_indices
 from ratewise.session import checkpoint_root
 
 
@@ -49,10 +49,11 @@ def index_ratings(ratings: DataFrame) -> IndexedRatings:
 
     Every rating row is kept; a null id gets a null index (such rows cannot be fitted).
     """
-    users = frequency_index(ratings.select("user_id"), "user_id", "user_idx").select(
-        "user_id", F.col("user_idx").cast("int").alias("user_idx"))
-    items = frequency_index(ratings.select("item_id"), "item_id", "item_idx").select(
-        "item_id", F.col("item_idx").cast("int").alias("item_idx"))
+    maps = frequency_indices(ratings, {"user": "user_id", "item": "item_id"})
+    users = maps.where(F.col("kind") == "user").select(
+        F.col("id").alias("user_id"), F.col("idx").cast("int").alias("user_idx"))
+    items = maps.where(F.col("kind") == "item").select(
+        F.col("id").alias("item_id"), F.col("idx").cast("int").alias("item_idx"))
     indexed = ratings.join(users, "user_id", "left").join(items, "item_id", "left")
     return IndexedRatings(indexed, users, items)
 

@@ -33,6 +33,28 @@ def global_index(df: DataFrame, order: list[Column], index_col: str = "idx",
             .drop("_pid", "_mid", "_off"))
 
 
+def frequency_indices(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Frequency indices of several id columns at once: ``(kind, id, idx, n)``.
+
+    ``columns`` maps a kind name to the column holding its ids. Within each kind index 0 is the
+    most frequent id and ties go to the smaller id; one global numbering over all kinds
+    (ordered by kind first) is shifted by each kind's first number, so every kind costs one
+    count and all of them share one sort.
+    """
+    counts = None
+    for kind, column in columns.items():
+        part = (df.where(F.col(column).isNotNull()).groupBy(column)
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(kind).alias("kind"), F.col(column).cast("string").alias("id"), "n"))
+        counts = part if counts is None else counts.unionByName(part)
+    ranked = global_index(counts, [F.col("kind").asc(), F.col("n").desc(), F.col("id").asc()],
+                          "_g")
+    # One row per kind: bounded by the number of kinds.
+    first = ranked.groupBy("kind").agg(F.min("_g").alias("_first"))
+    return (ranked.join(F.broadcast(first), "kind")
+            .select("kind", "id", (F.col("_g") - F.col("_first")).alias("idx"), "n"))
+
+
 def frequency_index(ids: DataFrame, id_col: str, index_col: str) -> DataFrame:
     """Index ids by descending frequency, ties by id ascending: ``(id, index, n)``.
 

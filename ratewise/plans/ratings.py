@@ -12,7 +12,7 @@ from ratewise.functions import categories_array, hash_fraction, utc_month
 from ratewise.operators import sinks
 from ratewise.operators.cleaning import (approx_distinct, cold_start_counts, dedupe_pairs,
                                          min_activity, review_profile)
-from ratewise.operators.indexing import frequency_index
+from ratewise.operators.indexing import frequency_indices
 from ratewise.operators.popularity import item_popularity as popularity_of, popular_unseen
 from ratewise.operators.ranking import top_k_per_group
 from ratewise.operators.split import global_split as split_globally
@@ -68,11 +68,8 @@ def interaction_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_maps(ratings: DataFrame) -> DataFrame:
     """``(kind, id, idx, n)`` for users and items, densest id first, ties by id ascending."""
-    users = frequency_index(ratings.select("user_id"), "user_id", "idx").select(
-        F.lit("user").alias("kind"), F.col("user_id").alias("id"), "idx", "n")
-    items = frequency_index(ratings.select("item_id"), "item_id", "idx").select(
-        F.lit("item").alias("kind"), F.col("item_id").alias("id"), "idx", "n")
-    return users.unionByName(items).withColumn("idx", F.col("idx").cast("int"))
+    maps = frequency_indices(ratings, {"user": "user_id", "item": "item_id"})
+    return maps.withColumn("idx", F.col("idx").cast("int"))
 
 
 def string_index_maps(spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -242,10 +242,9 @@ def als_fit_factors(spark: SparkSession, data_dir: str, params: AlsParams = AlsP
     model = fit_als(indexed.ratings, params)
     path = model_dir or f"{run_folder(spark, 'factor_model')}/model"
     model.write().save(path)
-    saved = ALSModel.load(path)
-    users = user_vectors(saved, indexed.user_map).select(F.lit("user").alias("kind"),
+    users = user_vectors(model, indexed.user_map).select(F.lit("user").alias("kind"),
                                                          F.col("user_id").alias("id"), "features")
-    items = item_vectors(saved, indexed.item_map).select(F.lit("item").alias("kind"),
+    items = item_vectors(model, indexed.item_map).select(F.lit("item").alias("kind"),
                                                          F.col("item_id").alias("id"), "features")
     return users.unionByName(items)
 
