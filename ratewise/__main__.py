@@ -33,7 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, e.g. batch-score-all-users or serve-user")
     parser.add_argument("--data", required=True, help="folder with one Parquet dataset per table")
     parser.add_argument("--out", help="where to write the result")
-    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "text"],
+                        help="output format; text is for serve-user only")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--user", help="user id for serve-user (default: the user at index 0)")
     parser.add_argument("--k", type=int, default=10)
@@ -46,8 +47,8 @@ def main(argv: list[str] | None = None) -> int:
         lines = [r["line"] for r in recs.orderBy("rank").collect()]
         print("\n".join(lines) if lines else f"no recommendations for user {user!r}")
         if args.out:
-            serving.write_user_document(recs, user or "", args.k, args.out,
-                                        "csv" if args.format == "csv" else "json")
+            fmt = args.format if args.format in ("csv", "text") else "json"
+            serving.write_user_document(recs, user or "", args.k, args.out, fmt)
         return 0
     result = find_job(args.job)(spark, args.data)
     if args.out:

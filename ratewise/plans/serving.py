@@ -300,11 +300,18 @@ def serve_one_user(spark: SparkSession, data_dir: str, user: str | None = None,
 
 def write_user_document(recs: DataFrame, user: str, k: int, path: str,
                         fmt: str = "json") -> str:
-    """Write one user's list as ``{user_id, k, items: [{item_id, score}]}`` JSON or as CSV.
+    """Write one user's list as ``{user_id, k, items: [{item_id, score}]}`` JSON, as CSV, or as
+    the printable lines (``fmt='text'``).
 
     CSV scores carry 6 decimals. An empty list is written as a message record, not an error.
     """
     spark = recs.sparkSession
+    if fmt == "text":
+        lines = recs.orderBy("rank").select(F.col("line").alias("value"))
+        if lines.isEmpty():
+            lines = spark.createDataFrame([(f"no recommendations for user {user!r}",)],
+                                          "value string")
+        return sinks.write_text(lines, path)
     if fmt == "csv":
         out = recs.select("user_id", "rank", "item_id",
                           F.format_string("%.6f", "score").alias("score"))

@@ -83,6 +83,9 @@ def test_one_user_documents(spark, tiny):
     serving.write_user_document(recs, user, 5, f"{root}/csv", "csv")
     lines = spark.read.option("header", True).csv(f"{root}/csv").collect()
     assert len(lines) == len(doc["items"]) and all(len(r["score"].split(".")[1]) == 6 for r in lines)
+    serving.write_user_document(recs, user, 5, f"{root}/text", "text")
+    text_lines = [r[0] for r in spark.read.text(f"{root}/text").collect()]
+    assert text_lines == [r["line"] for r in recs.orderBy("rank").collect()]
     # A made-up unknown user id with a quote in it still gives valid JSON.
     nobody = serving.recommend_for_user(bundle, reviews, 'no "such" user', 5)
     serving.write_user_document(nobody, 'no "such" user', 5, f"{root}/none", "json")
