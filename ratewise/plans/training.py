@@ -237,9 +237,12 @@ def als_fit_factors(spark: SparkSession, data_dir: str, params: AlsParams = AlsP
                     model_dir: str | None = None) -> DataFrame:
     """Fit ALS on all current ratings of users with >= 5 ratings; ``(kind, id, features)``."""
     ratings = current_ratings(read_table(spark, data_dir, "reviews"))
-    rows = min_activity(ratings, 5)
-    indexed = index_ratings(rows)
-    model = fit_als(indexed.ratings, params)
+    rows = min_activity(ratings, 5).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indexed = index_ratings(rows)
+        model = fit_als(indexed.ratings, params)
+    finally:
+        rows.unpersist()
     path = model_dir or f"{run_folder(spark, 'factor_model')}/model"
     model.write().save(path)
     users = user_vectors(model, indexed.user_map).select(F.lit("user").alias("kind"),
