@@ -1,70 +1,42 @@
 """The current-review table, maintained by batch upserts keyed by ``review_id``.
 
-Each upsert merges the delivered rows with the current snapshot (latest ``loaded_at`` wins, so
-an older version never overwrites a newer one and re-applying a batch changes nothing) and
-writes the result as the next snapshot. A snapshot becomes current only after it is fully
-written and its version is appended to the table's log, so a failed upsert leaves the table as
-it was.
+The table is a log of upsert batches plus snapshots (the same layout the review stream writes).
+An upsert appends its rows, reduced to the latest version per review, as the next batch: its
+cost follows the batch, not the table. The current table is the latest version of each review
+over the newest snapshot and the batches after it, so an older version never overwrites a
+newer one and re-applying a batch changes nothing. Every ``compact_every`` upserts a new
+snapshot is written, which keeps reads bounded. Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewise.session import run_folder
 from ratewise.sources.tables import read_table
-from ratewise.streaming.reviews import REVIEW_COLUMNS, REVIEW_SCHEMA, merge_reviews
-
-LOG_SCHEMA = "version long, path string, rows long"
-
-
-def _log_path(table_dir: str) -> str:
-    return f"{table_dir}/_log"
-
-
-def _current(spark: SparkSession, table_dir: str):
-    """The latest committed log record, or None for a table that has none yet."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).json(_log_path(table_dir))
-        return log.orderBy(F.col("version").desc()).first()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc):
-            return None
-        raise
+from ratewise.streaming.reviews import (REVIEW_COLUMNS, append_review_batch, compact_review_table,
+                                        last_batch_id, read_review_table)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    row = _current(spark, table_dir)
-    return None if row is None else int(row["version"])
+    """The number of the newest upsert batch (None before the first)."""
+    return last_batch_id(spark, table_dir)
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current snapshot (an empty frame before the first upsert)."""
-    row = _current(spark, table_dir)
-    if row is None:
-        return spark.createDataFrame([], REVIEW_SCHEMA)
-    return spark.read.schema(REVIEW_SCHEMA).parquet(row["path"])
-
-
-def upsert_reviews(spark: SparkSession, table_dir: str, updates: DataFrame) -> int:
-    """Merge ``updates`` into the table and commit the next version; returns it.
-
-    The snapshot goes to a new folder (named with a unique suffix, so a folder left by an
-    interrupted upsert is never reused or removed) and becomes current when its log record is
-    appended.
-    """
-    version = current_version(spark, table_dir)
-    merged = merge_reviews(read_current(spark, table_dir), updates.select(*REVIEW_COLUMNS))
-    new_version = 1 if version is None else version + 1
-    path = f"{table_dir}/v{new_version:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    spark.createDataFrame([(new_version, path, rows)], LOG_SCHEMA).coalesce(1) \
-        .write.mode("append").json(_log_path(table_dir))
-    return new_version
+    """The current table (an empty frame before the first upsert)."""
+    return read_review_table(spark, table_dir)
+
+
+def upsert_reviews(spark: SparkSession, table_dir: str, updates: DataFrame,
+                   compact_every: int = 8) -> int:
+    """Merge ``updates`` into the table as the next batch; returns the batch number."""
+    last = last_batch_id(spark, table_dir)
+    batch_id = 0 if last is None else last + 1
+    append_review_batch(table_dir, updates.select(*REVIEW_COLUMNS), batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_review_table(spark, table_dir)
+    return batch_id
 
 
 def review_upsert_current(spark: SparkSession, data_dir: str, table_dir: str | None = None

@@ -137,3 +137,15 @@ def test_sweep_ranks_its_grid(spark, tiny):
     for r in rows:
         for m in ("precision_at_k", "recall_at_k", "ndcg_at_k"):
             assert 0.0 <= r[m] <= 1.0
+
+
+def test_upserts_compact_without_changing_the_table(spark, tiny):
+    reviews = spark.read.parquet(os.path.join(tiny, "reviews.parquet"))
+    pieces = [reviews.where(F.pmod(F.hash("review_id", "loaded_at"), F.lit(5)) == i)
+              for i in range(5)]
+    root = tempfile.mkdtemp(prefix="ratewise-compact-")
+    for piece in pieces:
+        upsert_reviews(spark, f"{root}/t", piece, compact_every=2)
+    whole = f"{root}/whole"
+    upsert_reviews(spark, whole, reviews)
+    assert snapshot(read_current(spark, f"{root}/t")) == snapshot(read_current(spark, whole))
