@@ -329,3 +329,20 @@ def write_user_document(recs: DataFrame, user: str, k: int, path: str,
                    "msg": "user not found or has no recommendations"}
         doc = spark.createDataFrame([(json.dumps(message),)], "value string")
     return sinks.write_text(doc, path)
+
+
+def cohort_recs_with_fallback(spark: SparkSession, data_dir: str, k: int = 10,
+                              cohort_table: str = "user_cohort") -> DataFrame:
+    """Top-k for every cohort user: model recommendations when the bundle can score the user,
+    otherwise the k most-rated businesses the user has not reviewed (``source`` tells which)."""
+    bundle, reviews = _inputs(spark, data_dir)
+    cohort = clean_user_list(read_table(spark, data_dir, cohort_table))
+    seen = seen_items(reviews)
+    scorable = bundle.users().join(cohort, "user_id", "left_semi")
+    model = (top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen, few_users=True)
+             .withColumn("source", F.lit("model")))
+    cold = cohort.join(bundle.users().select("user_id"), "user_id", "left_anti")
+    popularity = pop_ops.item_popularity(current_ratings(reviews))
+    popular = (pop_ops.popular_unseen(cold, popularity, seen, k)
+               .withColumn("source", F.lit("popular")))
+    return model.unionByName(popular)
