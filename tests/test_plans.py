@@ -8,6 +8,7 @@ LAZY_JOBS = [
     serving.top_k_dot_product, serving.attach_item_names, serving.exclude_seen_after_topk,
     serving.cold_user_fallback, serving.filtered_recs, serving.pair_scoring,
     serving.popularity_blend, serving.serve_cohort_recs, serving.serve_one_user,
+    serving.cohort_recs_with_fallback,
     ratings.business_ratings_extract, ratings.profile_ratings, ratings.min_activity_filter,
     ratings.interaction_dedupe, ratings.item_popularity, ratings.popularity_recommender,
     ratings.truth_sets, ratings.popular_in_city, ratings.global_split, ratings.per_user_split,
