@@ -11,11 +11,11 @@ import argparse
 import sys
 
 from ratewise.operators import sinks
-from ratewise.plans import (bundle_checks, evaluation, movies, ratings, registry, reports,
+from ratewise.plans import (bundle_integrity, evaluation, movies, ratings, registry, reports,
                             review_table, serving, text, training)
 from ratewise.session import build_session
 
-MODULES = [serving, evaluation, ratings, movies, registry, bundle_checks, text, training,
+MODULES = [serving, evaluation, ratings, movies, registry, bundle_integrity, text, training,
            review_table, reports]
 
 

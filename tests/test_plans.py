@@ -2,7 +2,7 @@
 
 import pytest
 
-from ratewise.plans import bundle_checks, evaluation, movies, ratings, registry, reports, serving, text
+from ratewise.plans import bundle_integrity, evaluation, movies, ratings, registry, reports, serving, text
 
 LAZY_JOBS = [
     serving.top_k_dot_product, serving.attach_item_names, serving.exclude_seen_after_topk,
@@ -19,7 +19,7 @@ LAZY_JOBS = [
     evaluation.per_user_ranking_metrics, evaluation.hit_statistics, evaluation.top_hit_users,
     evaluation.user_sampled_metrics, evaluation.dataset_run_counts, evaluation.bundle_rating_rmse,
     registry.run_registry, registry.best_run_pick, registry.metrics_panel,
-    bundle_checks.bundle_integrity_report, bundle_checks.normalize_bundle_maps,
+    bundle_integrity.bundle_integrity_report, bundle_integrity.normalize_bundle_maps,
     text.term_document_frequency, text.stopword_filter, reports.catalogue_coverage,
     reports.user_activity_profile, reports.business_rating_summary,
 ]
