@@ -76,3 +76,16 @@ def test_export_without_business_metadata(spark, tiny):
     assert out.columns == ["user_id", "business_id", "pred", "rank"]
     assert out.count() == serving.batch_score_all_users(spark, tiny).count()
     assert out.where(F.col("rank") > 10).count() == 0
+
+
+def test_table_profile_follows_the_schema(spark):
+    from ratewise.operators.cleaning import table_profile
+    df = spark.createDataFrame([("u1", "i1", 4.0), ("u1", "i2", 3.0), ("u2", "i1", None)],
+                               "userId string, movieId string, rating double")
+    summary, sample = table_profile(df, user_col="userId", item_col="movieId", sample_rows=2)
+    row = summary.first()
+    assert (row["rows"], row["users"], row["items"]) == (3, 2, 2)
+    assert row["columns"] == ["userId", "movieId", "rating"]
+    assert sample.count() == 2
+    bare, _ = table_profile(df, user_col="user_id")
+    assert bare.columns == ["rows", "columns"]
