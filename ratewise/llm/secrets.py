@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 import re
-from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -44,16 +43,12 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d(?:[-/.]?[0-3]\d)?)?|[0-3]?\d[-
 _PLAIN = str.maketrans("0134578@$!", "oieastbasi")
 
 
-@cache
-def _tables() -> tuple[dict[str, int], set[str]]:
-    ranks = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
-    steps = {a + b for row in KEY_ROWS for a, b in zip(row, row[1:])}
-    return ranks, steps | {s[::-1] for s in steps}
+_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
+_STEPS = {step for row in KEY_ROWS for a, b in zip(row, row[1:]) for step in (a + b, b + a)}
 
 
 def guess_bits(value: str) -> float:
     """Bits of the fewest guesses that find ``value``; 0 for an empty one."""
-    ranks, steps = _tables()
     lower = value.lower()
     plain = lower.translate(_PLAIN)
     best = [0.0] * (len(value) + 1)
@@ -65,15 +60,15 @@ def guess_bits(value: str) -> float:
         if i > 1:
             # First characters of the run of one character, and of the keyboard walk, that end here.
             same = same if value[i - 2] == c else i - 1
-            walk = walk if lower[i - 2:i] in steps else i - 1
+            walk = walk if lower[i - 2:i] in _STEPS else i - 1
             if i - same >= 3:
                 options.append(best[same] + single + math.log2(i - same) + 1)
             if i - walk >= 3:
                 options.append(best[walk] + math.log2(2 * 36 * (i - walk)) + 1)
         for start in range(max(0, i - _LONGEST_WORD), i - 2):
             part = lower[start:i]
-            rank = ranks.get(part)
-            if rank is None and (rank := ranks.get(plain[start:i])):
+            rank = _RANKS.get(part)
+            if rank is None and (rank := _RANKS.get(plain[start:i])):
                 rank *= 4
             if rank:
                 capitals = 0 if value[start:i].islower() else 2

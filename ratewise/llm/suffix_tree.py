@@ -184,6 +184,10 @@ def build_tree(counts: pd.DataFrame, depth: int, least_gain: float, prior: float
 def score_texts(docs: DataFrame, model: SuffixTree, text: str = "text",
                 keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``log10_probability``; null counts as the empty text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_text_fields(docs, text, "log10_probability double", lambda: lambda texts: {
-        "log10_probability": shared.value.score(texts).tolist()}, keep)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (model.depth, model.classes, model.log_p, model.following))
+
+    def make():
+        tree = SuffixTree(*shared.value)
+        return lambda texts: {"log10_probability": tree.score(texts).tolist()}
+    return add_text_fields(docs, text, "log10_probability double", make, keep)
