@@ -99,13 +99,13 @@ def near_links(prints: DataFrame, distance: int = 4, block: int = 2048) -> DataF
     variants = (prints.select("fingerprint", F.posexplode(masks).alias("slot", "mask"))
                 .select("fingerprint", "slot",
                         F.col("fingerprint").bitwiseAND(F.col("mask")).alias("variant")))
-    parts = (variants.groupBy("slot", "variant").agg(F.count(F.lit(1)).alias("n"))
-             .where(F.col("n") > 1)
+    large = (variants.groupBy("slot", "variant").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") > block)
              .select("slot", "variant", F.ceil(F.col("n") / block).cast("int").alias("parts")))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    cells = (variants.join(parts, ["slot", "variant"])
-             .withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parts = F.coalesce("parts", F.lit(1))
+    cells = (variants.join(large, ["slot", "variant"], "left")
+             .withColumn("own", F.pmod(F.xxhash64("fingerprint"), parts).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
              .select("fingerprint", "slot", "variant", F.least("own", "other").alias("low"),
                      F.greatest("own", "other").alias("high")))
     keys = ["slot", "variant", "low", "high"]
