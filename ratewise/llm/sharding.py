@@ -18,8 +18,8 @@ def interleave(rows: DataFrame, shards: int, source: str = "source", key: str =
                seed: int = 7) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in its shard).
 
-    Shard sizes differ by one row at most, and a source's count in any shard differs from its
-    fair share by about one row. Rows of a source are shuffled by a hash of ``key``; rows with
+    Shard sizes differ by one row at most, and a source's count in any shard is its fair share up
+    to a row or two, or up to the number of other sources for one that outweighs them all. Rows of a source are shuffled by a hash of ``key``; rows with
     equal keys are interchangeable copies, and each gets a slot of its own. Null is a source like
     any other. No rows give no rows. Columns named ``shard`` or ``slot`` are replaced.
     """
