@@ -21,7 +21,7 @@ from ratewise.llm.text_batches import add_text_fields
 
 END = 10
 # Texts are counted and scored in pieces of about so many symbols.
-PIECE = 1 << 21
+PIECE = 1 << 19
 LANE = 256
 
 
@@ -110,7 +110,7 @@ class SuffixTree:
         return out
 
 
-def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, least_share: float = 2e-6,
+def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, least_share: float = 5e-6,
                     least_gain: float = 20.0, prior: float = 4.0) -> SuffixTree:
     """Fits the tree on all texts of ``training``.
 
@@ -157,7 +157,7 @@ def build_tree(counts: pd.DataFrame, depth: int, least_gain: float, prior: float
         own[classes[symbol[start:stop]]] = n[start:stop]
         size = own.sum()
         smooth = (own + prior * shorter) / (size + prior)
-        chances[name] = smooth
+        chances[name] = smooth.astype(np.float32)
         where = own > 0
         gain = (own[where] * np.log2(own[where] / size / shorter[where])).sum()
         if gain >= least_gain and b"\0" not in name:

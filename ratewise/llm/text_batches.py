@@ -13,6 +13,9 @@ from pyspark.sql.types import StructField, StructType
 # ``bytes.split()`` and ``bytes.strip()`` use exactly this set.
 SPACE = r"[\x20\x09-\x0D]+"
 
+# Texts handed to a function at a time.
+SLICE = 500
+
 TextFunction = Callable[[list[bytes]], dict[str, list]]
 
 
@@ -36,7 +39,7 @@ def add_text_fields(df: DataFrame, text: str, fields: str | StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = make()
         types = None
-        for batch in batches:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             if types is None:
                 from pyspark.sql.pandas.types import to_arrow_type
                 types = [to_arrow_type(f.dataType) for f in new]

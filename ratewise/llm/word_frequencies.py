@@ -19,7 +19,7 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), END]
 
 
-def count_tokens(docs: DataFrame, text: str = "text", held: int = 1_000_000) -> DataFrame:
+def count_tokens(docs: DataFrame, text: str = "text", held: int = 250_000) -> DataFrame:
     """``(token, n)`` over all texts; a task holds at most about ``held`` distinct tokens at a time."""
     def count(batches):
         found: Counter[bytes] = Counter()
