@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # An optionally signed integer.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# Separator of a comma list: the comma and the white space after it.
-CATEGORY_SEPARATOR = r",\s*"
 # Word separator: every run of characters other than ASCII letters, digits and underscore.
 NON_WORD_RUN = r"[^A-Za-z0-9_]+"
 
@@ -46,13 +44,12 @@ def strict_double(c: str | Column) -> Column:
 
 
 def categories_array(c: str | Column) -> Column:
-    """Comma list to keywords: split at comma plus white space, trim, lower-case, drop empties.
+    """Comma list to keywords: split at commas, strip white space, lower-case, drop empties.
 
     Order and repeats are kept; null or empty input gives an empty array.
     """
-    parts = F.split(F.coalesce(_col(c), F.lit("")), CATEGORY_SEPARATOR)
-    cleaned = F.transform(parts, lambda x: F.lower(F.trim(x)))
-    return F.filter(cleaned, lambda x: x != F.lit(""))
+    pieces = F.split(F.lower(F.ifnull(_col(c), F.lit(""))), ",")
+    return F.array_remove(F.transform(pieces, trim_space), "")
 
 
 def word_tokens(c: str | Column, min_length: int = 2) -> Column:

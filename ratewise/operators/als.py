@@ -27,7 +27,9 @@ class AlsParams:
     implicitPrefs: bool = False
     coldStartStrategy: str = "drop"
     checkpointInterval: int = 2
-    numBlocks: int | None = None
+    # Factors depend on the number of blocks, so it does not follow the cluster's size. Raise it
+    # for inputs whose blocks would not fit an executor.
+    numBlocks: int = 10
 
     def record(self) -> dict:
         keep = ("rank", "regParam", "maxIter", "implicitPrefs", "coldStartStrategy")
@@ -44,11 +46,16 @@ class IndexedRatings:
     item_map: DataFrame
 
 
-def index_ratings(ratings: DataFrame) -> IndexedRatings:
+def index_ratings(ratings: DataFrame, user_map: DataFrame | None = None,
+                  item_map: DataFrame | None = None) -> IndexedRatings:
     """Attach dense frequency indices (most frequent id = 0) to users and items.
 
-    Every rating row is kept; a null id gets a null index (such rows cannot be fitted).
+    Every rating row is kept; a null id gets a null index (such rows cannot be fitted). With the
+    maps of an earlier run, ids keep the indices they had there and new ids get none.
     """
+    if user_map is not None and item_map is not None:
+        indexed = ratings.join(user_map, "user_id", "left").join(item_map, "item_id", "left")
+        return IndexedRatings(indexed, user_map, item_map)
     maps = frequency_indices(ratings, {"user": "user_id", "item": "item_id"})
     users = maps.where(F.col("kind") == "user").select(
         F.col("id").alias("user_id"), F.col("idx").cast("int").alias("user_idx"))
@@ -66,11 +73,7 @@ def fit_als(indexed: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
               seed=params.seed, nonnegative=params.nonnegative,
               implicitPrefs=params.implicitPrefs, coldStartStrategy=params.coldStartStrategy,
               checkpointInterval=params.checkpointInterval)
-    # Blocks follow the cluster's parallelism unless given: a fixed small count would leave
-    # most executors idle on large inputs. Factors depend on the block count, so pass
-    # ``numBlocks`` to reproduce a model exactly on a cluster of another size.
-    als = als.setNumBlocks(params.numBlocks or max(2, indexed.sparkSession.sparkContext
-                                                   .defaultParallelism))
+    als = als.setNumBlocks(params.numBlocks)
     usable = indexed.where(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull()
                            & F.col("rating").isNotNull())
     return als.fit(usable.select("user_idx", "item_idx", "rating"))

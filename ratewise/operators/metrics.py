@@ -14,6 +14,9 @@ window), then averaged. Binary relevance throughout:
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +25,10 @@ def _log2(x):
     return F.log2(x.cast("double"))
 
 
-def ideal_dcg(n: F.Column) -> F.Column:
-    """``sum(1/log2(r+1))`` for ``r = 1..n`` (``n`` is at most k, so the fold is short)."""
-    return F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0),
-                       lambda acc, r: acc + F.lit(1.0) / _log2(r + F.lit(1)))
+def ideal_gains(k: int) -> F.Column:
+    """Array whose n-th element is the gain of n hits in the first n places, for n up to k."""
+    gains = itertools.accumulate(1 / math.log2(place + 2) for place in range(k))
+    return F.array(*map(F.lit, gains))
 
 
 def per_user_metrics(recs: DataFrame, truth: DataFrame, k: int,
@@ -66,7 +69,7 @@ def per_user_metrics(recs: DataFrame, truth: DataFrame, k: int,
         .otherwise(F.lit(0.0)).alias("precision"),
         (F.col("hits").cast("double") / F.lit(float(k))).alias("precision_k"),
         (F.col("hits").cast("double") / F.col("n_truth")).alias("recall"),
-        (F.col("_dcg") / ideal_dcg(cap)).alias("ndcg"),
+        (F.col("_dcg") / F.element_at(ideal_gains(k), cap.cast("int"))).alias("ndcg"),
         (F.col("_ap") / cap).alias("ap"))
 
 

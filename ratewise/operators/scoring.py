@@ -48,8 +48,6 @@ DEFAULT_MAX_BLOCK_ITEMS = 250_000
 DEFAULT_MAX_BLOCK_USERS = 4096
 # Largest score matrix one task holds at once (doubles).
 MAX_SCORE_CELLS = 1 << 24
-# Target for the candidate rows of the user-block plan, which sets its task count.
-MAX_CANDIDATE_ROWS = 20_000_000
 
 
 def _exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -144,14 +142,8 @@ def _keep_best(pool: pd.DataFrame, user_ids: np.ndarray, depths: np.ndarray) ->
     return ranked[ranked["score"].to_numpy() >= floor].reset_index(drop=True)
 
 
-def _modal_length(lengths: pd.Series) -> int:
-    """The vector length shared by most rows (ties: the longer one)."""
-    counts = lengths.value_counts()
-    top = counts.max()
-    return int(max(counts[counts == top].index))
-
-
 def _common_length(catalogue: DataFrame) -> int:
+    """The vector length shared by most items (ties: the longer one)."""
     row = (catalogue.groupBy(F.size("features").alias("d")).count()
            .orderBy(F.col("count").desc(), F.col("d").desc()).first())
     return 0 if row is None else int(row["d"])
@@ -163,11 +155,10 @@ def _score_by_item_blocks(prepared: DataFrame, catalogue: DataFrame,
     head = catalogue.limit(max_block_items + 1).toPandas()
     if head.empty:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    dim = _common_length(catalogue)
     if len(head) <= max_block_items:
-        dim = _modal_length(head["features"].map(len))
         blocks = [head]
     else:
-        dim = _common_length(catalogue)
         n_blocks = math.ceil(catalogue.where(F.size("features") == F.lit(dim)).count()
                              / max_block_items)
         blocks = [catalogue.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == F.lit(b))
@@ -194,17 +185,14 @@ def _score_by_item_blocks(prepared: DataFrame, catalogue: DataFrame,
 
 def _score_by_user_block(users: pd.DataFrame, catalogue: DataFrame, tasks: int) -> DataFrame:
     spark = catalogue.sparkSession
-    dim = _modal_length(users["features"].map(lambda f: 0 if f is None else len(f)))
+    dim = _common_length(catalogue)
     users, vecs = _matrix(users, dim)
     if users.empty:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
     depths = users["depth"].to_numpy().astype(np.int64)
-    # Each task emits at most users x depth rows: keep the total near MAX_CANDIDATE_ROWS.
-    per_task = max(1, int(depths.sum()))
-    n_tasks = max(1, min(tasks, MAX_CANDIDATE_ROWS // per_task))
     shipped = spark.sparkContext.broadcast(
         (users["user_id"].to_numpy(dtype=object), vecs, depths))
-    return (catalogue.repartition(n_tasks)
+    return (catalogue.repartition(tasks)
             .mapInPandas(_user_block_scorer(shipped, dim), CANDIDATE_SCHEMA))
 
 
@@ -227,7 +215,7 @@ def score_candidates(users: DataFrame, items: DataFrame, depth: int | str,
       if there are at most ``max_block_users`` of them (otherwise the first plan is used) and
       broadcast, and the catalogue is scored where it lies, partition by partition.
 
-    Vectors must share one length (the most common one); others cannot be scored.
+    The catalogue's most common vector length holds in both plans; other vectors cannot be scored.
     """
     spark = users.sparkSession
     n_tasks = tasks or 2 * spark.sparkContext.defaultParallelism

@@ -18,6 +18,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Quotes are doubled inside quoted values, and null differs from an empty value.
+CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 LOG_SCHEMA = "version string, path string, format string"
 
 
@@ -38,18 +42,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_csv(df: DataFrame, path: str, sort_by: list | None = None,
               single_file: bool = False) -> str:
-    """CSV with a header; ``sort_by`` gives a globally sorted, range-partitioned output."""
-    (_writer(df, sort_by, single_file).option("header", True)
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    """CSV with a header; ``sort_by`` gives a globally sorted, range-partitioned output.
+
+    Null is written as ``\\N``.
+    """
+    _writer(df, sort_by, single_file).options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV written by ``write_csv`` back with its schema, keeping white space as is."""
-    return (spark.read.schema(schema).option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    """Read a CSV written by ``write_csv`` back as it was, line breaks inside values included."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:

@@ -59,10 +59,16 @@ def rejection_reason(raw: DataFrame) -> Column:
             .when(rating > F.lit(5.0), F.lit("out_of_range")))
 
 
+# Epoch seconds of the years 1 to 9999.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
+
 def parse_event_time(c: str | Column) -> Column:
     """Epoch seconds or ``YYYY-MM-DD HH:MM:SS`` (UTC) to a timestamp; anything else is null."""
     t = trim_space(c)
-    return (F.when(t.rlike(EPOCH_PATTERN), F.timestamp_seconds(t.try_cast("decimal(20,6)")))
+    seconds = t.try_cast("decimal(20,6)")
+    return (F.when(t.rlike(EPOCH_PATTERN) & seconds.between(*EPOCH_RANGE),
+                   F.timestamp_seconds(seconds))
             .when(t.rlike(DATETIME_PATTERN),
                   F.try_to_timestamp(F.concat(t, F.lit(" +0000")),
                                      F.lit("yyyy-MM-dd HH:mm:ss Z"))))

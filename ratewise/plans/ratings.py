@@ -20,7 +20,7 @@ from ratewise.operators.split import per_user_split as split_per_user
 from ratewise.session import run_folder
 from ratewise.sources.cohort import clean_user_list
 from ratewise.sources.bundle import normalize_map
-from ratewise.sources.reviews import current_ratings, current_reviews, to_rating_shape
+from ratewise.sources.reviews import current_ratings, current_reviews, to_rating_shape, rating_columns
 from ratewise.sources.reviews import seen_pairs as seen_pair_counts
 from ratewise.sources.tables import read_table
 
@@ -39,8 +39,14 @@ def cutoff_literal(cutoff: dt.datetime = DEFAULT_CUTOFF):
 
 
 def business_ratings_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical ``(user_id, item_id, rating)`` from current reviews; unknown shapes fail."""
-    cur = current_reviews(_reviews(spark, data_dir), ["user_id", "business_id", "stars"])
+    """Canonical ``(user_id, item_id, rating)`` from current reviews.
+
+    A table that holds ratings already is taken as is; unknown shapes fail.
+    """
+    reviews = _reviews(spark, data_dir)
+    if "stars" not in rating_columns(reviews):
+        return to_rating_shape(reviews)
+    cur = current_reviews(reviews, ["user_id", "business_id", "stars"])
     cur = cur.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
                     & F.col("stars").isNotNull())
     return to_rating_shape(cur.drop("review_id", "loaded_at"))

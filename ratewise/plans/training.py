@@ -10,6 +10,7 @@ record; all data stays distributed.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import json
 import math
 from dataclasses import dataclass, replace
@@ -49,12 +50,34 @@ class PreparedData:
     test: DataFrame
 
 
+@dataclass
+class SavedRun:
+    """What a training run left to score with: model, index maps, parameters, mean rating."""
+    model: ALSModel
+    user_map: DataFrame
+    item_map: DataFrame
+    params: AlsParams
+    mean: float
+
+
+def load_run(spark: SparkSession, run_dir: str) -> SavedRun:
+    """The model of an earlier run with the maps it was fitted on."""
+    record = json.loads(spark.read.text(f"{run_dir}/metrics").first()["value"])
+    return SavedRun(ALSModel.load(f"{run_dir}/model"), spark.read.parquet(f"{run_dir}/user_map"),
+                    spark.read.parquet(f"{run_dir}/item_map"),
+                    replace(AlsParams(), **record["als_hparams"]), record["mean_rating"])
+
+
 def prepare_training_data(ratings: DataFrame, min_ratings: int = 5, fraction: float = 0.8,
-                          seed: int = 42) -> PreparedData:
-    """Keep users with >= ``min_ratings`` rows, index ids, split exactly ``fraction`` to train."""
+                          seed: int = 42, saved: SavedRun | None = None) -> PreparedData:
+    """Keep users with >= ``min_ratings`` rows, index ids, split exactly ``fraction`` to train.
+
+    Ids keep their indices of a ``saved`` run.
+    """
     rows = (min_activity(ratings.select("user_id", "item_id", "rating"), min_ratings)
             .persist(StorageLevel.MEMORY_AND_DISK))
-    indexed = index_ratings(rows)
+    indexed = (index_ratings(rows, saved.user_map, saved.item_map) if saved
+               else index_ratings(rows))
     split = exact_fraction_split(indexed.ratings, fraction, seed, ["user_id", "item_id"],
                                  ["user_id", "item_id", "rating"])
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
@@ -65,18 +88,19 @@ def prepare_training_data(ratings: DataFrame, min_ratings: int = 5, fraction: fl
 
 def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
                    threshold: float = POSITIVE_THRESHOLD, precision: str = "recs",
-                   recs: DataFrame | None = None) -> dict:
+                   recs: DataFrame | None = None, mean: float = 0.0) -> dict:
     """RMSE vs. the train-mean baseline on warm test rows, and ranking metrics at k.
 
     Recommendations are each user's top-k items not seen in training; positives are test
     ratings >= ``threshold``; means are over users having both. Everything comes back from a
     single aggregate over the training ratings, the warm predictions and the per-user metrics.
+    ``mean`` is added to predictions of a model that was fitted on ratings less their mean.
     The baseline uses ``sum((r - m)^2) = sum(r^2) - 2 m sum(r) + n m^2`` with the train mean m.
     """
     train = data.train.where(F.col("user_idx").isNotNull() & F.col("item_idx").isNotNull())
     warm = (data.test.join(train.select("user_idx").distinct(), "user_idx", "left_semi")
             .join(train.select("item_idx").distinct(), "item_idx", "left_semi"))
-    pred = predict(model, warm).select("rating", "score")
+    pred = predict(model, warm).select("rating", (F.col("score") + F.lit(mean)).alias("score"))
     truth = (data.test.where((F.col("rating") >= F.lit(threshold)) & F.col("item_id").isNotNull())
              .select("user_id", "item_id").distinct())
     if recs is None:
@@ -102,13 +126,13 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
     baseline = (math.sqrt(max(0.0, (row["srr"] - 2 * m * row["sr"] + n * m * m) / n))
                 if n else None)
 
-    def mean(name):
+    def average(name):
         return row[name] if row[name] is not None else 0.0
 
-    p = mean("precision_at_k") if precision == "recs" else mean("precision_sweep")
+    p = average("precision_at_k") if precision == "recs" else average("precision_sweep")
     return {"rmse": rmse, "baseline_rmse": baseline, "eval_rows": n,
-            "precision_at_k": p, "recall_at_k": mean("recall_at_k"),
-            "ndcg_at_k": mean("ndcg_at_k"), "map_at_k": mean("map_at_k"),
+            "precision_at_k": p, "recall_at_k": average("recall_at_k"),
+            "ndcg_at_k": average("ndcg_at_k"), "map_at_k": average("map_at_k"),
             "eval_users": row["users"]}
 
 
@@ -142,11 +166,15 @@ def _write_record(spark: SparkSession, record: dict, path: str) -> str:
 def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
                  params: AlsParams = AlsParams(), k: int = 10,
                  threshold: float = POSITIVE_THRESHOLD, run_dir: str | None = None,
-                 model_dir: str | None = None, write_recs: bool = True) -> dict:
-    """One full run; returns the run record. ``model_dir`` reloads a model instead of fitting."""
+                 saved: SavedRun | None = None, write_recs: bool = True) -> dict:
+    """One full run; returns the run record. ``saved`` is scored instead of fitting a model.
+
+    The model is fitted on ratings less their training mean, which predictions get back: with
+    plain ratings, regularisation pulls the predictions for rare users and items towards 0.
+    """
     run_dir = run_dir or run_folder(spark, "runs")
     started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    data = prepare_training_data(ratings)
+    data = prepare_training_data(ratings, saved=saved)
     artifacts = {}
     try:
         artifacts["user_map"] = sinks.write_parquet(data.indexed.user_map, f"{run_dir}/user_map")
@@ -154,17 +182,19 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
         artifacts["seen"] = sinks.write_parquet(
             data.train.select("user_id", F.col("item_id").alias("business_id")).distinct(),
             f"{run_dir}/seen")
-        if model_dir:
-            model = ALSModel.load(model_dir)
+        if saved:
+            model, params, mean = saved.model, saved.params, saved.mean
         else:
-            model = fit_als(data.train, params)
+            mean = data.train.agg(F.avg("rating")).first()[0] or 0.0
+            model = fit_als(data.train.withColumn("rating", F.col("rating") - F.lit(mean)), params)
             model.write().save(f"{run_dir}/model")
             artifacts["model"] = f"{run_dir}/model"
-        recs = recommend(model, data, k).persist(StorageLevel.MEMORY_AND_DISK)
+        recs = (recommend(model, data, k).withColumn("score", F.col("score") + F.lit(mean))
+                .persist(StorageLevel.MEMORY_AND_DISK))
         if write_recs:
             artifacts["recs_json"] = sinks.write_json(nest_recommendations(recs),
                                                       f"{run_dir}/recs_json")
-        quality = evaluate_model(model, data, k, threshold, recs=recs)
+        quality = evaluate_model(model, data, k, threshold, recs=recs, mean=mean)
         counts = _counts(data, threshold)
         recs.unpersist()
     finally:
@@ -175,13 +205,13 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
         "metrics": {key: quality[key] for key in ("precision_at_k", "recall_at_k", "ndcg_at_k")},
         "rmse": quality["rmse"], "baseline_rmse": quality["baseline_rmse"],
         "map_at_10": quality["map_at_k"] if k == 10 else None,
-        "als_hparams": params.record(),
+        "als_hparams": params.record(), "mean_rating": mean,
         "counts": counts,
     }
     artifacts["metrics"] = _write_record(spark, record, f"{run_dir}/metrics")
     manifest = {"run_dir": run_dir, "artifacts": artifacts,
                 "params": {"k": k, "pos_thresh": threshold, "als": params.record(),
-                           "split_seed": 42, "eval_only": bool(model_dir)},
+                           "split_seed": 42, "eval_only": saved is not None},
                 "data": {"in_path": in_path, "rows": counts["rows"]}}
     _write_record(spark, manifest, f"{run_dir}/manifest")
     return record
@@ -211,16 +241,25 @@ def train_als_run(spark: SparkSession, data_dir: str, run_dir: str | None = None
     return _run_row(spark, record)
 
 
-def evaluate_saved_model(spark: SparkSession, data_dir: str, model_dir: str,
+def train_als_run_regularised(spark: SparkSession, data_dir: str, run_dir: str | None = None
+                              ) -> DataFrame:
+    """The full training run with a regularisation of 0.1, on the same split."""
+    ratings = current_ratings(read_table(spark, data_dir, "reviews"))
+    record = run_training(spark, ratings, f"{data_dir}/reviews.parquet",
+                          AlsParams(regParam=0.1), run_dir=run_dir)
+    return _run_row(spark, record)
+
+
+def evaluate_saved_model(spark: SparkSession, data_dir: str, saved_dir: str,
                          run_dir: str | None = None) -> DataFrame:
-    """Reload a saved model instead of training, then score, export and evaluate as a run does.
+    """Reload an earlier run's model, then score, export and evaluate as a run does.
 
-    The model must have been fitted on the same ratings (indices come from the same
-    deterministic frequency index).
+    Model, index maps and parameters come from ``saved_dir``, so users and items keep their
+    factors however the ratings have changed since; those new since then have none.
     """
     ratings = current_ratings(read_table(spark, data_dir, "reviews"))
     record = run_training(spark, ratings, f"{data_dir}/reviews.parquet", run_dir=run_dir,
-                          model_dir=model_dir)
+                          saved=load_run(spark, saved_dir))
     return _run_row(spark, record)
 
 
@@ -261,26 +300,24 @@ def als_hyperparameter_sweep(spark: SparkSession, data_dir: str, k: int = 10,
     ratings = current_ratings(read_table(spark, data_dir, "reviews"))
     data = prepare_training_data(ratings)
     root = out_dir or run_folder(spark, "sweep")
-    rows, best, best_model = [], None, None
+    rows, models = [], []
     try:
-        for position, (rank, reg) in enumerate((r, g) for r in SWEEP_RANKS
-                                               for g in SWEEP_REG_PARAMS):
+        for rank, reg in itertools.product(SWEEP_RANKS, SWEEP_REG_PARAMS):
             params = replace(AlsParams(), rank=rank, regParam=reg, maxIter=SWEEP_MAX_ITER,
                              nonnegative=True)
             model = fit_als(data.train, params)
             q = evaluate_model(model, data, k, precision="k")
-            row = (rank, reg, SWEEP_MAX_ITER, q["precision_at_k"], q["recall_at_k"],
-                   q["ndcg_at_k"])
-            rows.append(row)
-            key = (q["ndcg_at_k"], q["precision_at_k"], -position)
-            if best is None or key > best:
-                best, best_model = key, model
+            models.append(model)
+            rows.append((rank, reg, SWEEP_MAX_ITER, q["precision_at_k"], q["recall_at_k"],
+                         q["ndcg_at_k"]))
     finally:
         data.split.unpersist()
         data.rows.unpersist()
-    best_model.write().save(f"{root}/best_model")
+    # The first cell in grid order wins ties.
+    best = max(range(len(rows)), key=lambda i: (rows[i][5], rows[i][3]))
+    models[best].write().save(f"{root}/best_model")
     board = spark.createDataFrame(
-        [r + (i == -best[2],) for i, r in enumerate(rows)],
+        [row + (i == best,) for i, row in enumerate(rows)],
         "rank int, regParam double, maxIter int, precision_at_k double, recall_at_k double, "
         "ndcg_at_k double, best boolean")
     sinks.write_csv(board, f"{root}/leaderboard",

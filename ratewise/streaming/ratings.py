@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewise.plans.movies import BRONZE_SCHEMA, RAW_SCHEMA, to_bronze
+from ratewise.streaming.reviews import file_limit
 
 
 def ingest_rating_stream(spark: SparkSession, source_dir: str, bronze_dir: str,
-                         checkpoint_dir: str, max_files_per_trigger: int = 1) -> StreamingQuery:
+                         checkpoint_dir: str, max_files_per_trigger: int | None = None
+                         ) -> StreamingQuery:
     """Consume raw rating files (Parquet, text columns) into bronze until caught up."""
-    raw = (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = (spark.readStream.schema(RAW_SCHEMA).options(**file_limit(max_files_per_trigger))
            .parquet(source_dir))
     query = (to_bronze(raw).writeStream.format("parquet").option("path", bronze_dir)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())

@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+from ratewise.plans.review_table import upsert_reviews
 from ratewise.streaming import reviews as stream
 from ratewise.streaming.reviews import REVIEW_SCHEMA
 
@@ -65,3 +66,24 @@ def test_activation_counts_distinct_reviews_once(spark):
     got = [tuple(r) for r in spark.read.schema(stream.ACTIVATION_SCHEMA)
            .parquet(f"{root}/out").collect()]
     assert got == [("u1", t(4, 1))]
+
+
+def test_streams_and_upserts_share_a_table_without_loss(spark):
+    root = tempfile.mkdtemp(prefix="ratewise-stream-")
+    src, table = f"{root}/source", f"{root}/table"
+
+    def rows(*ids):
+        return spark.createDataFrame([(i, "u", "b", 3.0, 0, t(1), t(1), "x") for i in ids], REVIEW_SCHEMA)
+
+    upsert_reviews(spark, table, rows("upserted"))
+    rows("streamed").write.mode("append").parquet(src)
+    stream.upsert_review_stream(spark, src, table, f"{root}/first")
+    stream.upsert_review_stream(spark, src, table, f"{root}/new-checkpoint")
+    # A writer that died left one file of batch 0 and no record of having finished.
+    rows("half").coalesce(1).write.parquet(f"{table}/log/batch_id=0/attempt=0000")
+    want = {"upserted", "streamed", "half"}
+    assert {r["review_id"] for r in stream.read_review_table(spark, table).collect()} == want
+    assert stream.compact_review_table(spark, table)
+    rows("rest").coalesce(1).write.mode("append").parquet(f"{table}/log/batch_id=0/attempt=0000")
+    got = stream.read_review_table(spark, table).collect()
+    assert sorted(r["review_id"] for r in got) == sorted(want | {"rest"})
