@@ -74,11 +74,14 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", o
     inverse document frequencies and centroids reach the driver. Rows without text or language are
     left out.
     """
-    place = Window.partitionBy("lang").orderBy("_at", "_text")
-    sample = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-              .select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("_text"),
-                      F.xxhash64(order).alias("_at"))
-              .withColumn("_n", F.row_number().over(place)).where(F.col("_n") <= per_language))
+    known = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
+             .select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("_text"),
+                     F.xxhash64(order).alias("_at")))
+    # Where each language's sample ends is found without moving texts: one row for each language.
+    place = Window.partitionBy("lang").orderBy("_at")
+    ends = (known.select("lang", "_at", F.row_number().over(place).alias("_n"))
+            .where(F.col("_n") <= per_language).groupBy("lang").agg(F.max("_at").alias("_end")))
+    sample = known.join(F.broadcast(ends), "lang").where(F.col("_at") <= F.col("_end"))
     counted = add_text_fields(sample, "_text", "counts array<float>", lambda: lambda texts: {
         "counts": [trigram_counts(t) for t in texts]}, keep=["lang"]).checkpoint()
 
