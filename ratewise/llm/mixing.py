@@ -97,7 +97,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str
     Each rate is rounded to whole copies: its whole part, and one more for the documents that come
     first in a seeded order (hash divided by the rate's fraction) until their source's target is
     used up. ``refine`` times, each source then adds the largest document that still fits. Null
-    is a source like any other; null and empty texts have size 0 and one copy at most. The result
+    is a source like any other; null and empty texts have size 0 and follow their source's rate. The result
     depends only on the rows and the seed.
     """
     checkpoint_root(docs.sparkSession)
