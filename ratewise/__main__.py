@@ -8,6 +8,8 @@ lines of one user's recommendations and can also write the JSON/CSV document.
 from __future__ import annotations
 
 import argparse
+import inspect
+import json
 import sys
 
 from ratewise.operators import sinks
@@ -28,6 +30,25 @@ def find_job(name: str):
     raise SystemExit(f"unknown job {name!r}")
 
 
+def job_options(job, settings: list[str], k: int | None) -> dict:
+    """``name=value`` settings as keyword arguments of ``job``; names it lacks are an error.
+
+    Values are read as JSON where they are JSON, and as text otherwise.
+    """
+    options = {} if k is None else {"k": k}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        try:
+            options[name.replace("-", "_")] = json.loads(value)
+        except ValueError:
+            options[name.replace("-", "_")] = value
+    known = list(inspect.signature(job).parameters)[2:]
+    if unknown := sorted(set(options).difference(known)):
+        raise SystemExit(f"{job.__name__} has no option {', '.join(unknown)}; it has: "
+                         f"{', '.join(known) or 'none'}")
+    return options
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ratewise", description=__doc__)
     parser.add_argument("job", help="job name, e.g. batch-score-all-users or serve-user")
@@ -37,20 +58,28 @@ def main(argv: list[str] | None = None) -> int:
                         help="output format; text is for serve-user only")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--user", help="user id for serve-user (default: the user at index 0)")
-    parser.add_argument("--k", type=int, default=10)
+    parser.add_argument("--k", type=int, help="length of recommendation lists")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="any other option of the job; may be repeated")
     args = parser.parse_args(argv)
+    if args.job != "serve-user":
+        if args.format == "text":
+            parser.error("--format text is for serve-user only")
+        job = find_job(args.job)
+        options = job_options(job, args.set, args.k)
     spark = build_session("ratewise-" + args.job)
     if args.job == "serve-user":
+        k = 10 if args.k is None else args.k
         bundle, reviews = serving._inputs(spark, args.data)
         user = args.user or serving.default_user(bundle)
-        recs = serving.recommend_for_user(bundle, reviews, user or "", args.k)
+        recs = serving.recommend_for_user(bundle, reviews, user or "", k)
         lines = [r["line"] for r in recs.orderBy("rank").collect()]
         print("\n".join(lines) if lines else f"no recommendations for user {user!r}")
         if args.out:
             fmt = args.format if args.format in ("csv", "text") else "json"
-            serving.write_user_document(recs, user or "", args.k, args.out, fmt)
+            serving.write_user_document(recs, user or "", k, args.out, fmt)
         return 0
-    result = find_job(args.job)(spark, args.data)
+    result = job(spark, args.data, **options)
     if args.out:
         path = sinks.write_version(result, args.out, args.format)
         print(f"written to {path}")

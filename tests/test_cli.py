@@ -2,7 +2,9 @@
 
 import tempfile
 
-from ratewise.__main__ import find_job, main
+import pytest
+
+from ratewise.__main__ import find_job, job_options, main
 from ratewise.operators import sinks
 from ratewise.plans import ratings, serving
 
@@ -23,3 +25,12 @@ def test_runs_and_writes_versions(spark, tiny, capsys):
     assert main(["serve-user", "--data", tiny, "--k", "3"]) == 0
     printed = capsys.readouterr().out.strip().splitlines()
     assert printed[-3].startswith(" 1. ") and printed[-1].startswith(" 3. ")
+
+
+def test_options_reach_the_job_and_unknown_ones_fail():
+    assert job_options(ratings.min_activity_filter, ["n=7"], None) == {"n": 7}
+    assert "k" in job_options(find_job("als-hyperparameter-sweep"), ["out-dir=/x"], 20)
+    with pytest.raises(SystemExit, match="has no option k"):
+        job_options(ratings.item_popularity, [], 20)
+    with pytest.raises(SystemExit):
+        main(["item-popularity", "--data", "x", "--format", "text"])
