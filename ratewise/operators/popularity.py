@@ -1,24 +1,22 @@
 """Item popularity and popularity-based recommendations.
 
 ``popular_unseen`` answers "the k most popular items this user has not rated" for every user
-exactly. A user who has seen ``s`` items needs at most the first ``k + s`` items of the
-popularity order. Users are grouped by ``level = ceil(log2(k + s))`` and joined on that level
-with a table holding, for each level, the first ``2**level`` popular items. The join is an
-equi-join, its output is at most twice the rows the users could need, and the level table is
-broadcast only when its size bound (fewer than ``2**(top level + 1)`` rows) is under the limit;
-otherwise it is shuffled and AQE splits the large user levels.
+exactly. Items are numbered by popularity. The numbers of the items a user has seen leave gaps, and
+the first k numbers in those gaps are the answer, so every user gets at most k rows and no candidate
+has to be excluded afterwards. Low numbers, which nearly all users share, are looked up in a
+broadcast table of a fixed size; only users who have seen more items than it holds reach numbers
+beyond it, and those are joined by a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.indexing import global_index
-from ratewise.operators.ranking import exclude_pairs, top_k_per_group
 
-# Largest level table (rows) that is broadcast; larger ones are shuffled (AQE splits skew).
-MAX_BROADCAST_LEVEL_ROWS = 2_000_000
+# Most popular items, by number, that are broadcast.
+BROADCAST_ITEMS = 100_000
 
 
 def item_popularity(ratings: DataFrame) -> DataFrame:
@@ -27,12 +25,6 @@ def item_popularity(ratings: DataFrame) -> DataFrame:
             .withColumn("pop_score", F.log1p(F.col("cnt").cast("double"))))
 
 
-def _level(expr):
-    """``ceil(log2(x))`` for x >= 1 in exact integer arithmetic: the bit length of x - 1."""
-    x = expr.cast("long")
-    return F.when(x <= F.lit(1), F.lit(0)).otherwise(F.length(F.bin(x - F.lit(1)))).cast("int")
-
-
 def popular_unseen(users: DataFrame, popularity: DataFrame, seen: DataFrame,
                    k: int = 10) -> DataFrame:
     """Per user the ``k`` items of highest ``cnt`` not in ``seen``.
@@ -40,25 +32,23 @@ def popular_unseen(users: DataFrame, popularity: DataFrame, seen: DataFrame,
     ``users``: ``(user_id)``; ``popularity``: ``(item_id, cnt)``; ``seen``: ``(user_id, item_id)``.
     Output ``(user_id, rank, item_id, score)`` with ``score = cnt``; ties by item id descending.
     """
-    seen = seen.select("user_id", "item_id").distinct()
-    n_seen = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("_s"))
-    levels = (users.select("user_id").distinct().join(n_seen, "user_id", "left")
-              .withColumn("level", F.greatest(
-                  F.lit(0), _level(F.lit(k) + F.coalesce(F.col("_s"), F.lit(0))))))
-    top = levels.agg(F.max("level").alias("m")).first()["m"]
-    if top is None:
-        return users.sparkSession.createDataFrame(
-            [], "user_id string, rank int, item_id string, score double")
     ranked = global_index(popularity.select("item_id", "cnt"),
-                          [F.col("cnt").desc(), F.col("item_id").desc()], "pop_rank", start=1)
-    ranked = ranked.where(F.col("pop_rank") <= F.lit(1 << int(top)))
-    by_level = ranked.withColumn(
-        "level", F.explode(F.sequence(F.greatest(F.lit(0), _level(F.col("pop_rank"))),
-                                      F.lit(int(top)))))
-    # Level l holds at most 2**l items, so the table has fewer than 2**(top + 1) rows.
-    if (1 << (int(top) + 1)) <= MAX_BROADCAST_LEVEL_ROWS:
-        by_level = F.broadcast(by_level)
-    cands = (levels.select("user_id", "level").join(by_level, "level")
-             .select("user_id", "item_id", F.col("cnt").cast("double").alias("score")))
-    cands = exclude_pairs(cands, seen)
-    return top_k_per_group(cands, k).select("user_id", "rank", "item_id", "score")
+                          [F.col("cnt").desc(), F.col("item_id").desc()], "place", start=1)
+    users = users.select("user_id").distinct()
+    taken = (seen.select("user_id", "item_id").distinct().join(users, "user_id", "left_semi")
+             .join(ranked.select("item_id", "place"), "item_id").select("user_id", "place"))
+    # Place 0 opens the gap before the first seen item.
+    by_place = Window.partitionBy("user_id").orderBy("place")
+    gaps = (users.withColumn("place", F.lit(0).cast("long")).unionByName(taken)
+            .select("user_id", "place", F.lead("place").over(by_place).alias("_next"),
+                    (F.col("place") - F.row_number().over(by_place) + F.lit(1)).alias("_before")))
+    # ``_before`` unseen items precede a gap, so it gives the list at most k - _before more.
+    last = F.least(F.col("_next") - F.lit(1), F.col("place") + F.lit(k) - F.col("_before"))
+    picks = (gaps.where((F.col("_before") < F.lit(k)) & (last > F.col("place")))
+             .select("user_id", (F.col("_before") - F.col("place")).alias("_shift"),
+                     F.explode(F.sequence(F.col("place") + F.lit(1), last)).alias("place")))
+    common = F.col("place") <= F.lit(BROADCAST_ITEMS)
+    found = (picks.where(common).join(F.broadcast(ranked.where(common)), "place")
+             .unionByName(picks.where(~common).join(ranked.where(~common), "place")))
+    return found.select("user_id", (F.col("place") + F.col("_shift")).cast("int").alias("rank"),
+                        "item_id", F.col("cnt").cast("double").alias("score"))

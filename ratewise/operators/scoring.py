@@ -2,52 +2,52 @@
 
 Design for scale
 ----------------
-* Every user must meet every item once; that work is inherent to exact top-k. Users stay
-  distributed; the item catalogue is shipped to executors as broadcast blocks whose size is
-  checked (``max_block_items`` rows each). A catalogue larger than one block is split by a hash
-  of the item id and scored block by block, so no broadcast grows past the bound and no
-  user-item pair is ever materialised as a row.
-* Inside a task a batch of users is multiplied with the block in NumPy (Arrow batches in, Arrow
-  batches out) and only the best ``depth`` items per user leave the task, where ``depth`` is
-  ``k`` plus the number of items excluded for that user. At most that many candidates can be
-  removed by the exclusion, so the final answer is exact without capping anything.
+* Every user must meet every item once; that work is inherent to exact top-k. It is cut into a
+  grid: users fall into groups and items into blocks by a hash of their ids, and one task scores
+  one group against one block. Both are bounded, so a task's memory does not grow with the data,
+  and neither users nor items pass through the driver. No user-item pair becomes a row before
+  the cut.
+* Inside a task, Arrow columns become NumPy matrices without a copy per row, and only the best
+  ``depth`` items per user leave it, where ``depth`` is ``k`` plus the number of items excluded
+  for that user. At most that many candidates can be removed by the exclusion, so the final
+  answer is exact without capping anything.
 * Candidates within a tiny tolerance of the cut-off are kept as well and every kept pair is
   re-scored as a left-to-right double sum, so ties and rounding never change the result.
 * Exclusion is a left-anti join on ``(user, item)`` and the final cut is ``row_number <= k``.
-* For one user or a small cohort the roles swap: the (size-checked) users are broadcast and
-  the catalogue is scored where it lies, so serving one user never moves the catalogue.
+* For one user or a small cohort the (size-checked) users are broadcast instead and the catalogue
+  is scored where it lies, without a shuffle.
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ratewise.operators.ranking import exclude_pairs, top_k_per_group
 
-# Task functions of this module travel by value, so executors need only NumPy and pandas.
+# Task functions of this module travel by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CANDIDATE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("item_id", T.StringType()),
-    T.StructField("score", T.DoubleType()),
-])
+CANDIDATE_SCHEMA = "user_id string, item_id string, score double"
 
-# Largest catalogue block broadcast at once (rows of item_id + vector). Every Python worker of
-# an executor holds its own copy, so a block stays in the tens of megabytes.
-DEFAULT_MAX_BLOCK_ITEMS = 250_000
-# Largest user group broadcast when scoring a small cohort against the catalogue.
+# Most items in one block and users in one group, on average (a few megabytes of vectors each).
+DEFAULT_MAX_BLOCK_ITEMS = 50_000
+MAX_GROUP_USERS = 16_384
+# Groups are not made smaller than this only to occupy more cores.
+MIN_GROUP_USERS = 256
+# Largest cohort that is broadcast.
 DEFAULT_MAX_BLOCK_USERS = 4096
 # Largest score matrix one task holds at once (doubles).
 MAX_SCORE_CELLS = 1 << 24
+# Scores this close to a user's cut-off, relative to their size, stay in until the exact ranking.
+TOLERANCE = 1e-9
 
 
 def _exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
@@ -58,201 +58,180 @@ def _exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _select(u: np.ndarray, depths: np.ndarray, user_ids: np.ndarray, v: np.ndarray,
-            item_ids: np.ndarray):
-    """Per row of ``u``, its ``depth`` best rows of ``v`` (plus near ties), exactly re-scored.
+def _vectors(features, dim: int) -> np.ndarray:
+    """An Arrow list column, all of length ``dim``, as a float64 matrix."""
+    if isinstance(features, pa.ChunkedArray):
+        features = features.combine_chunks()
+    flat = features.flatten().to_numpy(zero_copy_only=False)
+    return flat.astype(np.float64).reshape(len(features), dim)
+
+
+def _best_pairs(u: np.ndarray, depths: np.ndarray, v: np.ndarray, tolerance: float
+                ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per row of ``u`` its ``depth`` best rows of ``v`` (plus near ties): rows, columns, scores.
 
     Works in chunks so that at most ``MAX_SCORE_CELLS`` scores are held at once.
     """
-    n_items = v.shape[0]
-    if n_items == 0 or len(u) == 0:
+    n_items = len(v)
+    if n_items == 0:
         return
     depths = np.minimum(depths, n_items)
     step = max(1, MAX_SCORE_CELLS // n_items)
     for lo in range(0, len(u), step):
-        uu, d = u[lo:lo + step], depths[lo:lo + step]
-        s = uu @ v.T
-        deepest = int(d.max())
-        top = np.partition(s, n_items - deepest, axis=1)[:, n_items - deepest:]
-        top = -np.sort(-top, axis=1)
-        cut = top[np.arange(len(d)), d - 1]
-        cut = cut - 1e-9 * (1.0 + np.abs(cut))
-        rows, cols = np.nonzero(s >= cut[:, None])
-        yield pd.DataFrame({"user_id": user_ids[lo:lo + step][rows], "item_id": item_ids[cols],
-                            "score": _exact_scores(uu[rows], v[cols])})
-
-
-def _matrix(pdf: pd.DataFrame, dim: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """Rows whose vector has length ``dim`` and their vectors as a float64 matrix."""
-    keep = pdf[pdf["features"].map(lambda f: f is not None and len(f) == dim).to_numpy()]
-    if keep.empty:
-        return keep, np.zeros((0, dim))
-    return keep, np.stack(keep["features"].to_numpy()).astype(np.float64)
-
-
-def _item_block_scorer(block, dim: int):
-    """``mapInPandas`` over user batches against one broadcast catalogue block."""
-
-    def score(batches):
-        item_ids, item_vecs = block.value
-        for pdf in batches:
-            users, u = _matrix(pdf, dim)
-            yield from _select(u, users["depth"].to_numpy().astype(np.int64),
-                               users["user_id"].to_numpy(), item_vecs, item_ids)
+        chunk, depth = u[lo:lo + step], depths[lo:lo + step]
+        scores = chunk @ v.T
+        deepest = int(depth.max())
+        top = np.sort(np.partition(scores, n_items - deepest, axis=1)[:, n_items - deepest:], axis=1)
+        cut = top[np.arange(len(depth)), deepest - depth]
+        cut = cut - tolerance * (1.0 + np.abs(cut))
+        rows, cols = np.nonzero(scores >= cut[:, None])
+        yield rows + lo, cols, _exact_scores(chunk[rows], v[cols])
+
+
+def _keep_best(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, depths: np.ndarray,
+               tolerance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each user row, the entries scoring at least its ``depth``-th best score (near ties stay)."""
+    order = np.lexsort((-scores, rows))
+    rows, items, scores = rows[order], items[order], scores[order]
+    users = np.arange(len(depths))
+    last = np.searchsorted(rows, users) + depths - 1
+    full = last < np.searchsorted(rows, users, side="right")
+    floor = np.full(len(depths), -np.inf)
+    cut = scores[last[full]]
+    floor[full] = cut - tolerance * (1.0 + np.abs(cut))
+    keep = scores >= floor[rows]
+    return rows[keep], items[keep], scores[keep]
+
+
+def _grid_scorer(dim: int, tolerance: float):
+    """Scores one group of users against one block of items."""
+
+    def score(users: pa.Table, items: pa.Table) -> pa.Table:
+        parts = []
+        if users.num_rows and items.num_rows:
+            user_ids, item_ids = users["user_id"], items["item_id"]
+            for rows, cols, scores in _best_pairs(
+                    _vectors(users["features"], dim), users["depth"].to_numpy(),
+                    _vectors(items["features"], dim), tolerance):
+                parts.append(pa.table({"user_id": user_ids.take(pa.array(rows)),
+                                       "item_id": item_ids.take(pa.array(cols)),
+                                       "score": scores}))
+        if parts:
+            return pa.concat_tables(parts)
+        return pa.table({"user_id": pa.array([], pa.string()), "item_id": pa.array([], pa.string()),
+                         "score": pa.array([], pa.float64())})
 
     return score
 
 
-def _user_block_scorer(block, dim: int):
-    """``mapInPandas`` over item batches against the broadcast users.
+def _cohort_scorer(cohort, dim: int, tolerance: float):
+    """Scores item batches against the broadcast users.
 
-    A task keeps a running best-``depth`` per user across its item batches and emits it once,
-    so a task's output is bounded by users x depth however many items it reads.
+    A task keeps a running best-``depth`` per user across its batches and emits it once, so its
+    output is bounded by users x depth however many items it reads.
     """
 
-    def score(batches):
-        user_ids, user_vecs, depths = block.value
-        best = None
-        for pdf in batches:
-            items, v = _matrix(pdf, dim)
-            if items.empty:
-                continue
-            fresh = list(_select(user_vecs, depths, user_ids, v, items["item_id"].to_numpy()))
-            if not fresh:
-                continue
-            pool = pd.concat(([best] if best is not None else []) + fresh, ignore_index=True)
-            best = _keep_best(pool, user_ids, depths)
-        if best is not None and not best.empty:
-            yield best
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        user_ids, u, depths = cohort.value
+        best = (np.zeros(0, np.int64), np.zeros(0, object), np.zeros(0))
+        for batch in batches:
+            ids = batch.column("item_id").to_numpy(zero_copy_only=False)
+            for rows, cols, scores in _best_pairs(u, depths, _vectors(batch.column("features"), dim),
+                                                  tolerance):
+                merged = [np.concatenate(pair) for pair in zip(best, (rows, ids[cols], scores))]
+                best = _keep_best(*merged, depths, tolerance)
+        rows, items, scores = best
+        if len(rows):
+            yield pa.record_batch({"user_id": pa.array(user_ids[rows], pa.string()),
+                                   "item_id": pa.array(items, pa.string()), "score": scores})
 
     return score
 
 
-def _keep_best(pool: pd.DataFrame, user_ids: np.ndarray, depths: np.ndarray) -> pd.DataFrame:
-    """Per user, the rows scoring at least its ``depth``-th best score (near ties kept)."""
-    need = pd.Series(depths, index=user_ids)
-    need = need[~need.index.duplicated()]
-    ranked = pool.sort_values(["user_id", "score"], ascending=[True, False])
-    position = ranked.groupby("user_id").cumcount().to_numpy()
-    depth = need.reindex(ranked["user_id"]).to_numpy()
-    kth = ranked.assign(_p=position, _d=depth)
-    cut = kth[kth["_p"] == kth["_d"] - 1].set_index("user_id")["score"]
-    floor = cut.reindex(ranked["user_id"]).to_numpy()
-    floor = np.where(np.isnan(floor), -np.inf, floor - 1e-9 * (1.0 + np.abs(floor)))
-    return ranked[ranked["score"].to_numpy() >= floor].reset_index(drop=True)
-
-
-def _common_length(catalogue: DataFrame) -> int:
-    """The vector length shared by most items (ties: the longer one)."""
-    row = (catalogue.groupBy(F.size("features").alias("d")).count()
-           .orderBy(F.col("count").desc(), F.col("d").desc()).first())
-    return 0 if row is None else int(row["d"])
-
-
-def _score_by_item_blocks(prepared: DataFrame, catalogue: DataFrame,
-                          max_block_items: int, tasks: int) -> DataFrame:
-    spark = prepared.sparkSession
-    head = catalogue.limit(max_block_items + 1).toPandas()
-    if head.empty:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    dim = _common_length(catalogue)
-    if len(head) <= max_block_items:
-        blocks = [head]
-    else:
-        n_blocks = math.ceil(catalogue.where(F.size("features") == F.lit(dim)).count()
-                             / max_block_items)
-        blocks = [catalogue.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == F.lit(b))
-                  for b in range(n_blocks)]
-    del head
-    users = prepared.repartition(tasks)
-    if len(blocks) > 1:
-        users = users.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = []
-    for block in blocks:
-        pdf = block if isinstance(block, pd.DataFrame) else block.toPandas()
-        items, vecs = _matrix(pdf, dim)
-        if items.empty:
-            continue
-        shipped = spark.sparkContext.broadcast((items["item_id"].to_numpy(dtype=object), vecs))
-        parts.append(users.mapInPandas(_item_block_scorer(shipped, dim), CANDIDATE_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _score_cohort(users: pa.Table, catalogue: DataFrame, dim: int, tolerance: float) -> DataFrame:
+    cohort = catalogue.sparkSession.sparkContext.broadcast(
+        (users["user_id"].to_numpy(), _vectors(users["features"], dim), users["depth"].to_numpy()))
+    return catalogue.mapInArrow(_cohort_scorer(cohort, dim, tolerance), CANDIDATE_SCHEMA)
 
 
-def _score_by_user_block(users: pd.DataFrame, catalogue: DataFrame, tasks: int) -> DataFrame:
-    spark = catalogue.sparkSession
-    dim = _common_length(catalogue)
-    users, vecs = _matrix(users, dim)
-    if users.empty:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    depths = users["depth"].to_numpy().astype(np.int64)
-    shipped = spark.sparkContext.broadcast(
-        (users["user_id"].to_numpy(dtype=object), vecs, depths))
-    return (catalogue.repartition(tasks)
-            .mapInPandas(_user_block_scorer(shipped, dim), CANDIDATE_SCHEMA))
+def _score_grid(users: DataFrame, catalogue: DataFrame, dim: int, groups: int, blocks: int,
+                tolerance: float) -> DataFrame:
+    def part(column: str, n: int):
+        return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
 
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-def score_candidates(users: DataFrame, items: DataFrame, depth: int | str,
-                     max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
-                     tasks: int | None = None, few_users: bool = False,
-                     max_block_users: int = DEFAULT_MAX_BLOCK_USERS) -> DataFrame:
-    """Per user, the ``depth`` best items by dot product (plus exact ties), unordered.
+    # Twice as many partitions as cells, so that few cells share a task.
+    tasks = 2 * groups * blocks
+    left = (users.withColumn("_group", part("user_id", groups)).withColumn("_block", every(blocks))
+            .repartition(tasks, "_group", "_block"))
+    right = (catalogue.withColumn("_block", part("item_id", blocks))
+             .withColumn("_group", every(groups)).repartition(tasks, "_group", "_block"))
+    return (left.groupBy("_group", "_block").cogroup(right.groupBy("_group", "_block"))
+            .applyInArrow(_grid_scorer(dim, tolerance), CANDIDATE_SCHEMA))
 
-    ``users``: ``(user_id, features)`` plus an int column named by ``depth`` when it is a string;
-    ``items``: ``(item_id, features)``. Output: ``(user_id, item_id, score)``.
 
-    Two plans, both exact:
+def _lengths(vectors: DataFrame) -> dict[int, int]:
+    """Number of vectors of each length."""
+    sizes = vectors.where(F.col("features").isNotNull()).groupBy(F.size("features").alias("n"))
+    return {row["n"]: row["count"] for row in sizes.count().collect()}
 
-    * catalogue blocks (default, for many users): the catalogue is collected at most
-      ``max_block_items`` rows at a time (one bounded ``limit`` read decides whether it fits in
-      one block; a larger one is counted and split by a hash of the item id) and broadcast;
-      users are spread over ``tasks`` partitions (default: twice the cluster's cores).
-    * user block (``few_users=True``, for one user or a small cohort): the users are collected
-      if there are at most ``max_block_users`` of them (otherwise the first plan is used) and
-      broadcast, and the catalogue is scored where it lies, partition by partition.
 
-    The catalogue's most common vector length holds in both plans; other vectors cannot be scored.
-    """
+def _candidates(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None,
+                max_block_items: int, few_users: bool, tolerance: float) -> DataFrame:
+    """Per user at least its ``k`` best items that are not excluded, among others; unordered."""
     spark = users.sparkSession
-    n_tasks = tasks or 2 * spark.sparkContext.defaultParallelism
-    catalogue = items.select("item_id", "features").where(F.col("features").isNotNull())
-    depth_col = F.col(depth) if isinstance(depth, str) else F.lit(int(depth))
-    prepared = users.select("user_id", "features", depth_col.cast("long").alias("depth"))
+    lengths = _lengths(items)
+    # The most common length of the catalogue (ties: the longer one) holds in both plans.
+    dim = max(lengths, key=lambda n: (lengths[n], n), default=0)
+    usable = F.size("features") == F.lit(dim)
+    users = users.select("user_id", "features").where(usable)
+    # New column identities, as users and items may come from one frame.
+    catalogue = items.where(usable).select(F.col("item_id").alias("item_id"),
+                                           F.col("features").alias("features"))
+    if dim == 0:
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    if exclude is None:
+        deep = users.withColumn("depth", F.lit(k).cast("long"))
+    else:
+        per_user = exclude.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+        deep = users.join(per_user, "user_id", "left").select(
+            "user_id", "features", (F.lit(k) + F.coalesce("_n", F.lit(0))).alias("depth"))
     if few_users:
-        head = prepared.limit(max_block_users + 1).toPandas()
-        if len(head) <= max_block_users:
-            if head.empty:
-                return spark.createDataFrame([], CANDIDATE_SCHEMA)
-            return _score_by_user_block(head, catalogue, n_tasks)
-    return _score_by_item_blocks(prepared, catalogue, max_block_items, n_tasks)
+        head = deep.limit(DEFAULT_MAX_BLOCK_USERS + 1).toArrow()
+        if head.num_rows == 0:
+            return spark.createDataFrame([], CANDIDATE_SCHEMA)
+        if head.num_rows <= DEFAULT_MAX_BLOCK_USERS:
+            return _score_cohort(head, catalogue, dim, tolerance)
+    n_users = users.count()
+    blocks = math.ceil(lengths[dim] / max_block_items)
+    spread = min(2 * spark.sparkContext.defaultParallelism, n_users // MIN_GROUP_USERS)
+    groups = max(1, math.ceil(n_users / MAX_GROUP_USERS), math.ceil(spread / blocks))
+    return _score_grid(deep, catalogue, dim, groups, blocks, tolerance)
 
 
 def top_k_by_dot_product(users: DataFrame, items: DataFrame, k: int,
                          exclude: DataFrame | None = None,
                          max_block_items: int = DEFAULT_MAX_BLOCK_ITEMS,
-                         few_users: bool = False) -> DataFrame:
+                         few_users: bool = False, decimals: int | None = None) -> DataFrame:
     """Exact per-user top-k ``(user_id, rank, item_id, score)`` over all scorable items.
 
-    ``exclude`` holds ``(user_id, item_id)`` pairs that must not be recommended (seen items).
-    Order: score descending, ties by item id descending; ranks are 1..n without gaps.
-    ``few_users`` selects the plan for one user or a small cohort (see ``score_candidates``).
+    ``users``: ``(user_id, features)``; ``items``: ``(item_id, features)``, ids unique. Vectors
+    that are null or not of the catalogue's most common length cannot be scored. ``exclude``
+    holds ``(user_id, item_id)`` pairs that must not be recommended (seen items). Order: score
+    descending, ties by item id descending; ranks are 1..n without gaps. ``decimals`` rounds
+    scores before they are ranked. ``few_users`` broadcasts the users if they are at most
+    ``DEFAULT_MAX_BLOCK_USERS``; the result is the same.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")
-    if exclude is None:
-        ranked_users = users.withColumn("_depth", F.lit(int(k)))
-        cands = score_candidates(ranked_users, items, "_depth", max_block_items,
-                                 few_users=few_users)
-    else:
-        excl = exclude.select("user_id", "item_id").distinct()
-        per_user = excl.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n_excl"))
-        ranked_users = (users.join(per_user, "user_id", "left")
-                        .withColumn("_depth", F.lit(int(k)) + F.coalesce("_n_excl", F.lit(0))))
-        cands = score_candidates(ranked_users, items, "_depth", max_block_items,
-                                 few_users=few_users)
-        cands = exclude_pairs(cands, excl)
-    return top_k_per_group(cands, k).select("user_id", "rank", "item_id", "score")
+    tolerance = TOLERANCE if decimals is None else max(TOLERANCE, 2 * 10.0 ** -decimals)
+    if exclude is not None:
+        exclude = exclude.select("user_id", "item_id").distinct()
+    found = _candidates(users, items, k, exclude, max_block_items, few_users, tolerance)
+    if exclude is not None:
+        found = exclude_pairs(found, exclude)
+    if decimals is not None:
+        found = found.withColumn("score", F.round("score", decimals))
+    return top_k_per_group(found, k).select("user_id", "rank", "item_id", "score")
