@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,16 +72,23 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet",
                   sort_by: list | None = None, single_file: bool = False,
                   partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the new current version of ``table_dir``; returns the version folder."""
+    def write(path: str) -> None:
+        if fmt == "csv":
+            write_csv(df, path, sort_by, single_file)
+        elif fmt == "json":
+            write_json(df, path, single_file)
+        else:
+            write_parquet(df, path, partition_by)
+
+    return add_version(df.sparkSession, table_dir, fmt, write)
+
+
+def add_version(spark: SparkSession, table_dir: str, fmt: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, then record it as the current version of ``table_dir``."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"{stamp}-{uuid.uuid4().hex[:8]}"
     path = f"{table_dir.rstrip('/')}/version={version}"
-    if fmt == "csv":
-        write_csv(df, path, sort_by, single_file)
-    elif fmt == "json":
-        write_json(df, path, single_file)
-    else:
-        write_parquet(df, path, partition_by)
-    spark = df.sparkSession
+    write(path)
     (spark.createDataFrame([(version, path, fmt)], LOG_SCHEMA).coalesce(1)
      .write.mode("append").json(f"{table_dir.rstrip('/')}/_versions"))
     return path

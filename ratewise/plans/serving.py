@@ -143,8 +143,15 @@ def filtered_recommendations(bundle: Bundle, reviews: DataFrame, metadata: DataF
     the ranked list: the best k items at or above the floor are exactly the items of the plain
     top-k that are at or above it, so ranks stay gapless.
     """
+    return best_matching(bundle, seen_items(reviews), metadata, k, min_score, city, categories)
+
+
+def best_matching(bundle: Bundle, seen: DataFrame, metadata: DataFrame, k: int,
+                  min_score: float | None, city: str | None, categories: list[str] | None
+                  ) -> DataFrame:
+    """``filtered_recommendations`` for given seen pairs ``(user_id, item_id)``."""
     items = _item_filter(bundle.items(), metadata, city, categories)
-    recs = top_k_by_dot_product(bundle.users(), items, k, exclude=seen_items(reviews))
+    recs = top_k_by_dot_product(bundle.users(), items, k, exclude=seen)
     if min_score is not None:
         recs = recs.where(F.col("score") >= F.lit(float(min_score)))
     return recs
@@ -178,6 +185,14 @@ def enriched_batch_export(spark: SparkSession, data_dir: str, k: int = 10,
     else:
         meta = meta.withColumnRenamed("business_id", "item_id")
     recs = filtered_recommendations(bundle, reviews, meta, k, min_score, city, categories)
+    out = describe(recs, meta)
+    path = sinks.write_version(out, out_dir or run_folder(spark, "enriched_recommendations"),
+                               "csv", sort_by=["user_id", "rank"])
+    return sinks.read_csv(spark, path, out.schema)
+
+
+def describe(recs: DataFrame, meta: DataFrame) -> DataFrame:
+    """Recommendations with those of name, city and pipe-joined categories that ``meta`` has."""
     extra = []
     if "name" in meta.columns:
         extra.append(F.col("name"))
@@ -192,13 +207,7 @@ def enriched_batch_export(spark: SparkSession, data_dir: str, k: int = 10,
                    *[c for c in ("name", "city", "categories") if c in meta_cols.columns]))
     if "categories" in out.columns:
         out = out.withColumn("categories", F.coalesce(F.col("categories"), F.lit("")))
-    path = sinks.write_version(out, out_dir or run_folder(spark, "enriched_recommendations"),
-                               "csv", sort_by=["user_id", "rank"])
-    back = sinks.read_csv(spark, path, out.schema)
-    if "categories" in back.columns:
-        # CSV cannot tell an empty string from a null; categories is never null.
-        back = back.withColumn("categories", F.coalesce(F.col("categories"), F.lit("")))
-    return back
+    return out
 
 
 def nested_recs_json(spark: SparkSession, data_dir: str, k: int = 10,
@@ -250,10 +259,14 @@ def serve_cohort_recs(spark: SparkSession, data_dir: str, k: int = 10,
     ``no_factor`` (mapped but without a factor row), ``no_recs`` (every item seen).
     """
     bundle, reviews = _inputs(spark, data_dir)
-    cohort = clean_user_list(read_table(spark, data_dir, cohort_table))
+    return cohort_recommendations(bundle, seen_items(reviews),
+                                  clean_user_list(read_table(spark, data_dir, cohort_table)), k)
+
+
+def cohort_recommendations(bundle: Bundle, seen: DataFrame, cohort: DataFrame, k: int) -> DataFrame:
+    """Top-k unseen items or one status row for each user of ``cohort`` (distinct ``user_id``)."""
     scorable = bundle.users().join(cohort, "user_id", "left_semi")
-    recs = top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen_items(reviews),
-                                few_users=True)
+    recs = top_k_by_dot_product(scorable, bundle.items(), k, exclude=seen, few_users=True)
     served = recs.select("user_id").distinct().withColumn("_served", F.lit(True))
     mapped = bundle.user_map.select("user_id").distinct().withColumn("_mapped", F.lit(True))
     factored = bundle.users().select("user_id").distinct().withColumn("_factor", F.lit(True))
@@ -281,9 +294,18 @@ def recommend_for_user(bundle: Bundle, reviews: DataFrame, user: str, k: int = 1
 
     An unknown or unscorable user gives zero rows.
     """
-    one = bundle.users().where(F.col("user_id") == F.lit(user))
-    seen = seen_items(reviews.where(F.col("user_id") == F.lit(user)))
-    recs = top_k_by_dot_product(one, bundle.items(), k, exclude=seen, few_users=True)
+    return with_lines(user_recommendations(bundle, seen_items(reviews), user, k))
+
+
+def user_recommendations(bundle: Bundle, seen: DataFrame, user: str, k: int) -> DataFrame:
+    """Top-k items for one user that are not among its ``seen`` pairs."""
+    named = F.col("user_id") == F.lit(user)
+    return top_k_by_dot_product(bundle.users().where(named), bundle.items(), k,
+                                exclude=seen.where(named), few_users=True)
+
+
+def with_lines(recs: DataFrame) -> DataFrame:
+    """Recommendations with a printable ``line``."""
     return recs.withColumn("line", F.format_string("%2d. %s  (score=%.4f)", "rank", "item_id",
                                                    "score"))
 
@@ -331,6 +353,25 @@ def write_user_document(recs: DataFrame, user: str, k: int, path: str,
     return sinks.write_text(doc, path)
 
 
+def similar_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every business of the bundle the ``k`` others whose factors point most nearly the same way.
+
+    Similarity is the cosine, rounded to 6 decimals before ranking; vectors of zeros have none.
+    """
+    items = load_bundle(spark, data_dir).items()
+    length = F.sqrt(dot_product("features", "features"))
+    units = (items.withColumn("_len", length).where(F.col("_len") > F.lit(0.0))
+             .select("item_id", F.transform("features", lambda x: x.cast("double") / F.col("_len"))
+                     .alias("features")))
+    itself = units.select(F.col("item_id").alias("user_id"), "item_id")
+    near = top_k_by_dot_product(units.withColumnRenamed("item_id", "user_id"), units, k,
+                                exclude=itself, decimals=6)
+    names = item_names(read_table(spark, data_dir, "businesses"))
+    return near.join(names, "item_id", "left").select(
+        F.col("user_id").alias("business_id"), "rank", F.col("item_id").alias("similar_id"),
+        F.col("score").alias("similarity"), F.col("name").alias("similar_name"))
+
+
 def cohort_recs_with_fallback(spark: SparkSession, data_dir: str, k: int = 10,
                               cohort_table: str = "user_cohort") -> DataFrame:
     """Top-k for every cohort user: model recommendations when the bundle can score the user,

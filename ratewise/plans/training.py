@@ -20,15 +20,18 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import hash_fraction, utc_month
 from ratewise.operators import sinks
 from ratewise.operators.als import (AlsParams, IndexedRatings, fit_als, index_ratings,
                                     item_vectors, predict, user_vectors)
 from ratewise.operators.cleaning import min_activity
 from ratewise.operators.frames import count_part, part, tagged_union
 from ratewise.operators.metrics import per_user_metrics
-from ratewise.operators.ranking import nest_recommendations
+from ratewise.operators.popularity import item_popularity
+from ratewise.operators.ranking import (blend_popularity, nest_recommendations, rec_order,
+                                        renumber)
 from ratewise.operators.scoring import top_k_by_dot_product
-from ratewise.operators.split import exact_fraction_split
+from ratewise.operators.split import exact_fraction_split, per_user_split
 from ratewise.plans.movies import silver_ratings
 from ratewise.plans.ratings import POSITIVE_THRESHOLD
 from ratewise.session import run_folder
@@ -40,6 +43,8 @@ SWEEP_RANKS = (8, 12, 16)
 SWEEP_REG_PARAMS = (0.05, 0.1)
 SWEEP_MAX_ITER = 10
 
+RANKING_METRICS = ("precision_at_k", "recall_at_k", "ndcg_at_k")
+
 
 @dataclass
 class PreparedData:
@@ -49,15 +54,23 @@ class PreparedData:
     train: DataFrame
     test: DataFrame
 
+    split_mode: str = "global"
+
+    def release(self) -> None:
+        self.split.unpersist()
+        self.rows.unpersist()
+
 
 @dataclass
 class SavedRun:
-    """What a training run left to score with: model, index maps, parameters, mean rating."""
+    """What a training run left to score with: model, index maps, parameters, mean rating and the
+    ``(user_id, item_id)`` pairs it was trained on."""
     model: ALSModel
     user_map: DataFrame
     item_map: DataFrame
     params: AlsParams
     mean: float
+    seen: DataFrame
 
 
 def load_run(spark: SparkSession, run_dir: str) -> SavedRun:
@@ -65,35 +78,43 @@ def load_run(spark: SparkSession, run_dir: str) -> SavedRun:
     record = json.loads(spark.read.text(f"{run_dir}/metrics").first()["value"])
     return SavedRun(ALSModel.load(f"{run_dir}/model"), spark.read.parquet(f"{run_dir}/user_map"),
                     spark.read.parquet(f"{run_dir}/item_map"),
-                    replace(AlsParams(), **record["als_hparams"]), record["mean_rating"])
+                    replace(AlsParams(), **record["als_hparams"]), record["mean_rating"],
+                    spark.read.parquet(f"{run_dir}/seen").withColumnRenamed("business_id", "item_id"))
 
 
 def prepare_training_data(ratings: DataFrame, min_ratings: int = 5, fraction: float = 0.8,
-                          seed: int = 42, saved: SavedRun | None = None) -> PreparedData:
+                          seed: int = 42, saved: SavedRun | None = None,
+                          row_id: str | None = None) -> PreparedData:
     """Keep users with >= ``min_ratings`` rows, index ids, split exactly ``fraction`` to train.
 
-    Ids keep their indices of a ``saved`` run.
+    Ids keep their indices of a ``saved`` run. With ``row_id``, a column that is unique per row,
+    every user's ratings are split so that each user keeps a training row.
     """
-    rows = (min_activity(ratings.select("user_id", "item_id", "rating"), min_ratings)
+    columns = ["user_id", "item_id", "rating", *([row_id] if row_id else [])]
+    rows = (min_activity(ratings.select(*columns), min_ratings)
             .persist(StorageLevel.MEMORY_AND_DISK))
     indexed = (index_ratings(rows, saved.user_map, saved.item_map) if saved
                else index_ratings(rows))
-    split = exact_fraction_split(indexed.ratings, fraction, seed, ["user_id", "item_id"],
-                                 ["user_id", "item_id", "rating"])
+    if row_id:
+        split = per_user_split(indexed.ratings, row_id, 1 - fraction, seed)
+    else:
+        split = exact_fraction_split(indexed.ratings, fraction, seed, ["user_id", "item_id"],
+                                     ["user_id", "item_id", "rating"])
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
     train = split.where(F.col("side") == "train").drop("side")
     test = split.where(F.col("side") == "test").drop("side")
-    return PreparedData(split, rows, indexed, train, test)
+    return PreparedData(split, rows, indexed, train, test, "per_user" if row_id else "global")
 
 
 def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
                    threshold: float = POSITIVE_THRESHOLD, precision: str = "recs",
-                   recs: DataFrame | None = None, mean: float = 0.0) -> dict:
+                   recs: DataFrame | None = None, mean: float = 0.0, sample: float = 1.0) -> dict:
     """RMSE vs. the train-mean baseline on warm test rows, and ranking metrics at k.
 
     Recommendations are each user's top-k items not seen in training; positives are test
     ratings >= ``threshold``; means are over users having both. Everything comes back from a
     single aggregate over the training ratings, the warm predictions and the per-user metrics.
+    With ``sample`` below 1, only that random share of the users with positives is ranked.
     ``mean`` is added to predictions of a model that was fitted on ratings less their mean.
     The baseline uses ``sum((r - m)^2) = sum(r^2) - 2 m sum(r) + n m^2`` with the train mean m.
     """
@@ -103,11 +124,14 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
     pred = predict(model, warm).select("rating", (F.col("score") + F.lit(mean)).alias("score"))
     truth = (data.test.where((F.col("rating") >= F.lit(threshold)) & F.col("item_id").isNotNull())
              .select("user_id", "item_id").distinct())
+    if sample < 1:
+        truth = truth.where(hash_fraction(42, "user_id") < F.lit(sample))
     if recs is None:
         # Only users with positives enter the ranking metrics, so only they are scored.
         recs = recommend(model, data, k, users=truth.select("user_id"))
     stacked = tagged_union({"t": train.select("rating"), "p": pred,
-                            "u": per_user_metrics(recs, truth, k)})
+                            "u": per_user_metrics(recs, truth, k),
+                            "s": truth.select("user_id").distinct()})
     err = F.col("rating") - F.col("score")
     row = stacked.agg(
         F.avg(part("t", "rating")).alias("train_mean"),
@@ -120,7 +144,7 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
         F.avg(part("u", "recall")).alias("recall_at_k"),
         F.avg(part("u", "ndcg")).alias("ndcg_at_k"),
         F.avg(part("u", "ap")).alias("map_at_k"),
-        count_part("u").alias("users")).first()
+        count_part("u").alias("users"), count_part("s").alias("truth_users")).first()
     n, m = row["n"], row["train_mean"] or 0.0
     rmse = math.sqrt(row["sse"] / n) if n else None
     baseline = (math.sqrt(max(0.0, (row["srr"] - 2 * m * row["sr"] + n * m * m) / n))
@@ -133,7 +157,7 @@ def evaluate_model(model: ALSModel, data: PreparedData, k: int = 10,
     return {"rmse": rmse, "baseline_rmse": baseline, "eval_rows": n,
             "precision_at_k": p, "recall_at_k": average("recall_at_k"),
             "ndcg_at_k": average("ndcg_at_k"), "map_at_k": average("map_at_k"),
-            "eval_users": row["users"]}
+            "eval_users": row["users"], "truth_users": row["truth_users"]}
 
 
 def recommend(model: ALSModel, data: PreparedData, k: int = 10,
@@ -166,15 +190,21 @@ def _write_record(spark: SparkSession, record: dict, path: str) -> str:
 def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
                  params: AlsParams = AlsParams(), k: int = 10,
                  threshold: float = POSITIVE_THRESHOLD, run_dir: str | None = None,
-                 saved: SavedRun | None = None, write_recs: bool = True) -> dict:
+                 saved: SavedRun | None = None, write_recs: bool = True,
+                 data: PreparedData | None = None, sample: float = 1.0,
+                 pop_alphas: tuple[float, ...] = ()) -> dict:
     """One full run; returns the run record. ``saved`` is scored instead of fitting a model.
+    ``data`` is used instead of preparing ``ratings`` and stays cached for further runs.
+    Ranking metrics cover a random share ``sample`` of the users. For each of ``pop_alphas`` the
+    record also tells the quality of lists reordered by that weight of the items' popularity.
 
     The model is fitted on ratings less their training mean, which predictions get back: with
     plain ratings, regularisation pulls the predictions for rare users and items towards 0.
     """
     run_dir = run_dir or run_folder(spark, "runs")
     started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    data = prepare_training_data(ratings, saved=saved)
+    shared = data is not None
+    data = data or prepare_training_data(ratings, saved=saved)
     artifacts = {}
     try:
         artifacts["user_map"] = sinks.write_parquet(data.indexed.user_map, f"{run_dir}/user_map")
@@ -194,19 +224,26 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
         if write_recs:
             artifacts["recs_json"] = sinks.write_json(nest_recommendations(recs),
                                                       f"{run_dir}/recs_json")
-        quality = evaluate_model(model, data, k, threshold, recs=recs, mean=mean)
+        quality = evaluate_model(model, data, k, threshold, recs=recs, mean=mean, sample=sample)
+        popularity = item_popularity(data.train)
+        blends = []
+        for alpha in pop_alphas:
+            blended = renumber(blend_popularity(recs, popularity, alpha), rec_order("final_score"))
+            q = evaluate_model(model, data, k, threshold, recs=blended, mean=mean, sample=sample)
+            blends.append({"pop_alpha": alpha, **{m: q[m] for m in RANKING_METRICS}})
         counts = _counts(data, threshold)
         recs.unpersist()
     finally:
-        data.split.unpersist()
-        data.rows.unpersist()
+        if not shared:
+            data.release()
     record = {
         "ts": started, "in_path": in_path, "run_dir": run_dir, "k": k, "pos_thresh": threshold,
-        "metrics": {key: quality[key] for key in ("precision_at_k", "recall_at_k", "ndcg_at_k")},
+        "metrics": {key: quality[key] for key in RANKING_METRICS},
         "rmse": quality["rmse"], "baseline_rmse": quality["baseline_rmse"],
         "map_at_10": quality["map_at_k"] if k == 10 else None,
         "als_hparams": params.record(), "mean_rating": mean,
-        "counts": counts,
+        "counts": counts, "split": data.split_mode,
+        "sample_fraction": sample, "sampled_users": quality["truth_users"], "blends": blends,
     }
     artifacts["metrics"] = _write_record(spark, record, f"{run_dir}/metrics")
     manifest = {"run_dir": run_dir, "artifacts": artifacts,
@@ -250,6 +287,63 @@ def train_als_run_regularised(spark: SparkSession, data_dir: str, run_dir: str |
     return _run_row(spark, record)
 
 
+def training_run_with_options(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                              sample: float = 0.1, pop_alphas: tuple[float, ...] = (0.0, 0.05)
+                              ) -> DataFrame:
+    """Training run with a split per user and metrics on a sample of users; one row for each
+    weight of popularity, to show what reordering the lists by it does to their quality."""
+    ratings = current_ratings(read_table(spark, data_dir, "reviews"), ["review_id"])
+    data = prepare_training_data(ratings, row_id="review_id")
+    try:
+        record = run_training(spark, ratings, f"{data_dir}/reviews.parquet", run_dir=run_dir,
+                              data=data, sample=sample, pop_alphas=pop_alphas)
+    finally:
+        data.release()
+    back = spark.read.schema(
+        "counts struct<users bigint, items bigint, rows bigint, train_rows bigint, test_rows bigint>,"
+        "sampled_users bigint, blends array<struct<pop_alpha double, precision_at_k double, "
+        "recall_at_k double, ndcg_at_k double>>").json(f"{record['run_dir']}/metrics")
+    return (back.select("counts.*", "sampled_users", F.explode("blends").alias("b"))
+            .select("b.pop_alpha", "users", "items", "rows", "train_rows", "test_rows",
+                    "sampled_users", *[f"b.{m}" for m in RANKING_METRICS]))
+
+
+def rolling_backtest(spark: SparkSession, data_dir: str, k: int = 10,
+                     params: AlsParams = AlsParams(rank=16, regParam=0.1, maxIter=8)) -> DataFrame:
+    """For each calendar year but the first, train on all earlier years and test on that year.
+
+    ``cold_rows`` are the year's ratings whose user or item is not in training. Errors are null in
+    a year without test rows; ranking metrics are 0 when no user counts.
+    """
+    ratings = (current_ratings(read_table(spark, data_dir, "reviews"), ["review_date"])
+               .withColumn("year", F.year(utc_month("review_date"))).drop("review_date")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    sizes = {r["year"]: r["count"] for r in ratings.groupBy("year").count().collect()}
+    rows = [_backtest_year(ratings, year, sizes[year], k, params) for year in sorted(sizes)[1:]]
+    ratings.unpersist()
+    return spark.createDataFrame(
+        rows, "year int, train_rows bigint, test_rows bigint, cold_rows bigint, rmse double, "
+        "baseline_rmse double, precision_at_k double, recall_at_k double, ndcg_at_k double")
+
+
+def _backtest_year(ratings: DataFrame, year: int, size: int, k: int, params: AlsParams) -> tuple:
+    earlier = ratings.where(F.col("year") < F.lit(year)).drop("year")
+    rows = min_activity(earlier, 5).persist(StorageLevel.MEMORY_AND_DISK)
+    n_train, mean = rows.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    if not n_train:
+        return year, 0, 0, size, None, None, 0.0, 0.0, 0.0
+    indexed = index_ratings(rows)
+    train = indexed.ratings.persist(StorageLevel.MEMORY_AND_DISK)
+    test = (ratings.where(F.col("year") == F.lit(year)).drop("year")
+            .join(indexed.user_map, "user_id").join(indexed.item_map, "item_id"))
+    data = PreparedData(train, rows, indexed, train, test)
+    model = fit_als(train.withColumn("rating", F.col("rating") - F.lit(mean)), params)
+    q = evaluate_model(model, data, k, mean=mean)
+    data.release()
+    return (year, n_train, q["eval_rows"], size - q["eval_rows"], q["rmse"], q["baseline_rmse"],
+            *[q[m] for m in RANKING_METRICS])
+
+
 def evaluate_saved_model(spark: SparkSession, data_dir: str, saved_dir: str,
                          run_dir: str | None = None) -> DataFrame:
     """Reload an earlier run's model, then score, export and evaluate as a run does.
