@@ -58,10 +58,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not (sc.master == "local" or sc.master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ratewise-checkpoint-")
     logging.getLogger(__name__).warning(
-        "spark.checkpoint.dir is not set; using the local folder %s (set a shared folder on a "
-        "cluster)", local)
+        "spark.checkpoint.dir is not set; using the local folder %s", local)
     sc.setCheckpointDir(local)
     return local
 
