@@ -37,7 +37,7 @@ def test_no_pair_emitting_joins(spark, tiny, job):
 
 
 @pytest.mark.parametrize("job", [serving.top_k_dot_product, ratings.popular_in_city,
-                                 ratings.popularity_recommender, evaluation.per_user_ranking_metrics],
+                                 evaluation.per_user_ranking_metrics],
                          ids=lambda f: f.__name__)
 def test_top_k_uses_a_group_limit(spark, tiny, job):
     plan = physical_plan(job(spark, tiny))
@@ -63,3 +63,10 @@ def test_rating_jobs_never_read_review_text(spark, tiny, job):
     plan = physical_plan(job(spark, tiny))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schemas and not any("text_norm" in line for line in schemas)
+
+
+def test_popular_items_are_looked_up_by_place(spark, tiny):
+    # Users get their k places first, so no candidate has to be excluded or cut after the lookup.
+    plan = physical_plan(ratings.popularity_recommender(spark, tiny))
+    assert "BroadcastHashJoin [place" in plan
+    assert "LeftAnti" not in plan
