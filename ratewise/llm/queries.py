@@ -18,7 +18,7 @@ from ratewise.llm.personal_data import personal_data
 from ratewise.llm.quality import fit_label_model, quality_metrics
 from ratewise.llm.secrets import secret_spans
 from ratewise.llm.sharding import interleave
-from ratewise.llm.suffix_tree import fit_suffix_tree, score_texts
+from ratewise.llm.suffix_tree import add_rare, fit_suffix_tree, score_common
 from ratewise.llm.word_frequencies import count_tokens, unigram_scores
 from ratewise.session import checkpoint_root
 from ratewise.sources.tables import read_table
@@ -139,7 +139,8 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~F.col("held_out"))
     model = fit_suffix_tree(training)
     counts = count_tokens(training).checkpoint()
-    scored = score_texts(docs, model)
-    return unigram_scores(scored, counts, keep=["doc_id", "held_out", "log10_probability"]).select(
+    scored = unigram_scores(score_common(docs, model), counts,
+                            keep=["doc_id", "held_out", "log10_probability", "rare_runs"])
+    return add_rare(scored, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
         F.col("unigram_score").alias("base_score"), F.col("log10_probability").alias("score"))

@@ -2,9 +2,11 @@
 
 The symbols are the bytes of a text in lower case with single spaces, closed by an end symbol. All
 runs of ``depth + 1`` symbols of the training texts are counted by Spark. A context of up to ``depth``
-symbols enters the tree if it is common enough to be known well and its next-symbol distribution
-diverges from that of the context one symbol shorter. A symbol's probability comes from the longest
-context of the tree that ends right before it.
+symbols enters the tree if its next-symbol distribution diverges from that of the context one symbol
+shorter. A symbol's probability comes from the longest context of the tree that ends right before it.
+
+The tree grows with the training texts. Its common contexts are an automaton that every task holds;
+its rare ones stay a table, which is joined with the runs that need them.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.text_batches import add_text_fields
@@ -41,10 +43,21 @@ def run_counts(text: bytes, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield np.unique(codes, return_counts=True)
 
 
-def count_runs(docs: DataFrame, text: str, depth: int) -> DataFrame:
-    """``(run, n)`` over all texts. Tasks send each distinct run once for every few million symbols."""
+def count_contexts(docs: DataFrame, text: str, depth: int) -> DataFrame:
+    """``(context, run, n)``: how often each context of up to ``depth`` symbols has each next symbol.
+
+    A run is a context and its next symbol in one number. Symbols are not 0, so its size tells its length.
+    Tasks send distinct runs once for every few million symbols, those of short contexts once.
+    """
+    def ends(codes, counts, lengths):
+        for size in lengths:
+            inside = codes if size == 0 else codes[(codes >> 8 * size) & 255 > 0]
+            n = counts if size == 0 else counts[(codes >> 8 * size) & 255 > 0]
+            yield inside & ((1 << 8 * (size + 1)) - 1), n
+
     def count(batches):
         codes, counts, size = [], [], 0
+        short = []
         for batch in batches:
             for value in batch["_text"]:
                 for c, n in run_counts(symbols(bytes(value)), depth):
@@ -55,13 +68,20 @@ def count_runs(docs: DataFrame, text: str, depth: int) -> DataFrame:
                     codes, counts = map(list, zip(merged(codes, counts)))
                     size = len(codes[0])
                     if size > 2 * PIECE:
-                        yield pd.DataFrame({"run": codes[0], "n": counts[0]})
+                        for part in ends(codes[0], counts[0], range(3, depth + 1)):
+                            yield pd.DataFrame(dict(zip(("run", "n"), merged(*([x] for x in part)))))
+                        short = [merged(*zip(*short, *ends(codes[0], counts[0], range(min(3, depth + 1)))))]
                         codes, counts, size = [], [], 0
         if codes:
-            yield pd.DataFrame(dict(zip(("run", "n"), merged(codes, counts))))
+            last = merged(codes, counts)
+            short += ends(*last, range(depth + 1))
+        if short:
+            yield pd.DataFrame(dict(zip(("run", "n"), merged(*zip(*short)))))
 
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("_text"))
-    return texts.mapInPandas(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return (texts.mapInPandas(count, "run long, n long")
+            .withColumn("context", F.shiftrightunsigned("run", 8)).repartition("context")
+            .groupBy("context", "run").agg(F.sum("n").alias("n")))
 
 
 def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,14 +91,27 @@ def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 @dataclass
 class SuffixTree:
-    """The tree as an automaton: by state and symbol class, log10 probability and next state."""
+    """The tree's common contexts as an automaton, and its rare ones as a table.
+
+    ``log_p`` and ``following`` hold log10 probability and next state by state and symbol class.
+    ``lengths`` is the length of each state's context, and ``longer`` tells which symbol classes
+    before that context make it a rare context. ``rare`` has a row for each rare context.
+    """
     depth: int
     classes: np.ndarray
     log_p: np.ndarray
     following: np.ndarray
+    lengths: np.ndarray
+    longer: np.ndarray
+    prior: float = 4.0
+    rare: DataFrame | None = None
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each text.
+        """log10 probability of each text by the common contexts alone."""
+        return self.read(texts, False)[0]
+
+    def read(self, texts: list[bytes], apart: bool = True) -> tuple[np.ndarray, list[dict]]:
+        """log10 probability of each text, without the runs that need a rare context, and these runs.
 
         Texts are cut into lanes that advance together. A state depends on the last ``depth``
         symbols only, so a lane that starts so many symbols early arrives in the right state.
@@ -86,13 +119,16 @@ class SuffixTree:
         width = self.log_p.shape[1]
         log_p, following = self.log_p.ravel(), self.following.ravel()
         start = self.classes[np.frombuffer(b"\0" * (self.depth - 1) + b"\n", np.uint8)]
+        apart = apart and bool(self.longer.any())
+        some = self.longer.any(axis=1)
         out = np.zeros(len(texts))
+        runs: list[dict] = [{} for _ in texts]
         parts, owner, fill = [], [], 0
         for i, text in enumerate(texts):
             coded = np.r_[start, self.classes[np.frombuffer(symbols(text), np.uint8)]]
             n = len(coded) - self.depth
             lanes = -(-n // LANE)
-            padded = np.zeros(lanes * LANE + self.depth, np.uint8)
+            padded = np.zeros(lanes * LANE + self.depth, self.classes.dtype)
             padded[:len(coded)] = coded
             parts.append(np.lib.stride_tricks.sliding_window_view(padded, LANE + self.depth)[::LANE])
             owner += [i] * lanes
@@ -100,42 +136,113 @@ class SuffixTree:
             if fill * LANE >= PIECE or i == len(texts) - 1:
                 steps = np.ascontiguousarray(np.concatenate(parts).T)
                 state, total = np.zeros(fill, np.int32), np.zeros(fill)
+                before = np.zeros(steps.shape if apart else (0, 0), np.int32)
                 for t, symbol in enumerate(steps):
+                    if apart:
+                        before[t] = state
                     at = state * width + symbol
                     if t >= self.depth:
                         total += log_p[at]
                     state = following[at]
                 np.add.at(out, owner, total)
+                if apart:
+                    self._set_apart(steps, before, some, np.array(owner), out, runs)
                 parts, owner, fill = [], [], 0
-        return out
+        return out, runs
+
+    def _set_apart(self, steps: np.ndarray, before: np.ndarray, some: np.ndarray, owner: np.ndarray,
+                   out: np.ndarray, runs: list[dict]) -> None:
+        """Moves the runs that need a rare context from ``out`` to ``runs``."""
+        t, lane = np.nonzero(some[before[self.depth:]] & (steps[self.depth:] > 0))
+        t += self.depth
+        state = before[t, lane]
+        need = self.longer[state, steps[t - self.lengths[state] - 1, lane]]
+        t, lane, state = t[need], lane[need], state[need]
+        log_p = self.log_p[state, steps[t, lane]].astype(float)
+        text = owner[lane]
+        np.subtract.at(out, text, log_p)
+        # Symbols never seen become 0, which no context of the table holds.
+        byte = np.zeros(self.log_p.shape[1], np.int64)
+        known = np.flatnonzero(self.classes > 1)
+        byte[self.classes[known]] = known
+        run = np.zeros(len(t), np.int64)
+        for back in range(self.depth, -1, -1):
+            run = (run << 8) | byte[steps[t - back, lane]]
+        order = np.lexsort((run, text))
+        text, run, log_p = text[order], run[order], log_p[order]
+        new = np.flatnonzero(np.r_[len(run) > 0, (text[1:] != text[:-1]) | (run[1:] != run[:-1])])
+        times = np.diff(np.r_[new, len(run)])
+        owners, first = np.unique(text[new], return_index=True)
+        for i, start, stop in zip(owners, first, [*first[1:], len(new)]):
+            part = new[start:stop]
+            runs[i] = {"run": run[part], "log_p": log_p[part].astype(np.float32),
+                       "times": times[start:stop].astype(np.int32)}
+
+
+def _last(packed: Column, size: int) -> Column:
+    """The last ``size`` symbols of a packed run or context."""
+    return packed.bitwiseAND(F.lit((1 << 8 * size) - 1))
+
+
+def _length(context: Column, depth: int) -> Column:
+    """How many symbols a packed context has."""
+    return sum(((context >= 1 << 8 * i).cast("int") for i in range(depth)), F.lit(0))
 
 
 def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, least_share: float = 5e-6,
-                    least_gain: float = 20.0, prior: float = 4.0) -> SuffixTree:
+                    least_gain: float = 20.0, prior: float = 4.0, least_count: int = 10) -> SuffixTree:
     """Fits the tree on all texts of ``training``.
 
-    A context must make up ``least_share`` of all symbols, so there are at most ``depth /
-    least_share`` contexts however large the corpus is, and save ``least_gain`` bits on the training
-    texts over the context one symbol shorter (its count times the divergence). Distributions are
-    smoothed by ``prior`` symbols drawn from the shorter context, the shortest by even chances.
+    A context must occur ``least_count`` times and save ``least_gain`` bits on the training texts
+    over the context one symbol shorter (its count times the divergence); the ends of such a context
+    enter with it. Distributions are smoothed by ``prior`` symbols drawn from the shorter context, the
+    shortest by even chances. Contexts that make up ``least_share`` of all symbols, at most ``depth /
+    least_share`` of them, are sent to every task. The share does not change any probability.
     """
-    runs = count_runs(training, text, depth).checkpoint()
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    history = F.shiftrightunsigned("run", 8)
-    length = F.col("length")
-    by_context = (runs.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(depth))))
-                  .select("length", F.col("run").bitwiseAND(F.lit(255)).alias("symbol"), "n",
-                          history.bitwiseAND(F.expr("shiftleft(1L, 8 * length) - 1")).alias("context"))
-                  .groupBy("length", "context", "symbol").agg(F.sum("n").alias("n")))
+    context, run = F.col("context"), F.col("run")
     # At most 256 rows for each context.
-    common = (by_context.withColumn("all", F.sum("n").over(Window.partitionBy("length", "context")))
-              .where((F.col("all") >= least_share * total) | (length == 0)))
-    return build_tree(common.select("length", "context", "symbol", "n").toPandas(), depth, least_gain,
-                      prior)
+    counts = (count_contexts(training, text, depth)
+              .withColumn("all", F.sum("n").over(Window.partitionBy("context")))
+              .where((F.col("all") >= least_count) | (context == 0))
+              .withColumn("length", _length(context, depth)).checkpoint())
+    single = counts.where(context == 0).select(run.alias("symbol"), "n").toPandas()
+    total, seen = int(single["n"].sum()), len({*single["symbol"], END})
+    level = counts.where(context == 0).select(
+        "run", ((F.col("n") + prior / (seen + 1)) / (F.col("all") + prior)).alias("p"))
+    telling = None
+    for size in range(1, depth + 1):
+        level = (counts.where(F.col("length") == size).withColumn("end", _last(run, size))
+                 .join(level.select(run.alias("end"), F.col("p").alias("q")), "end")
+                 .select("context", "run", F.expr("n * log2(n / all / q)").alias("gain"),
+                         ((F.col("n") + prior * F.col("q")) / (F.col("all") + prior)).alias("p")))
+        level = level.checkpoint() if size < depth else level
+        found = (level.groupBy("context").agg(F.sum("gain").alias("gain")).where(F.col("gain") >= least_gain)
+                 .select(F.explode(F.array(*[_last(context, i) for i in range(1, size + 1)])).alias("context")))
+        telling = found if telling is None else telling.unionByName(found)
+    tree = (counts.join(telling.distinct(), "context", "left_semi")
+            .groupBy("context", "length", "all")
+            .agg(F.map_from_entries(F.collect_list(F.struct(_last(run, 1), "n"))).alias("next")).checkpoint())
+    is_common = F.col("all") >= least_share * total
+    common, rare = tree.where(is_common), tree.where(~is_common)
+    # Rare contexts that are one symbol longer than a common one.
+    end = F.coalesce(*[F.when(F.col("length") == i, _last(context, i - 1)) for i in range(1, depth + 1)])
+    ends = common.select(context.alias("end")).unionByName(
+        counts.sparkSession.range(1).select(F.lit(0).cast("long").alias("end")))
+    longer = (rare.select((F.col("length") - 1).alias("length"), context.alias("whole"), end.alias("end"))
+              .join(ends, "end").select("length", "whole").toPandas())
+    common = common.select("length", "context", F.explode("next").alias("symbol", "n"))
+    columns = ["length", "context", "symbol", "n"]
+    table = pd.concat([single.assign(length=0, context=0)[columns], common.select(columns).toPandas()])
+    model = build_tree(table, longer, depth, prior)
+    model.rare = rare if len(longer) else None
+    return model
+
 
+def build_tree(counts: pd.DataFrame, longer: pd.DataFrame, depth: int, prior: float) -> SuffixTree:
+    """The automaton from counts ``(length, context, symbol, n)`` of the common contexts.
 
-def build_tree(counts: pd.DataFrame, depth: int, least_gain: float, prior: float) -> SuffixTree:
-    """The automaton from counts ``(length, context, symbol, n)`` of common contexts."""
+    ``longer`` has the rare contexts (``whole``) that end in a common one and are one symbol longer.
+    """
     seen = np.union1d(counts["symbol"].unique(), [END]).astype(np.int64)
     # Class 0 is padding, which costs nothing; class 1 stands for every symbol never seen.
     classes = np.ones(256, np.uint8 if len(seen) < 254 else np.uint16)
@@ -145,28 +252,25 @@ def build_tree(counts: pd.DataFrame, depth: int, least_gain: float, prior: float
     even = np.full(width, 1 / (width - 1))
     even[0] = 0.0
     chances: dict[bytes, np.ndarray] = {}
-    kept: set[bytes] = {b""}
     ordered = counts.sort_values(["length", "context"], kind="stable")
     lengths, contexts, symbol, n = (ordered[c].to_numpy() for c in ("length", "context", "symbol", "n"))
     new = (lengths[1:] != lengths[:-1]) | (contexts[1:] != contexts[:-1])
     bounds = np.flatnonzero(np.r_[len(ordered) > 0, new])
     for start, stop in zip(bounds, [*bounds[1:], len(ordered)]):
         name = int(contexts[start]).to_bytes(int(lengths[start]), "big")
-        shorter = chances.get(name[1:], even) if name else even
         own = np.zeros(width)
-        own[classes[symbol[start:stop]]] = n[start:stop]
-        size = own.sum()
-        smooth = (own + prior * shorter) / (size + prior)
+        own[classes[symbol[start:stop].astype(np.int64)]] = n[start:stop]
+        smooth = (own + prior * (chances[name[1:]] if name else even)) / (own.sum() + prior)
         chances[name] = smooth.astype(np.float32)
-        where = own > 0
-        gain = (own[where] * np.log2(own[where] / size / shorter[where])).sum()
-        if gain >= least_gain and b"\0" not in name:
-            kept.update(name[i:] for i in range(len(name)))
     chances.setdefault(b"", even)
     # Every beginning of a context is a state too, so that each symbol leads from state to state.
-    states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
+    states = sorted({c[:i] for c in chances for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
     number = {c: i for i, c in enumerate(states)}
     log_p, following = np.zeros((len(states), width), np.float32), np.zeros((len(states), width), np.int32)
+    sizes, more = np.zeros(len(states), np.int64), np.zeros((len(states), width), bool)
+    for size, whole in zip(longer["length"].tolist(), longer["whole"].tolist()):
+        name = whole.to_bytes(size + 1, "big")
+        more[number[name[1:]], classes[name[0]]] = True
     children: dict[bytes, list[bytes]] = {}
     for c in states[1:]:
         children.setdefault(c[:-1], []).append(c)
@@ -176,18 +280,57 @@ def build_tree(counts: pd.DataFrame, depth: int, least_gain: float, prior: float
             following[i] = following[back]
         for child in children.get(c, ()):
             following[i, classes[child[-1]]] = number[child]
-        log_p[i, 1:] = np.log10(chances[c][1:]) if c in kept else log_p[back, 1:]
+        if c in chances:
+            log_p[i, 1:], sizes[i] = np.log10(chances[c][1:]), len(c)
+        else:
+            log_p[i, 1:], sizes[i], more[i] = log_p[back, 1:], sizes[back], more[back]
     following[:, 0] = 0
-    return SuffixTree(depth, classes, log_p, following)
+    return SuffixTree(depth, classes, log_p, following, sizes, more, prior)
 
 
-def score_texts(docs: DataFrame, model: SuffixTree, text: str = "text",
-                keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``log10_probability``; null counts as the empty text."""
+def score_common(docs: DataFrame, model: SuffixTree, text: str = "text",
+                 keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``log10_probability`` by common contexts, and ``rare_runs`` for ``add_rare``."""
     shared = docs.sparkSession.sparkContext.broadcast(
-        (model.depth, model.classes, model.log_p, model.following))
+        (model.depth, model.classes, model.log_p, model.following, model.lengths, model.longer))
 
     def make():
         tree = SuffixTree(*shared.value)
-        return lambda texts: {"log10_probability": tree.score(texts).tolist()}
-    return add_text_fields(docs, text, "log10_probability double", make, keep)
+
+        def measure(texts: list[bytes]) -> dict[str, list]:
+            scores, runs = tree.read(texts)
+            return {"log10_probability": scores.tolist(), "rare_runs": runs}
+        return measure
+    return add_text_fields(docs, text, "log10_probability double, rare_runs struct<run:"
+                           "array<long>,log_p:array<float>,times:array<int>>", make, keep)
+
+
+def add_rare(scored: DataFrame, model: SuffixTree) -> DataFrame:
+    """Adds the probabilities of ``rare_runs`` to ``log10_probability``."""
+    if model.rare is None:
+        return scored.drop("rare_runs")
+    kept = [F.col(f"`{c}`") for c in scored.columns if c not in ("rare_runs", "log10_probability")]
+    rows = scored.select(F.struct(*kept).alias("_doc"), "log10_probability", "rare_runs",
+                         F.monotonically_increasing_id().alias("_row")).checkpoint()
+    runs = rows.select("_row", F.inline(F.arrays_zip(
+        *[F.col(f"rare_runs.{c}").alias(c) for c in ("run", "log_p", "times")])))
+    n = F.coalesce(F.try_element_at("next", _last(F.col("run"), 1)), F.lit(0))
+    # From the common context on, each longer one smooths its counts by the one before.
+    chance = F.aggregate(F.array_sort("steps"), F.pow(F.lit(10.0), F.col("log_p").cast("double")), lambda shorter, step: (
+        step["n"] + model.prior * shorter) / (step["all"] + model.prior))
+    history = F.shiftrightunsigned("run", 8)
+    ends = F.array(*[_last(history, i) for i in range(1, model.depth + 1)])
+    known = (runs.dropDuplicates(["run"])
+             .select("run", "log_p", F.explode(F.array_distinct(ends)).alias("context"))
+             .join(model.rare, "context")
+             .groupBy("run", "log_p").agg(F.collect_list(F.struct("length", n.alias("n"), "all")).alias("steps"))
+             .select("run", F.log10(chance).alias("_log_p")))
+    more = (runs.join(known, "run").groupBy("_row").agg(F.sum(F.col("times") * F.col("_log_p")).alias("_more")))
+    return rows.join(more, "_row", "left").select("_doc.*", (
+        F.col("log10_probability") + F.coalesce("_more", F.lit(0.0))).alias("log10_probability"))
+
+
+def score_texts(docs: DataFrame, model: SuffixTree, text: str = "text",
+                keep: list[str] | None = None) -> DataFrame:
+    """``docs`` with ``log10_probability``; null counts as the empty text."""
+    return add_rare(score_common(docs, model, text, keep), model)

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,6 +70,42 @@ def test_lanes_score_like_one_symbol_after_another(spark):
     assert score_texts(documents(spark), model).count() == len(odd_documents())
 
 
+def slow_tree_score(training: list[str], text: str, depth: int, gain: float, prior: float, least: int) -> float:
+    """log10 probability of ``text`` by a tree of all contexts, held in dictionaries."""
+    counts: dict[bytes, Counter] = {b"": Counter()}
+    for line in training:
+        coded = b"\n" + symbols(line.encode())
+        for i in range(1, len(coded)):
+            for k in range(min(i, depth) + 1):
+                counts.setdefault(coded[i - k:i], Counter())[coded[i]] += 1
+    even = 1 / (len({*counts[b""], 10}) + 1)
+
+    def chance(context: bytes, symbol: int) -> float:
+        shorter = chance(context[1:], symbol) if context else even
+        return (counts[context][symbol] + prior * shorter) / (counts[context].total() + prior)
+    kept = {b""}
+    for c, following in counts.items():
+        size = following.total()
+        if c and size >= least and sum(
+                n * math.log2(n / size / chance(c[1:], s)) for s, n in following.items()) >= gain:
+            kept.update(c[i:] for i in range(len(c)))
+    coded = b"\n" + symbols(text.encode())
+    return sum(math.log10(chance(next(coded[j:i] for j in range(max(0, i - depth), i + 1) if coded[j:i] in kept),
+                                 coded[i])) for i in range(1, len(coded)))
+
+
+@pytest.mark.parametrize("share", [0.0, 3e-3, 2.0])
+def test_rare_contexts_count_wherever_they_are_held(spark, share):
+    lines = [prose(i, 150) for i in range(30)]
+    training = documents(spark, [(i, t, None, None, 0, "", "", "") for i, t in enumerate(lines)])
+    model = fit_suffix_tree(training, depth=4, least_share=share)
+    texts = [prose(99, 300), "a quiet Zebra, \x00 é", "", lines[3]]
+    docs = documents(spark, [(i, t, None, None, 0, "", "", "") for i, t in enumerate(texts)])
+    for row in score_texts(docs, model).collect():
+        want = slow_tree_score(lines, row["text"], 4, 20.0, 4.0, 10)
+        assert row["log10_probability"] == pytest.approx(want, rel=1e-5)
+
+
 def test_unigram_scores_match_a_plain_count(spark):
     docs = documents(spark)
     training = docs.where("doc_id % 3 <> 1")
