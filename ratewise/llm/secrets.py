@@ -19,13 +19,15 @@ _ASSIGN = re.compile(rb"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=
                      rb"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _HEX = re.compile(rb"[0-9a-f]{24,}")
-# Words that announce a credential; the value may hold any visible character but quotes.
+# Words that announce a credential, also as parts of longer names. The value may hold any visible
+# character but quotes; in a URL it ends at the @ before the host.
 _CONTEXTS = (b"pwd", b"pass", b"auth", b"bearer", b"credential", b"key", b"secret", b"token", b"://")
 _CREDENTIAL = re.compile(
-    rb"""(?:\b(?:pwd|pass|passphrase|passcode|password|passwd|auth|authorization|credentials?|secret|"""
-    rb"""token|(?:api|access|private|client|secret)[_-]?(?:key|token|secret))["']?\x20{0,8}[:=]"""
-    rb"""\x20{0,8}(?:bearer\x20|basic\x20)?["']?|\bbearer\x20|://[A-Za-z0-9._-]{1,64}:)"""
-    rb"""([\x21\x23-\x26\x28-\x3B\x3D\x3F\x41-\x7E]{6,})""", re.IGNORECASE)
+    rb"""(?:(?<![A-Za-z0-9])(?:pwd|pass|passphrase|passcode|password|passwd|auth|authorization|credentials?|"""
+    rb"""secret|token|(?:api|access|private|client|secret)[_-]?(?:key|token|secret))"""
+    rb"""(?:[_-][A-Za-z0-9]{1,64}+){0,8}+["']?\x20{0,8}[:=]\x20{0,8}(?:bearer\x20|basic\x20)?["']?|"""
+    rb"""\bbearer\x20)([\x21\x23-\x26\x28-\x7E]{6,})|"""
+    rb"""://[A-Za-z0-9._-]{1,64}:([\x21\x23-\x26\x28-\x3F\x41-\x7E]{6,})""", re.IGNORECASE)
 
 # Common words of passwords, most frequent first.
 COMMON_WORDS = (
@@ -101,9 +103,9 @@ def find_secrets(text: bytes, least_bits: float = 40.0) -> list[tuple[int, int,
                 at += 1
             if at < len(known) and known[at][0] < m.end():
                 continue
-            bits = guess_bits(m[1].decode())
+            bits = guess_bits(m[m.lastindex].decode())
             if bits >= least_bits:
-                spans.append((m.start(1), m.end(1), 3, bits))
+                spans.append((*m.span(m.lastindex), 3, bits))
     return [(a, b, KINDS[kind], bits) for a, b, kind, bits in sorted(spans)]
 
 

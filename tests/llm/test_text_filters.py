@@ -100,6 +100,17 @@ def test_secrets_after_credential_words(spark):
                    3: [("access", texts[3])], 4: [("hex", "0123456789abcdef01234567")], 5: [], 6: [], 7: []}
 
 
+@pytest.mark.parametrize("text, value", [
+    # Credentials made up for this test.
+    ("AWS_SECRET_ACCESS_KEY=zQ8/vK2mXw+L5tRb9YcJ4hNf7GpD3sEuA6kTq1Wo", "zQ8/vK2mXw+L5tRb9YcJ4hNf7GpD3sEuA6kTq1Wo"),
+    ("export DB_PASS=vR7#kz!Qm2&Lx", "vR7#kz!Qm2&Lx"), ("MYSQL_PWD='xK9#vQ2$mZ7!pL'", "xK9#vQ2$mZ7!pL"),
+    ("pwd: Tr@9xK#mQ2!vL ok", "Tr@9xK#mQ2!vL"), ("auth-key-old = q<7Vz>Kp#2mXw", "q<7Vz>Kp#2mXw"),
+    ("ftp://joe:vR7#kz!Qm2&Lx@example.com/a", "vR7#kz!Qm2&Lx"), ("bypass: xK9#vQ2$mZ7!pL", None)])
+def test_credentials_in_longer_names_and_with_any_sign(text, value):
+    found = [text[a:b] for a, b, kind, _ in secrets.find_secrets(text.encode()) if kind == "credential"]
+    assert found == ([value] if value else [])
+
+
 BASE = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
