@@ -4,7 +4,7 @@ Each element of a page gets a density: its characters for each tag, lowered the
 text. The element whose children have the highest sum of densities holds the article. The lowest
 density on the way from it up to the body is the threshold for what stands beside that way:
 denser pieces belong to the article as well. Parts that pages mark as menus, notices, adverts, forms or
-reader comments are left out before.
+reader comments are left out before, unless such a mark stands at the element that holds the page's text.
 """
 
 from __future__ import annotations
@@ -22,10 +22,12 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre "
     "section summary table tbody td tfoot th thead tr ul".split())
+# Elements whose content is not text of the page.
+SKIPPED = frozenset(
+    "audio button canvas datalist iframe math noscript object script select style svg template textarea "
+    "title video".split())
 # Elements that never hold article text.
-LEFT_OUT = frozenset(
-    "aside audio button canvas datalist dialog footer form head header iframe math menu nav noscript "
-    "object script select style svg template textarea title video".split())
+LEFT_OUT = frozenset("aside dialog footer header menu nav".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag closes an open element of these names first.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -36,6 +38,9 @@ MARKED = re.compile(
     r"footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|"
     r"related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:[^a-z]|$)")
+COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|commentlist|disqus|replies|respond)(?:[^a-z]|$)")
+# What the mark of an element says: it may be left out, it holds reader comments, it is always left out.
+BESIDE, READERS, NEVER = 1, 2, 3
 _SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 
@@ -44,7 +49,7 @@ class PageReader(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.names, self.parents = ["body"], [-1]
+        self.names, self.parents, self.marks = ["body"], [-1], [0]
         self.tags, self.link_tags = [1], [0]
         self.chars, self.link_chars = [0], [0]
         self.text: list[tuple[int, int, str]] = []
@@ -54,19 +59,22 @@ class PageReader(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if self.skipped:
-            if tag not in VOID and tag == self.skipped[0]:
+            if tag == self.skipped[0]:
                 self.skipped.append(tag)
             return
-        if tag in ("html", "body"):
+        if tag in ("html", "head", "body"):
             return
-        marked = tag not in ("article", "main") and any(
-            k in ("class", "id", "role") and v and MARKED.search(v.lower()) for k, v in attrs)
-        if (marked or tag in LEFT_OUT) and tag not in VOID:
+        if tag in SKIPPED:
             self.skipped.append(tag)
             self.block += 1
             return
+        mark = self.mark(tag, attrs)
         here = self.open[-1]
         if tag not in BLOCKS:
+            # Inside a marked element that is part of a line, those of its name tell where it ends.
+            if mark or self.names[here] == tag:
+                self.block += bool(mark)
+                here = self.add(tag, mark)
             self.tags[here] += 1
             if tag == "a":
                 self.links += 1
@@ -76,24 +84,47 @@ class PageReader(HTMLParser):
             return
         self.links = 0
         closed = CLOSES.get(tag, set()) | {"p"}
-        if self.names[here] in closed and len(self.open) > 1:
-            self.open.pop()
+        depth = len(self.open) - 1
+        while depth and self.names[self.open[depth]] not in BLOCKS:
+            depth -= 1
+        if depth and self.names[self.open[depth]] in closed:
+            del self.open[depth:]
         self.block += 1
+        self.tags[self.add(tag, mark)] += 1
+
+    @staticmethod
+    def mark(tag: str, attrs: list) -> int:
+        if tag in LEFT_OUT:
+            return NEVER
+        if tag in VOID or tag in ("article", "main"):
+            return 0
+        words = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
+        if not MARKED.search(words):
+            return BESIDE if tag == "form" else 0
+        return READERS if COMMENTS.search(words) else BESIDE
+
+    def add(self, tag: str, mark: int) -> int:
         self.parents.append(self.open[-1])
         self.names.append(tag)
-        for values, first in ((self.tags, 1), (self.link_tags, 0), (self.chars, 0), (self.link_chars, 0)):
-            values.append(first)
+        self.marks.append(mark)
+        for values in (self.tags, self.link_tags, self.chars, self.link_chars):
+            values.append(0)
         if tag not in VOID:
             self.open.append(len(self.names) - 1)
+        return len(self.names) - 1
 
     def handle_endtag(self, tag):
         if self.skipped:
             if tag == self.skipped[0]:
                 self.skipped.pop()
                 self.block += 1
-        elif tag == "a":
+            return
+        if tag == "a":
             self.links = max(0, self.links - 1)
-        elif tag in BLOCKS and tag not in ("html", "body"):
+        if tag not in BLOCKS:
+            if self.names[self.open[-1]] == tag:
+                self.block += bool(self.marks[self.open.pop()])
+        elif tag not in ("html", "body"):
             for depth in range(len(self.open) - 1, 0, -1):
                 if self.names[self.open[depth]] == tag:
                     del self.open[depth:]
@@ -112,10 +143,49 @@ class PageReader(HTMLParser):
             self.link_chars[here] += size
 
 
+def left_out(page: PageReader) -> list[bool]:
+    """Which elements are left out for their mark or that of an element around them.
+
+    On pages whose article or main element has no mark around it, every mark counts. On others, a mark
+    does not count at an element with more text outside links than all that stands outside marks.
+    Reader comments can be longer than the article, so theirs must also hold the main heading.
+    """
+    n, parents, marks = len(page.names), page.parents, page.marks
+    own = [c - k for c, k in zip(page.chars, page.link_chars)]
+    # The innermost marked element around each one, 0 for none.
+    inner = [0] * n
+    never = [False] * n
+    for i in range(1, n):
+        inner[i] = i if marks[i] else inner[parents[i]]
+        never[i] = marks[i] == NEVER or never[parents[i]]
+    region, plain = [0] * n, [0 if out else size for out, size in zip(never, own)]
+    heading = [name in ("h1", "main") and not out for name, out in zip(page.names, never)]
+    for i in range(n):
+        region[inner[i]] += plain[i]
+    for i in range(n - 1, 0, -1):
+        plain[parents[i]] += plain[i]
+        heading[parents[i]] = heading[parents[i]] or heading[i]
+    counts = [bool(m) for m in marks]
+    if not any(page.names[i] in ("article", "main") and not inner[i] and plain[i] for i in range(n)):
+        outside = region[0]
+        for i in sorted((i for i in range(n) if marks[i] and not never[i]), key=lambda i: (-plain[i], i)):
+            if plain[i] <= outside:
+                break
+            around = inner[parents[i]]
+            if not counts[around] and (marks[i] != READERS or heading[i]):
+                counts[i] = False
+                outside += region[i]
+    for i in range(1, n):
+        counts[i] = counts[i] or counts[parents[i]]
+    return counts
+
+
 def article_elements(page: PageReader) -> list[bool]:
     """Which elements belong to the article."""
     n, parents = len(page.names), page.parents
-    chars, links, tags, link_tags = (list(x) for x in (page.chars, page.link_chars, page.tags, page.link_tags))
+    out = left_out(page)
+    chars, links, tags, link_tags = ([0 if o else v for o, v in zip(out, values)] for values in (
+        page.chars, page.link_chars, page.tags, page.link_tags))
     for i in range(n - 1, 0, -1):
         for values in (chars, links, tags, link_tags):
             values[parents[i]] += values[i]
@@ -146,7 +216,7 @@ def article_elements(page: PageReader) -> list[bool]:
         beside = named is None and i not in on_way and up in on_way and densities[i] >= threshold
         whole[i] = i == top or beside or (up >= 0 and whole[up])
     # Text right in the elements on the way stands between pieces of the article.
-    return [w or (named is None and i in on_way) for i, w in enumerate(whole)]
+    return [not out[i] and (w or (named is None and i in on_way)) for i, w in enumerate(whole)]
 
 
 def main_text(html: str) -> str:

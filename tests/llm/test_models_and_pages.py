@@ -25,6 +25,20 @@ def test_main_text_is_the_article(frame):
     assert main_text(PAGE % (frame % STORY)) == TEXT
 
 
+@pytest.mark.parametrize("frame", [
+    "<div class='content has-sidebar'>%s</div>", "<div class='elementor-widget-container'>%s</div>",
+    "<div class='post comments-open'>%s</div>", "<form id='page'>%s</form>",
+    "<p class='ad'>Buy this<div>%s</div>", "<div><p><span class='ad'>Buy</div>%s", "<div><nav>Menu</div>%s"])
+def test_marks_and_missing_end_tags_do_not_hide_the_article(frame):
+    assert main_text(PAGE % (frame % STORY)) == TEXT
+    assert main_text((PAGE % (frame % STORY)).replace("</head>", "")) == TEXT
+
+
+def test_long_reader_comments_are_not_the_article():
+    comments = "<div id='comments'>" + "<p>What a long remark on this story, made up for the test.</p>" * 20 + "</div>"
+    assert main_text(PAGE % (STORY + comments)) == TEXT
+
+
 def test_pages_without_article_text(spark):
     rows = [(1, None), (2, ""), (3, "<html><nav>Menu</nav></html>"), (4, "plain  text"), (5, "<p>open <b>end"),
             (6, "<div>" * 3000 + "deep"), (7, "a < b & c"), (8, "<script>never closed")]
