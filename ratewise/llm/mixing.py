@@ -90,14 +90,12 @@ def entropy_rates(cells: DataFrame, targets: DataFrame, max_rate: float = 3.0,
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str = "source",
-        prior: str | None = None, max_repeat: int = 3, seed: int = 11,
-        refine: int = 5) -> DataFrame:
+        prior: str | None = None, max_repeat: int = 3, seed: int = 11) -> DataFrame:
     """``(id, text_key, size, source_size, target, copies)`` for every row of ``docs``.
 
     Each rate is rounded to whole copies: its whole part, and one more for the documents that come
-    first in a seeded order (hash divided by the rate's fraction) until their source's target is
-    used up. ``refine`` times, each source then adds the largest document that still fits. Null
-    is a source like any other; null and empty texts have size 0 and follow their source's rate. The result
+    first in a seeded order (hash divided by the rate's fraction) and fit into what is left of their
+    source's target. More copies of any document follow until none fits. Null is a source like any other; null and empty texts have size 0 and follow their source's rate. The result
     depends only on the rows and the seed.
     """
     checkpoint_root(docs.sparkSession)
@@ -119,46 +117,50 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text: str = "text", source: str
     rated = (sized.join(targets, "source_key").join(rates, "source_key", "left")
              .withColumn("rate", rate).withColumn("whole", F.floor("rate"))
              .withColumn("part", F.col("rate") - F.col("whole")).drop("multiplier", "prior"))
-    wholes = rated.groupBy("source_key").agg(F.sum(F.col("whole") * F.col("size")).alias("sure"))
     turn = hash_fraction(seed, F.coalesce(F.col(id_col).cast("string"), F.lit("")), "text_key")
-    # Spread over 0 to 1, and last for documents whose rate is whole.
-    at = F.when(F.col("part") > 0, turn / (turn + F.col("part"))).otherwise(1 - 2.0 ** -30)
-    lined = running_total(rated.withColumn("_at", F.least(at, F.lit(1 - 2.0 ** -30))),
-                          F.col("source_key"), F.col("_at"), [id_col, "text_key"],
-                          F.when(F.col("part") > 0, F.col("size")).otherwise(0), "used")
-    extra = (F.col("part") > 0) & (F.col("used") <= F.col("target") - F.col("sure") + 0.5)
-    rounded = (lined.join(wholes, "source_key")
-               .withColumn("copies", F.col("whole") + extra.cast("long"))
-               .select(id_col, "text_key", "source_key", "size", "source_size", "target", "copies")
-               .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    return _fill(rounded, max_repeat, refine).select(
-        id_col, "text_key", "size", "source_size", "target", "copies")
-
-
-def _fill(rounded: DataFrame, max_repeat: int, rounds: int) -> DataFrame:
-    """Adds one copy of the largest document that fits each source's gap, ``rounds`` times."""
-    gaps = (rounded.groupBy("source_key", "target")
-            .agg(F.sum(F.col("copies") * F.col("size")).alias("have"))
-            .select("source_key", (F.col("target") - F.col("have")).alias("gap")))
-    picked = None
-    for _ in range(rounds):
-        open_rows = rounded.where((F.col("copies") < max_repeat) & (F.col("size") > 0))
-        if picked is not None:
-            open_rows = open_rows.join(picked.select("row"), "row", "left_anti")
-        best = (open_rows.join(gaps, "source_key").where("size <= gap")
-                .groupBy("source_key").agg(F.max(F.struct("size", "text_key", "row")).alias("b"))
-                .select("source_key", "b.size", "b.row").checkpoint())
-        if best.isEmpty():
-            break
-        gaps = (gaps.join(best.select("source_key", "size"), "source_key", "left")
-                .select("source_key", (F.col("gap") - F.coalesce("size", F.lit(0))).alias("gap"))
-                .checkpoint())
-        picked = best if picked is None else picked.unionByName(best)
-    if picked is None:
-        return rounded
-    more = picked.select("row", F.lit(1).alias("_more"))
-    return (rounded.join(more, "row", "left")
-            .withColumn("copies", F.col("copies") + F.coalesce("_more", F.lit(0))))
+    last = F.lit(1 - 2.0 ** -30)
+    rated = (rated.withColumn("turn", F.least(turn, last))
+             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
+    gaps = (rated.groupBy("source_key", "target").agg(F.sum(F.col("whole") * F.col("size")).alias("sure"))
+            .select("source_key", (F.col("target") - F.col("sure") + 0.5).alias("gap")))
+    order = [id_col, "text_key"]
+    rows = rated.where("size > 0").select("row", "source_key", "size", "turn", "part", "whole", *order)
+    # Spread over 0 to 1.
+    at = F.least(F.col("turn") / (F.col("turn") + F.col("part")), last)
+    extra, gaps = _fill(rows.where("part > 0").withColumn("at", at).withColumn("room", F.lit(1)), gaps, order)
+    # Texts without words cost nothing and follow their rate.
+    free = rated.where("size = 0 and turn < part").select("row", F.lit(1).alias("more"))
+    extra = extra.unionByName(free)
+    room = F.lit(max_repeat) - F.col("whole") - F.coalesce("more", F.lit(0))
+    others = (rows.join(gaps, "source_key").where("size <= gap").drop("gap").join(extra, "row", "left")
+              .withColumn("room", room.cast("int")).withColumn("at", F.col("turn")).drop("more"))
+    more = extra.unionByName(_fill(others, gaps, order)[0]).groupBy("row").agg(F.sum("more").alias("more"))
+    return rated.join(more, "row", "left").select(
+        id_col, "text_key", "size", "source_size", "target",
+        (F.col("whole") + F.coalesce("more", F.lit(0))).alias("copies"))
+
+
+def _fill(rows: DataFrame, gaps: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(row, more)``, the copies added until no row with ``room`` fits its source's gap, and the gaps left.
+
+    Each pass takes rows in the order of ``at`` up to the first that does not fit. Rows larger than
+    the gap that is left can never fit and do not stand in the way of the next pass.
+    """
+    added = rows.select("row", F.lit(1).alias("more")).limit(0)
+    while True:
+        fitting = rows.join(gaps, "source_key").where("size <= gap and room > 0")
+        lined = running_total(fitting, F.col("source_key"), F.col("at"), order, F.col("size"), "used")
+        taken = (F.col("used") <= F.col("gap")).cast("int")
+        rows = (lined.withColumn("more", taken).withColumn("room", F.col("room") - taken)
+                .select("row", "source_key", "size", "at", "room", "more", *order).checkpoint())
+        now = rows.where("more = 1")
+        if now.isEmpty():
+            return added, gaps
+        added = added.unionByName(now.select("row", "more"))
+        used = now.groupBy("source_key").agg(F.sum("size").alias("used"))
+        gaps = (gaps.join(used, "source_key", "left")
+                .select("source_key", (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap")).checkpoint())
+        rows = rows.drop("more")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",

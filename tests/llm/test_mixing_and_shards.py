@@ -40,6 +40,17 @@ def test_mix_comes_near_its_targets_and_repeats_exactly(spark):
     assert sorted(plan.collect(), key=str) == sorted(again.collect(), key=str)
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_one_long_document_does_not_shut_out_the_others(spark, seed):
+    rows = [(i, prose(i, 20), None, "b", 0, "", "", "") for i in range(200)]
+    rows += [(1000, prose(7, 4000), None, "b", 0, "", "", ""), (1001, prose(8, 4000), None, "a", 0, "", "", "")]
+    for row in (mix(documents(spark, rows), seed=seed).groupBy("source_size", "target")
+                .agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()):
+        # Source b has many short documents, a only one.
+        if row["source_size"] == 8000:
+            assert row["target"] - 20 < row["taken"] <= row["target"] + 0.5
+
+
 def test_priors_tilt_the_choice_within_a_source(spark):
     rows = [(i, prose(i, 50), None, f"s{i % 2}", 0, "", "", "") for i in range(600)]
     docs = documents(spark, rows).withColumn("prior", F.when(F.col("doc_id") % 4 < 2, 4.0).otherwise(1.0))
