@@ -1,7 +1,7 @@
 """Personal data in text, found and scored with SQL functions only.
 
-Regular expressions propose spans, checksums and value ranges confirm them, and telling words right
-before a span raise its score. Patterns use possessive repeats, so that long runs of digits or
+Regular expressions propose spans, checksums and value ranges confirm them, and telling words next to
+a span, or to the list it is part of, raise its score. Patterns use possessive repeats, so that long runs of digits or
 letters cost time in proportion to their length.
 """
 
@@ -13,8 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "struct<start:long,end:long,kind:string,score:double>"
-# How many characters before a span are searched for telling words.
+# How many characters before and after a span are searched for telling words.
 CONTEXT = 40
+# What stands between the items of a list.
+BETWEEN = r"(?i)^[\s,;/&|*-]*+(?:and|or)?[\s,;/&|*-]*+$"
+# Length of account numbers in international form by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of their country's length, and of any length for other countries."""
+    known = {size: names.replace(" ", "|") for size, names in IBAN_LENGTHS.items()}
+    forms = [f"(?:{names})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, names in known.items()]
+    forms.append(f"(?!{'|'.join(known.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}")
+    return f"(?<![A-Z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})(?![A-Za-z0-9])"
 
 
 def _digits(value: Column) -> Column:
@@ -75,8 +92,8 @@ def kinds(text: Column) -> list[Kind]:
              "card|visa|master|amex|credit|debit"),
         Kind("phone", F.contains(text, F.lit("+")), r"\+[0-9][ ().0-9-]+[0-9]",
              lambda v: F.length(_digits(v)).between(8, 15), 0.7, "phone|tel|call|mobile|fax"),
-        Kind("iban", None, r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-             _mod_97, 0.8, "iban|account|bank|konto|compte|cuenta", False),
+        Kind("iban", None, _iban_pattern(), _mod_97, 0.8, "iban|account|bank|konto|compte|cuenta",
+             False),
         Kind("ssn", None, r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda v: F.lit(True),
              0.3, r"ssn|social security|tax id", False),
     ]
@@ -87,23 +104,26 @@ def _spans(text: Column, matches: Column, kind: Kind) -> Column:
 
     The pieces between matches give the offsets, as they and the matches make up the text.
     """
-    pieces = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(matches))
-    parts = F.zip_with(pieces, matches, lambda gap, m: F.struct(gap.alias("gap"), m.alias("match")))
+    pieces = F.split(text, kind.pattern, -1)
+    gaps = F.slice(pieces, F.lit(1), F.size(matches))
+    after = F.transform(F.slice(pieces, F.lit(2), F.size(matches)), lambda gap: F.substring(gap, 1, CONTEXT))
+    parts = F.arrays_zip(gaps.alias("gap"), matches.alias("match"), after.alias("after"))
     telling = f"(?i)(?:{kind.context})"
 
     def add(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.length(part["match"])
-        near = F.substring(part["gap"], -CONTEXT, CONTEXT).rlike(telling)
+        near = (F.substring(part["gap"], -CONTEXT, CONTEXT).rlike(telling) | part["after"].rlike(telling)
+                | (done["near"] & part["gap"].rlike(BETWEEN)))
         score = F.lit(kind.score) + F.when(near, 0.3 * (1 - kind.score) + 0.2).otherwise(0.0)
         span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind.name).alias("kind"),
                         F.least(score, F.lit(1.0)).alias("score"))
         keep = kind.valid(part["match"]) & ((score >= 0.5) | F.lit(kind.sure))
         return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
+                        .otherwise(done["spans"]).alias("spans"), near.alias("near"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"), F.lit(False).alias("near"))
     found = F.aggregate(parts, start, add, lambda done: done["spans"])
     return F.when(F.size(matches) > 0, found).otherwise(none)
 

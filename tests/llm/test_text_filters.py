@@ -135,6 +135,17 @@ def test_personal_data_spans(spark):
     assert got[6] == got[7] == got[8] == []
 
 
+def test_numbers_in_lists_and_before_their_name(spark):
+    # Numbers made up for this test.
+    texts = ["SSN: 123-45-6789, 987-65-4321, 123-45-6780 and 123-45-6781", "123-45-6789 (SSN)",
+             "pay DE89 3704 0044 0532 0130 00 EUR", "DE89370400440532013000 GB82 WEST 1234 5698 7654 32 GBP 20"]
+    docs = documents(spark, [(i, t, None, None, 0, "", "", "") for i, t in enumerate(texts)])
+    got = {r["doc_id"]: [r["text"][s["start"]:s["end"]] for s in r["personal_data"]]
+           for r in personal_data(docs).collect()}
+    assert got == {0: ["123-45-6789", "987-65-4321", "123-45-6780", "123-45-6781"], 1: ["123-45-6789"],
+                   2: ["DE89 3704 0044 0532 0130 00"], 3: ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]}
+
+
 def test_span_filters_keep_every_odd_row(spark):
     docs = documents(spark)
     for found in (personal_data(docs), secrets.secret_spans(docs)):
