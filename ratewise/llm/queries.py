@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.llm.collocations import collocations
 from ratewise.llm.decontamination import find_leaks, leaked_words
 from ratewise.llm.language import fit_languages, identify_languages
 from ratewise.llm.main_text import extract_main_text
@@ -19,6 +20,7 @@ from ratewise.llm.quality import fit_label_model, quality_metrics
 from ratewise.llm.secrets import secret_spans
 from ratewise.llm.sharding import interleave
 from ratewise.llm.suffix_tree import add_rare, fit_suffix_tree, score_common
+from ratewise.llm.url_filter import judge_urls
 from ratewise.llm.word_frequencies import count_tokens, unigram_scores
 from ratewise.session import checkpoint_root
 from ratewise.sources.tables import read_table
@@ -144,3 +146,22 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_rare(scored, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens",
         F.col("unigram_score").alias("base_score"), F.col("log10_probability").alias("score"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most telling phrases of two or three words of each language."""
+    checkpoint_root(spark)
+    return collocations(read_table(spark, data_dir, "documents").select("lang", "text"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of each page is allowed.
+
+    A page counts as labelled if the document with its id is: bad if that is toxic or of low quality.
+    """
+    checkpoint_root(spark)
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labels = read_table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("toxic") == 1) | (F.col("quality") == 0)).alias("bad"))
+    judged = judge_urls(pages.join(labels, "page_id", "left"), F.col("bad"))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
