@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import sys
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,22 +40,33 @@ def runs(text: bytes, longest: int) -> Iterator[bytes]:
             yield b" ".join(words[start:])
 
 
-def count_runs(docs: DataFrame, longest: int, text: str = "text", part: str = "lang", unnamed: str = "und",
-               held: int = 400_000) -> DataFrame:
-    """``(part, size, phrase, n)``: runs of words and their number in each part, ``size`` words long.
+def _bucket(run: bytes, buckets: int) -> int:
+    """The bucket of all runs that begin with the same two words."""
+    words = run.split(b" ", 2)
+    return crc32(words[1], crc32(words[0])) % buckets if len(words) > 1 else crc32(run) % buckets
 
-    A task holds at most about ``held`` different runs, plus those of one text, at a time.
+
+def gather_runs(docs: DataFrame, longest: int, buckets: int, text: str, part: str, unnamed: str,
+                held: int = 400_000) -> DataFrame:
+    """``(part, bucket, runs, times)``: runs of words, one a line, and how often each occurs.
+
+    A task holds at most about ``held`` different runs, plus those of one text, and sends what it has
+    for a bucket as one row.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, Counter[bytes]] = defaultdict(Counter)
 
         def flush() -> Iterator[pa.RecordBatch]:
             for name, counted in found.items():
-                if counted:
-                    yield pa.record_batch({
-                        "part": pa.array([name] * len(counted), pa.string()),
-                        "phrase": pa.array(list(counted), pa.binary()).cast(pa.string()),
-                        "n": pa.array(list(counted.values()), pa.int64())})
+                lines, times = defaultdict(list), defaultdict(list)
+                for run, n in counted.items():
+                    bucket = _bucket(run, buckets)
+                    lines[bucket].append(run)
+                    times[bucket].append(n)
+                yield pa.record_batch({
+                    "part": pa.array([name] * len(lines), pa.string()), "bucket": pa.array(list(lines), pa.int32()),
+                    "runs": pa.array([b"\n".join(x) for x in lines.values()], pa.binary()).cast(pa.string()),
+                    "times": pa.array(list(times.values()), pa.list_(pa.int32()))})
             found.clear()
 
         for batch in batches:
@@ -65,30 +78,56 @@ def count_runs(docs: DataFrame, longest: int, text: str = "text", part: str = "l
 
     texts = docs.select(F.coalesce(F.col(f"`{part}`").cast("string"), F.lit(unnamed)).alias("part"),
                         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
-    size = F.length("phrase") - F.length(F.translate("phrase", " ", "")) + 1
-    return (texts.mapInArrow(count, "part string, phrase string, n long")
-            .groupBy("part", "phrase").agg(F.sum("n").alias("n"))
-            .select("part", size.alias("size"), "phrase", "n"))
-
-
-def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text: str = "text",
-                  part: str = "lang", unnamed: str = "und") -> DataFrame:
+    return texts.mapInArrow(count, "part string, bucket int, runs string, times array<int>")
+
+
+def _summed(phrase: pa.Array, n: pa.Array) -> tuple[pa.Array, pa.Array]:
+    sums = pa.table({"phrase": phrase, "n": n}).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+    return sums["phrase"].combine_chunks(), sums["n_sum"].combine_chunks()
+
+
+def _flow(longest: int, least: int) -> Callable[[pa.Table], pa.Table]:
+    """Counts of a bucket's phrases; those of two words and more are complete there."""
+
+    def fold(rows: pa.Table) -> pa.Table:
+        phrase, n = _summed(pc.split_pattern(rows["runs"].combine_chunks(), "\n").flatten(),
+                            rows["times"].combine_chunks().flatten().cast(pa.int64()))
+        out = []
+        for size in range(longest, 0, -1):
+            whole = pc.equal(pc.count_substring(phrase, " "), size - 1)
+            full, times = phrase.filter(whole), n.filter(whole)
+            frequent = pc.greater_equal(times, least if size > 1 else 1)
+            out.append(pa.table({"size": pa.array([size] * frequent.true_count, pa.int32()),
+                                 "phrase": full.filter(frequent), "n": times.filter(frequent)}))
+            if size > 1:
+                # Edges flow into the run one word shorter, where they meet runs that ended a piece.
+                begin = pc.split_pattern(full, " ", max_splits=1, reverse=True).flatten()
+                begin = begin.take(pa.array(range(0, len(begin), 2), pa.int64()))
+                ended = pc.invert(whole)
+                phrase, n = _summed(pa.concat_arrays([phrase.filter(ended), begin]),
+                                    pa.concat_arrays([n.filter(ended), times]))
+        table = pa.concat_tables(out)
+        return table.add_column(0, "part", pa.array([rows["part"][0].as_py()] * table.num_rows, pa.string()))
+
+    return fold
+
+
+def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10, text: str = "text", part: str = "lang",
+                  unnamed: str = "und", bucket_bytes: int = 1 << 24) -> DataFrame:
     """``(part, size, phrase, n)`` for all phrases of up to ``longest`` words that occur ``least`` times.
 
-    The empty phrase, of size 0, holds the number of all words of a part.
+    The empty phrase, of size 0, holds the number of all words of a part. Runs that begin with the same
+    two words meet in one bucket, for about ``bucket_bytes`` of text each; only single words are summed
+    up over buckets.
     """
-    counts = count_runs(docs, longest, text, part, unnamed)
-    for size in range(longest, 0, -1):
-        # Runs of this size are complete now. They flow into the run that is one word shorter, where
-        # they meet those that ended a piece.
-        complete = F.col("size") == size
-        begin = F.struct(F.lit(size - 1).alias("size"),
-                         F.substring_index("phrase", " ", size - 1).alias("phrase"), "n")
-        stay = F.when(~complete | (F.col("n") >= least), F.struct("size", "phrase", "n"))
-        counts = (counts.select("part", F.explode(F.array_compact(F.array(F.when(complete, begin), stay)))
-                                .alias("run"))
-                  .groupBy("part", "run.size", "run.phrase").agg(F.sum("run.n").alias("n")))
-    return counts.where((F.col("n") >= least) | (F.col("size") == 0))
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")))).first()[0] or 0
+    gathered = gather_runs(docs, longest, 1 + size // bucket_bytes, text, part, unnamed)
+    flows = gathered.groupBy("part", "bucket").applyInArrow(
+        _flow(longest, least), "part string, size int, phrase string, n long")
+    counts = flows.groupBy("part", "size", "phrase").agg(F.sum("n").alias("n")).checkpoint()
+    words = counts.where(F.col("size") == 1).groupBy("part").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= least).unionByName(
+        words.select("part", F.lit(0).alias("size"), F.lit("").alias("phrase"), "n"))
 
 
 def merge_into_longer(phrases: DataFrame, share: int = 50) -> DataFrame:
