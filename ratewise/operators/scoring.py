@@ -7,25 +7,27 @@ Design for scale
   one group against one block. Both are bounded, so a task's memory does not grow with the data,
   and neither users nor items pass through the driver. No user-item pair becomes a row before
   the cut.
-* Inside a task, Arrow columns become NumPy matrices without a copy per row, and only the best
-  ``depth`` items per user leave it, where ``depth`` is ``k`` plus the number of items excluded
-  for that user. At most that many candidates can be removed by the exclusion, so the final
-  answer is exact without capping anything.
+* Items excluded for a user (already seen) travel to the task that scores the two, and are struck
+  out there. Inside a task, Arrow columns become NumPy matrices without a copy per row, and only the
+  best ``k`` items per user leave it, however many the user has seen.
 * Candidates within a tiny tolerance of the cut-off are kept as well and every kept pair is
   re-scored as a left-to-right double sum, so ties and rounding never change the result.
-* Exclusion is a left-anti join on ``(user, item)`` and the final cut is ``row_number <= k``.
+* The final cut is ``row_number <= k``.
 * For one user or a small cohort the (size-checked) users are broadcast instead and the catalogue
-  is scored where it lies, without a shuffle.
+  is scored where it lies, without a shuffle. There each user keeps ``k`` items plus as many as are
+  excluded for it, and a left-anti join takes those out.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ def _exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _vectors(features, dim: int) -> np.ndarray:
+def vectors(features, dim: int) -> np.ndarray:
     """An Arrow list column, all of length ``dim``, as a float64 matrix."""
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
@@ -66,11 +68,13 @@ def _vectors(features, dim: int) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(features), dim)
 
 
-def _best_pairs(u: np.ndarray, depths: np.ndarray, v: np.ndarray, tolerance: float
+def _best_pairs(u: np.ndarray, depths: np.ndarray, v: np.ndarray, tolerance: float,
+                out: tuple[np.ndarray, np.ndarray] | None = None
                 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per row of ``u`` its ``depth`` best rows of ``v`` (plus near ties): rows, columns, scores.
 
-    Works in chunks so that at most ``MAX_SCORE_CELLS`` scores are held at once.
+    ``out`` holds rows (ascending) and columns of pairs that do not count. Works in chunks so that at
+    most ``MAX_SCORE_CELLS`` scores are held at once.
     """
     n_items = len(v)
     if n_items == 0:
@@ -80,11 +84,14 @@ def _best_pairs(u: np.ndarray, depths: np.ndarray, v: np.ndarray, tolerance: flo
     for lo in range(0, len(u), step):
         chunk, depth = u[lo:lo + step], depths[lo:lo + step]
         scores = chunk @ v.T
+        if out is not None:
+            first, end = np.searchsorted(out[0], (lo, lo + len(chunk)))
+            scores[out[0][first:end] - lo, out[1][first:end]] = -np.inf
         deepest = int(depth.max())
         top = np.sort(np.partition(scores, n_items - deepest, axis=1)[:, n_items - deepest:], axis=1)
         cut = top[np.arange(len(depth)), deepest - depth]
         cut = cut - tolerance * (1.0 + np.abs(cut))
-        rows, cols = np.nonzero(scores >= cut[:, None])
+        rows, cols = np.nonzero((scores >= cut[:, None]) & (scores > -np.inf))
         yield rows + lo, cols, _exact_scores(chunk[rows], v[cols])
 
 
@@ -103,17 +110,30 @@ def _keep_best(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, depths:
     return rows[keep], items[keep], scores[keep]
 
 
-def _grid_scorer(dim: int, tolerance: float):
+def split_group(rows: pa.Table, items: pa.Table) -> tuple[pa.Table, tuple[np.ndarray, np.ndarray]]:
+    """The users of a group, and the places (user row ascending, item row) of pairs to leave out."""
+    excluded = pc.is_valid(rows["excluded"])
+    users, pairs = rows.filter(pc.invert(excluded)), rows.filter(excluded)
+    at = pc.index_in(pairs["user_id"], value_set=users["user_id"].combine_chunks())
+    cols = pc.index_in(pairs["excluded"], value_set=items["item_id"].combine_chunks())
+    both = pc.and_(pc.is_valid(at), pc.is_valid(cols))
+    at, cols = at.filter(both).to_numpy(), cols.filter(both).to_numpy()
+    order = np.argsort(at, kind="stable")
+    return users, (at[order], cols[order])
+
+
+def _grid_scorer(dim: int, k: int, tolerance: float):
     """Scores one group of users against one block of items."""
 
-    def score(users: pa.Table, items: pa.Table) -> pa.Table:
+    def score(rows: pa.Table, items: pa.Table) -> pa.Table:
         parts = []
+        users, out = split_group(rows, items)
         if users.num_rows and items.num_rows:
             user_ids, item_ids = users["user_id"], items["item_id"]
-            for rows, cols, scores in _best_pairs(
-                    _vectors(users["features"], dim), users["depth"].to_numpy(),
-                    _vectors(items["features"], dim), tolerance):
-                parts.append(pa.table({"user_id": user_ids.take(pa.array(rows)),
+            for at, cols, scores in _best_pairs(
+                    vectors(users["features"], dim), np.full(len(user_ids), k),
+                    vectors(items["features"], dim), tolerance, out):
+                parts.append(pa.table({"user_id": user_ids.take(pa.array(at)),
                                        "item_id": item_ids.take(pa.array(cols)),
                                        "score": scores}))
         if parts:
@@ -136,7 +156,7 @@ def _cohort_scorer(cohort, dim: int, tolerance: float):
         best = (np.zeros(0, np.int64), np.zeros(0, object), np.zeros(0))
         for batch in batches:
             ids = batch.column("item_id").to_numpy(zero_copy_only=False)
-            for rows, cols, scores in _best_pairs(u, depths, _vectors(batch.column("features"), dim),
+            for rows, cols, scores in _best_pairs(u, depths, vectors(batch.column("features"), dim),
                                                   tolerance):
                 merged = [np.concatenate(pair) for pair in zip(best, (rows, ids[cols], scores))]
                 best = _keep_best(*merged, depths, tolerance)
@@ -150,12 +170,24 @@ def _cohort_scorer(cohort, dim: int, tolerance: float):
 
 def _score_cohort(users: pa.Table, catalogue: DataFrame, dim: int, tolerance: float) -> DataFrame:
     cohort = catalogue.sparkSession.sparkContext.broadcast(
-        (users["user_id"].to_numpy(), _vectors(users["features"], dim), users["depth"].to_numpy()))
+        (users["user_id"].to_numpy(), vectors(users["features"], dim), users["depth"].to_numpy()))
     return catalogue.mapInArrow(_cohort_scorer(cohort, dim, tolerance), CANDIDATE_SCHEMA)
 
 
-def _score_grid(users: DataFrame, catalogue: DataFrame, dim: int, groups: int, blocks: int,
-                tolerance: float) -> DataFrame:
+def grid_size(n_users: int, n_items: int, max_block_items: int, cores: int) -> tuple[int, int]:
+    """Groups of users and blocks of items that keep both small and the cores busy."""
+    blocks = max(1, math.ceil(n_items / max_block_items))
+    spread = min(2 * cores, n_users // MIN_GROUP_USERS)
+    return max(1, math.ceil(n_users / MAX_GROUP_USERS), math.ceil(spread / blocks)), blocks
+
+
+def score_grid(users: DataFrame, catalogue: DataFrame, exclude: DataFrame | None, groups: int, blocks: int,
+               task: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``task`` once for each group of users and block of the catalogue.
+
+    Its first table holds ``(user_id, features, excluded)``: the group's users, and a row without
+    features for each item of the block that a user must not get (see ``split_group``).
+    """
     def part(column: str, n: int):
         return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
 
@@ -164,27 +196,34 @@ def _score_grid(users: DataFrame, catalogue: DataFrame, dim: int, groups: int, b
 
     # Twice as many partitions as cells, so that few cells share a task.
     tasks = 2 * groups * blocks
-    left = (users.withColumn("_group", part("user_id", groups)).withColumn("_block", every(blocks))
-            .repartition(tasks, "_group", "_block"))
+    left = users.withColumn("excluded", F.lit(None).cast("string")).withColumn("_block", every(blocks))
+    if exclude is not None:
+        pairs = exclude.select("user_id", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
+                               F.col("item_id").alias("excluded"), part("item_id", blocks).alias("_block"))
+        left = left.unionByName(pairs)
+    left = left.withColumn("_group", part("user_id", groups)).repartition(tasks, "_group", "_block")
     right = (catalogue.withColumn("_block", part("item_id", blocks))
              .withColumn("_group", every(groups)).repartition(tasks, "_group", "_block"))
     return (left.groupBy("_group", "_block").cogroup(right.groupBy("_group", "_block"))
-            .applyInArrow(_grid_scorer(dim, tolerance), CANDIDATE_SCHEMA))
+            .applyInArrow(task, schema))
 
 
-def _lengths(vectors: DataFrame) -> dict[int, int]:
-    """Number of vectors of each length."""
-    sizes = vectors.where(F.col("features").isNotNull()).groupBy(F.size("features").alias("n"))
-    return {row["n"]: row["count"] for row in sizes.count().collect()}
+def usual_length(items: DataFrame) -> tuple[int, int]:
+    """The most common vector length of a catalogue (ties: the longer one) and its number of items."""
+    sizes = items.where(F.col("features").isNotNull()).groupBy(F.size("features").alias("n"))
+    lengths = {row["n"]: row["count"] for row in sizes.count().collect()}
+    dim = max(lengths, key=lambda n: (lengths[n], n), default=0)
+    if others := sum(lengths.values()) - lengths.get(dim, 0):
+        logging.getLogger(__name__).warning(
+            "%d items are left out: their vectors are not %d numbers long like most", others, dim)
+    return dim, lengths.get(dim, 0)
 
 
 def _candidates(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame | None,
                 max_block_items: int, few_users: bool, tolerance: float) -> DataFrame:
-    """Per user at least its ``k`` best items that are not excluded, among others; unordered."""
+    """Per user at least its ``k`` best items that are not excluded; unordered."""
     spark = users.sparkSession
-    lengths = _lengths(items)
-    # The most common length of the catalogue (ties: the longer one) holds in both plans.
-    dim = max(lengths, key=lambda n: (lengths[n], n), default=0)
+    dim, n_items = usual_length(items)
     usable = F.size("features") == F.lit(dim)
     users = users.select("user_id", "features").where(usable)
     # New column identities, as users and items may come from one frame.
@@ -192,23 +231,20 @@ def _candidates(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame |
                                            F.col("features").alias("features"))
     if dim == 0:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    if exclude is None:
-        deep = users.withColumn("depth", F.lit(k).cast("long"))
-    else:
-        per_user = exclude.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-        deep = users.join(per_user, "user_id", "left").select(
-            "user_id", "features", (F.lit(k) + F.coalesce("_n", F.lit(0))).alias("depth"))
     if few_users:
+        deep = users.withColumn("depth", F.lit(k).cast("long"))
+        if exclude is not None:
+            per_user = exclude.distinct().groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+            deep = users.join(per_user, "user_id", "left").select(
+                "user_id", "features", (F.lit(k) + F.coalesce("_n", F.lit(0))).alias("depth"))
         head = deep.limit(DEFAULT_MAX_BLOCK_USERS + 1).toArrow()
         if head.num_rows == 0:
             return spark.createDataFrame([], CANDIDATE_SCHEMA)
         if head.num_rows <= DEFAULT_MAX_BLOCK_USERS:
-            return _score_cohort(head, catalogue, dim, tolerance)
-    n_users = users.count()
-    blocks = math.ceil(lengths[dim] / max_block_items)
-    spread = min(2 * spark.sparkContext.defaultParallelism, n_users // MIN_GROUP_USERS)
-    groups = max(1, math.ceil(n_users / MAX_GROUP_USERS), math.ceil(spread / blocks))
-    return _score_grid(deep, catalogue, dim, groups, blocks, tolerance)
+            found = _score_cohort(head, catalogue, dim, tolerance)
+            return found if exclude is None else exclude_pairs(found, exclude)
+    groups, blocks = grid_size(users.count(), n_items, max_block_items, spark.sparkContext.defaultParallelism)
+    return score_grid(users, catalogue, exclude, groups, blocks, _grid_scorer(dim, k, tolerance), CANDIDATE_SCHEMA)
 
 
 def top_k_by_dot_product(users: DataFrame, items: DataFrame, k: int,
@@ -218,7 +254,7 @@ def top_k_by_dot_product(users: DataFrame, items: DataFrame, k: int,
     """Exact per-user top-k ``(user_id, rank, item_id, score)`` over all scorable items.
 
     ``users``: ``(user_id, features)``; ``items``: ``(item_id, features)``, ids unique. Vectors
-    that are null or not of the catalogue's most common length cannot be scored. ``exclude``
+    that are null or not of the catalogue's most common length cannot be scored; such items are logged. ``exclude``
     holds ``(user_id, item_id)`` pairs that must not be recommended (seen items). Order: score
     descending, ties by item id descending; ranks are 1..n without gaps. ``decimals`` rounds
     scores before they are ranked. ``few_users`` broadcasts the users if they are at most
@@ -228,10 +264,8 @@ def top_k_by_dot_product(users: DataFrame, items: DataFrame, k: int,
         raise ValueError(f"k must be at least 1, got {k}")
     tolerance = TOLERANCE if decimals is None else max(TOLERANCE, 2 * 10.0 ** -decimals)
     if exclude is not None:
-        exclude = exclude.select("user_id", "item_id").distinct()
+        exclude = exclude.select("user_id", "item_id")
     found = _candidates(users, items, k, exclude, max_block_items, few_users, tolerance)
-    if exclude is not None:
-        found = exclude_pairs(found, exclude)
     if decimals is not None:
         found = found.withColumn("score", F.round("score", decimals))
     return top_k_per_group(found, k).select("user_id", "rank", "item_id", "score")

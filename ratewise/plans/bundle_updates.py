@@ -17,7 +17,7 @@ from ratewise.operators.indexing import global_index
 from ratewise.operators.scoring import top_k_by_dot_product
 from ratewise.session import run_folder
 from ratewise.sources.bundle import load_bundle
-from ratewise.sources.reviews import current_ratings, seen_items
+from ratewise.sources.reviews import seen_items, training_ratings
 from ratewise.sources.tables import read_table
 
 # Task functions of this module travel by value, so executors need only NumPy and PyArrow.
@@ -76,7 +76,7 @@ def top_up_bundle(spark: SparkSession, data_dir: str, k: int = 10, weight: float
     have one; known vectors stay as they are. The bundle of old and new ids is written for serving.
     """
     bundle, reviews = load_bundle(spark, data_dir), read_table(spark, data_dir, "reviews")
-    ratings = current_ratings(reviews)
+    ratings = training_ratings(reviews)
     users, items = bundle.users(), bundle.items()
 
     def missing(column: str, own: DataFrame, other: str, others: DataFrame, index_map: DataFrame,

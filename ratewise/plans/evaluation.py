@@ -12,6 +12,7 @@ scoring: a scorable user has one exactly when its history does not cover every s
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,10 +21,13 @@ from pyspark.sql import functions as F
 from ratewise.functions import dot_product, hash_fraction
 from ratewise.operators.frames import count_part, part, tagged_union
 from ratewise.operators.metrics import mean_metrics, per_user_metrics, rating_errors
+from ratewise.operators.popularity import popular_unseen
+from ratewise.operators.resampling import mean_differences
 from ratewise.operators.scoring import top_k_by_dot_product
 from ratewise.plans.ratings import DEFAULT_CUTOFF, POSITIVE_THRESHOLD, cutoff_literal
 from ratewise.sources.bundle import Bundle, load_bundle
-from ratewise.sources.reviews import current_ratings
+from ratewise.session import checkpoint_root
+from ratewise.sources.reviews import current_ratings, training_ratings
 from ratewise.sources.tables import read_table
 
 
@@ -62,10 +66,11 @@ class Evaluation:
 
 def prepare_evaluation(spark: SparkSession, data_dir: str, k: int = 10,
                        cutoff: dt.datetime = DEFAULT_CUTOFF,
-                       threshold: float = POSITIVE_THRESHOLD) -> Evaluation:
+                       threshold: float = POSITIVE_THRESHOLD,
+                       ratings_of: Callable[..., DataFrame] = current_ratings) -> Evaluation:
     """History/truth split at ``cutoff``; recommendations are computed per need."""
     bundle = load_bundle(spark, data_dir)
-    ratings = current_ratings(read_table(spark, data_dir, "reviews"), ["review_date"])
+    ratings = ratings_of(read_table(spark, data_dir, "reviews"), ["review_date"])
     cut = cutoff_literal(cutoff)
     history = ratings.where(F.col("review_date") < cut)
     later = ratings.where(F.col("review_date") >= cut)
@@ -199,3 +204,40 @@ def bundle_rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = (ratings.join(users, "user_id").join(items, "item_id")
               .select("rating", dot_product("_uf", "_if").alias("score")))
     return rating_errors(scored)
+
+
+def weighted_recall(recs: DataFrame, truth: DataFrame) -> DataFrame:
+    """``(user_id, rare_recall)``: the part of each user's truth ``weight`` that was recommended."""
+    hit = recs.select("user_id", "item_id").withColumn("_hit", F.lit(1))
+    return (truth.join(hit, ["user_id", "item_id"], "left").groupBy("user_id")
+            .agg((F.sum(F.when(F.col("_hit") == 1, F.col("weight")).otherwise(F.lit(0.0)))
+                  / F.sum("weight")).alias("rare_recall")))
+
+
+def model_versus_popularity(spark: SparkSession, data_dir: str, k: int = 10, few: int = 10) -> DataFrame:
+    """Whether the bundle ranks better than simply recommending what is popular, and how surely.
+
+    One row per metric with both means over the same users, their difference and its 95% interval.
+    ``rare_recall`` is recall with truth weighted against popularity, so that hits anyone could guess
+    count less; items with fewer than ``few`` earlier ratings weigh alike.
+    """
+    checkpoint_root(spark)
+    ev = prepare_evaluation(spark, data_dir, k, ratings_of=training_ratings)
+    counts = ev.history.groupBy("item_id").agg(F.count(F.lit(1)).alias("cnt")).checkpoint()
+    scorable = ev.bundle.items().select("item_id").join(counts, "item_id", "left").fillna(0, ["cnt"])
+    users = ev.truth.select("user_id").distinct().join(ev.bundle.users(), "user_id", "left_semi")
+    weight = 1 / F.greatest(F.lit(few), F.coalesce("cnt", F.lit(0)))
+    truth = (ev.truth.join(counts, "item_id", "left").select("user_id", "item_id", weight.alias("weight"))
+             .checkpoint())
+    lists = {"model": ev.recs, "popular": popular_unseen(users, scorable, ev.history, k)}
+    columns = {"precision": "precision", "recall": "recall", "ndcg": "ndcg", "map": "ap",
+               "rare_recall": "rare_recall"}
+    sides = []
+    for side, recs in lists.items():
+        recs = recs.select("user_id", "rank", "item_id").checkpoint()
+        sides.append(per_user_metrics(recs, truth, k).join(weighted_recall(recs, truth), "user_id")
+                     .select("user_id", *[F.col(c).alias(f"{side}_{name}") for name, c in columns.items()]))
+    rows = mean_differences(sides[0].join(sides[1], "user_id"), "user_id",
+                            {name: (f"model_{name}", f"popular_{name}") for name in columns})
+    return spark.createDataFrame(rows, "metric string, model double, popular double, difference double, "
+                                       "low double, high double, users bigint")

@@ -1,16 +1,21 @@
 """Reports for the team running the recommender: catalogue coverage of the served lists,
-reviewer activity and business rating summaries."""
+reviewer activity, and plain and fair ratings of businesses."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import trim_space
+from ratewise.operators import sinks
+from ratewise.operators.distinct_counts import daily_summaries, rolling_months
 from ratewise.operators.frames import count_part, part, tagged_union
+from ratewise.operators.rating_levels import rating_levels
 from ratewise.plans.ratings import POSITIVE_THRESHOLD
 from ratewise.plans.serving import unseen_recommendations
+from ratewise.session import checkpoint_root, run_folder
 from ratewise.sources.bundle import load_bundle
-from ratewise.sources.reviews import current_ratings
+from ratewise.sources.reviews import current_ratings, training_ratings
 from ratewise.sources.tables import read_table
 
 
@@ -65,3 +70,29 @@ def business_rating_summary(spark: SparkSession, data_dir: str,
     return (stats.join(meta, "item_id", "left")
             .select(F.col("item_id").alias("business_id"), "name", "city", "cnt", "mean_rating",
                     "std_rating", "positive_share"))
+
+
+def fair_rating_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each business is apart from how lenient its reviewers are, and the reverse."""
+    checkpoint_root(spark)
+    return rating_levels(training_ratings(read_table(spark, data_dir, "reviews")))
+
+
+def active_reviewers_by_city(spark: SparkSession, data_dir: str, months: int = 12, out_dir: str | None = None
+                             ) -> DataFrame:
+    """For each city and month the estimated number of different reviewers of the last 12 months.
+
+    Daily summaries per city are written first; ``operators.distinct_counts`` answers any other period
+    from them without the reviews.
+    """
+    reviews = read_table(spark, data_dir, "reviews")
+    cities = read_table(spark, data_dir, "businesses").select(
+        "business_id", trim_space(F.lower("city")).alias("city_key"))
+    day = F.to_date(F.to_utc_timestamp("review_date", F.current_timezone())).alias("day")
+    # One row per reviewer, business and day is enough, however often they wrote.
+    visits = reviews.select("user_id", "business_id", day).dropna().distinct()
+    path = sinks.write_parquet(daily_summaries(visits.join(cities, "business_id"), "city_key", "user_id", "day"),
+                               out_dir or run_folder(spark, "daily_reviewers"))
+    last = reviews.select(day).agg(F.max("day")).first()[0]
+    return (rolling_months(spark.read.parquet(path), "city_key", "day", months, last)
+            .withColumnRenamed("members", "reviewers"))

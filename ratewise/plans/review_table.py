@@ -1,11 +1,8 @@
 """The current-review table, maintained by batch upserts keyed by ``review_id``.
 
-The table is a log of upsert batches plus snapshots (the same layout the review stream writes).
-An upsert appends its rows, reduced to the latest version per review, as the next batch: its
-cost follows the batch, not the table. The current table is the latest version of each review
-over the newest snapshot and the batches after it, so an older version never overwrites a
-newer one and re-applying a batch changes nothing. Every ``compact_every`` upserts a new
-snapshot is written, which keeps reads bounded. Nothing is ever deleted.
+The table is a Parquet folder of delivered versions, and the current version of a review is the one
+loaded last. So an upsert only appends its rows: it costs as much as the batch, an older version never
+replaces a newer one, and applying a batch again, or parts of it, changes nothing.
 """
 
 from __future__ import annotations
@@ -13,35 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.session import run_folder
+from ratewise.sources.reviews import current_reviews
 from ratewise.sources.tables import read_table
-from ratewise.streaming.reviews import (REVIEW_COLUMNS, append_review_batch, compact_review_table,
-                                        last_batch_id, read_review_table)
+from ratewise.streaming.reviews import REVIEW_COLUMNS, read_review_table
 
 
-def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    """The number of the newest upsert batch (None before the first)."""
-    return last_batch_id(spark, table_dir)
-
-
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table (an empty frame before the first upsert)."""
-    return read_review_table(spark, table_dir)
-
-
-def upsert_reviews(spark: SparkSession, table_dir: str, updates: DataFrame,
-                   compact_every: int = 8) -> int:
-    """Merge ``updates`` into the table as the next batch; returns the batch number."""
-    last = last_batch_id(spark, table_dir)
-    batch_id = 0 if last is None else last + 1
-    append_review_batch(table_dir, updates.select(*REVIEW_COLUMNS), batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        compact_review_table(spark, table_dir)
-    return batch_id
+def upsert_reviews(table_dir: str, updates: DataFrame) -> None:
+    """Merge ``updates``, reduced to the latest version of each review, into the table."""
+    current_reviews(updates.select(*REVIEW_COLUMNS)).select(*REVIEW_COLUMNS).write.mode("append").parquet(table_dir)
 
 
 def review_upsert_current(spark: SparkSession, data_dir: str, table_dir: str | None = None
                           ) -> DataFrame:
     """Apply every delivered review row as an upsert into the current-review table."""
     table_dir = table_dir or run_folder(spark, "current_reviews")
-    upsert_reviews(spark, table_dir, read_table(spark, data_dir, "reviews"))
-    return read_current(spark, table_dir)
+    upsert_reviews(table_dir, read_table(spark, data_dir, "reviews"))
+    return read_review_table(spark, table_dir)

@@ -20,7 +20,7 @@ from ratewise.plans.training import SavedRun, load_run, prepare_training_data, r
 from ratewise.session import run_folder
 from ratewise.sources.bundle import Bundle, bundle_from_frames
 from ratewise.sources.cohort import clean_user_list
-from ratewise.sources.reviews import current_ratings
+from ratewise.sources.reviews import training_ratings
 from ratewise.sources.tables import read_table
 
 # The parameter sets that are trained and compared before one is published.
@@ -120,7 +120,7 @@ def publish_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Best is the highest NDCG, then precision, then the smallest name. Returns one row per run.
     """
     root = out_dir or run_folder(spark, "candidates")
-    data = prepare_training_data(current_ratings(read_table(spark, data_dir, "reviews")))
+    data = prepare_training_data(training_ratings(read_table(spark, data_dir, "reviews")))
     try:
         for name, params in CANDIDATE_RUNS.items():
             run_training(spark, data.rows, f"{data_dir}/reviews.parquet", params,

@@ -15,12 +15,14 @@ from ratewise.functions import categories_array, dot_product
 from ratewise.operators.ranking import (blend_popularity, exclude_pairs, nest_recommendations,
                                         rec_order, renumber, top_k_per_group)
 from ratewise.operators.scoring import top_k_by_dot_product
+from ratewise.operators.variety import varied_top_k
 from ratewise.operators import popularity as pop_ops
 from ratewise.operators import sinks
-from ratewise.session import run_folder
+from ratewise.plans.ratings import POSITIVE_THRESHOLD
+from ratewise.session import checkpoint_root, run_folder
 from ratewise.sources.bundle import Bundle, load_bundle
 from ratewise.sources.cohort import clean_user_list
-from ratewise.sources.reviews import current_ratings, seen_items
+from ratewise.sources.reviews import current_ratings, seen_items, training_ratings
 from ratewise.sources.tables import read_optional_table, read_table
 
 REC_SCHEMA = "user_id string, rank int, item_id string, score double"
@@ -387,3 +389,45 @@ def cohort_recs_with_fallback(spark: SparkSession, data_dir: str, k: int = 10,
     popular = (pop_ops.popular_unseen(cold, popularity, seen, k)
                .withColumn("source", F.lit("popular")))
     return model.unionByName(popular)
+
+
+def varied_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Top-k unseen businesses per user in which each pick weighs its score against its likeness to
+    earlier picks, by category."""
+    bundle, reviews = _inputs(spark, data_dir)
+    kinds = read_table(spark, data_dir, "businesses").select(
+        F.col("business_id").alias("item_id"), categories_array("categories").alias("keywords"))
+    return varied_top_k(bundle.users(), bundle.items().join(kinds, "item_id", "left"), k, seen_items(reviews))
+
+
+def explained_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The batch recommendations, each with the liked business most similar to it as its reason.
+
+    Similarity is the cosine of the two businesses' factors, rounded to 6 decimals. Recommendations of
+    users who like no business of the bundle stay without a reason.
+    """
+    checkpoint_root(spark)
+    bundle, reviews = _inputs(spark, data_dir)
+    items = bundle.items()
+    recs = unseen_recommendations(bundle, reviews, k).checkpoint()
+    length = F.sqrt(dot_product("features", "features"))
+    units = (items.withColumn("_length", length).where(F.col("_length") > 0)
+             .select("item_id", "features", "_length").checkpoint())
+
+    def vectors(pairs: DataFrame, prefix: str) -> DataFrame:
+        return pairs.join(units.select(F.col("item_id"), F.struct("features", "_length").alias(prefix)), "item_id")
+
+    liked = (training_ratings(reviews).where(F.col("rating") >= POSITIVE_THRESHOLD)
+             .select("user_id", "item_id").distinct())
+    reasons = vectors(liked, "_liked").withColumnRenamed("item_id", "reason_id")
+    cosine = F.round(dot_product("_item.features", "_liked.features")
+                     / (F.col("_item._length") * F.col("_liked._length")), 6)
+    best = (vectors(recs.select("user_id", "item_id"), "_item").join(reasons, "user_id")
+            .groupBy("user_id", "item_id").agg(F.max(F.struct(cosine.alias("similarity"), "reason_id")).alias("_why")))
+    names = item_names(read_table(spark, data_dir, "businesses"))
+    return (recs.join(best, ["user_id", "item_id"], "left")
+            .select("user_id", "rank", "item_id", "score", "_why.reason_id", "_why.similarity")
+            .join(names.withColumnRenamed("name", "item_name"), "item_id", "left")
+            .join(names.select(F.col("item_id").alias("reason_id"), F.col("name").alias("reason_name")),
+                  "reason_id", "left")
+            .select("user_id", "rank", "item_id", "item_name", "score", "reason_id", "reason_name", "similarity"))

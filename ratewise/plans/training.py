@@ -35,7 +35,7 @@ from ratewise.operators.split import exact_fraction_split, per_user_split
 from ratewise.plans.movies import silver_ratings
 from ratewise.plans.ratings import POSITIVE_THRESHOLD
 from ratewise.session import run_folder
-from ratewise.sources.reviews import current_ratings
+from ratewise.sources.reviews import training_ratings
 from ratewise.sources.tables import read_table
 
 # Grid of the hyper-parameter sweep, in grid order: rank x regParam, 10 iterations.
@@ -215,7 +215,9 @@ def run_training(spark: SparkSession, ratings: DataFrame, in_path: str,
         if saved:
             model, params, mean = saved.model, saved.params, saved.mean
         else:
-            mean = data.train.agg(F.avg("rating")).first()[0] or 0.0
+            mean = data.train.agg(F.avg("rating")).first()[0]
+            if mean is None:
+                raise ValueError(f"no ratings to train on in {in_path}: no user has enough of them")
             model = fit_als(data.train.withColumn("rating", F.col("rating") - F.lit(mean)), params)
             model.write().save(f"{run_dir}/model")
             artifacts["model"] = f"{run_dir}/model"
@@ -273,7 +275,7 @@ def _run_row(spark: SparkSession, record: dict, with_ranking: bool = True) -> Da
 
 def train_als_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Full training run on current review ratings; returns the run's counts and quality."""
-    ratings = current_ratings(read_table(spark, data_dir, "reviews"))
+    ratings = training_ratings(read_table(spark, data_dir, "reviews"))
     record = run_training(spark, ratings, f"{data_dir}/reviews.parquet", run_dir=run_dir)
     return _run_row(spark, record)
 
@@ -281,7 +283,7 @@ def train_als_run(spark: SparkSession, data_dir: str, run_dir: str | None = None
 def train_als_run_regularised(spark: SparkSession, data_dir: str, run_dir: str | None = None
                               ) -> DataFrame:
     """The full training run with a regularisation of 0.1, on the same split."""
-    ratings = current_ratings(read_table(spark, data_dir, "reviews"))
+    ratings = training_ratings(read_table(spark, data_dir, "reviews"))
     record = run_training(spark, ratings, f"{data_dir}/reviews.parquet",
                           AlsParams(regParam=0.1), run_dir=run_dir)
     return _run_row(spark, record)
@@ -292,7 +294,7 @@ def training_run_with_options(spark: SparkSession, data_dir: str, run_dir: str |
                               ) -> DataFrame:
     """Training run with a split per user and metrics on a sample of users; one row for each
     weight of popularity, to show what reordering the lists by it does to their quality."""
-    ratings = current_ratings(read_table(spark, data_dir, "reviews"), ["review_id"])
+    ratings = training_ratings(read_table(spark, data_dir, "reviews"), ["review_id"])
     data = prepare_training_data(ratings, row_id="review_id")
     try:
         record = run_training(spark, ratings, f"{data_dir}/reviews.parquet", run_dir=run_dir,
@@ -315,7 +317,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str, k: int = 10,
     ``cold_rows`` are the year's ratings whose user or item is not in training. Errors are null in
     a year without test rows; ranking metrics are 0 when no user counts.
     """
-    ratings = (current_ratings(read_table(spark, data_dir, "reviews"), ["review_date"])
+    ratings = (training_ratings(read_table(spark, data_dir, "reviews"), ["review_date"])
                .withColumn("year", F.year(utc_month("review_date"))).drop("review_date")
                .persist(StorageLevel.MEMORY_AND_DISK))
     sizes = {r["year"]: r["count"] for r in ratings.groupBy("year").count().collect()}
@@ -351,7 +353,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str, saved_dir: str,
     Model, index maps and parameters come from ``saved_dir``, so users and items keep their
     factors however the ratings have changed since; those new since then have none.
     """
-    ratings = current_ratings(read_table(spark, data_dir, "reviews"))
+    ratings = training_ratings(read_table(spark, data_dir, "reviews"))
     record = run_training(spark, ratings, f"{data_dir}/reviews.parquet", run_dir=run_dir,
                           saved=load_run(spark, saved_dir))
     return _run_row(spark, record)
@@ -369,7 +371,7 @@ def train_als_movie_ratings(spark: SparkSession, data_dir: str, run_dir: str | N
 def als_fit_factors(spark: SparkSession, data_dir: str, params: AlsParams = AlsParams(),
                     model_dir: str | None = None) -> DataFrame:
     """Fit ALS on all current ratings of users with >= 5 ratings; ``(kind, id, features)``."""
-    ratings = current_ratings(read_table(spark, data_dir, "reviews"))
+    ratings = training_ratings(read_table(spark, data_dir, "reviews"))
     rows = min_activity(ratings, 5).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         indexed = index_ratings(rows)
@@ -391,7 +393,7 @@ def als_hyperparameter_sweep(spark: SparkSession, data_dir: str, k: int = 10,
 
     Every cell shares the same split, indices and evaluation plan; precision uses ``hits / k``.
     """
-    ratings = current_ratings(read_table(spark, data_dir, "reviews"))
+    ratings = training_ratings(read_table(spark, data_dir, "reviews"))
     data = prepare_training_data(ratings)
     root = out_dir or run_folder(spark, "sweep")
     rows, models = [], []

@@ -1,9 +1,9 @@
 """Streaming jobs on small hand-built files: edits, repeats, blanked fields and a restart."""
 
 import datetime as dt
+import pathlib
 import tempfile
 
-from ratewise.plans.review_table import upsert_reviews
 from ratewise.streaming import reviews as stream
 from ratewise.streaming.reviews import REVIEW_SCHEMA
 
@@ -43,7 +43,7 @@ def run_twice(spark, job):
 
 
 def test_current_reviews_from_the_stream(spark):
-    root = run_twice(spark, lambda src, w: stream.upsert_review_stream(
+    root = run_twice(spark, lambda src, w: stream.store_review_stream(
         spark, src, f"{w}/table", f"{w}/cp"))
     got = {r["review_id"]: (r["business_id"], r["stars"])
            for r in stream.read_review_table(spark, f"{root}/table").collect()}
@@ -54,7 +54,6 @@ def test_current_reviews_from_the_stream(spark):
 def test_popularity_follows_edits(spark):
     root = run_twice(spark, lambda src, w: stream.stream_item_popularity(
         spark, src, f"{w}/deltas", f"{w}/cp"))
-    stream.compact_item_popularity(spark, f"{root}/deltas")
     got = {r["business_id"]: (r["cnt"], r["mean_stars"])
            for r in stream.read_item_popularity(spark, f"{root}/deltas").collect()}
     assert got == {"b1": (1, 3.0), "b2": (3, 5.0 / 3), "b3": (1, 5.0)}
@@ -68,22 +67,15 @@ def test_activation_counts_distinct_reviews_once(spark):
     assert got == [("u1", t(4, 1))]
 
 
-def test_streams_and_upserts_share_a_table_without_loss(spark):
-    root = tempfile.mkdtemp(prefix="ratewise-stream-")
-    src, table = f"{root}/source", f"{root}/table"
-
-    def rows(*ids):
-        return spark.createDataFrame([(i, "u", "b", 3.0, 0, t(1), t(1), "x") for i in ids], REVIEW_SCHEMA)
-
-    upsert_reviews(spark, table, rows("upserted"))
-    rows("streamed").write.mode("append").parquet(src)
-    stream.upsert_review_stream(spark, src, table, f"{root}/first")
-    stream.upsert_review_stream(spark, src, table, f"{root}/new-checkpoint")
-    # A writer that died left one file of batch 0 and no record of having finished.
-    rows("half").coalesce(1).write.parquet(f"{table}/log/batch_id=0/attempt=0000")
-    want = {"upserted", "streamed", "half"}
-    assert {r["review_id"] for r in stream.read_review_table(spark, table).collect()} == want
-    assert stream.compact_review_table(spark, table)
-    rows("rest").coalesce(1).write.mode("append").parquet(f"{table}/log/batch_id=0/attempt=0000")
-    got = stream.read_review_table(spark, table).collect()
-    assert sorted(r["review_id"] for r in got) == sorted(want | {"rest"})
+def test_a_batch_repeated_after_a_crash_counts_once(spark):
+    root = run_twice(spark, lambda src, w: stream.stream_item_popularity(
+        spark, src, f"{w}/deltas", f"{w}/cp"))
+    before = sorted(map(tuple, stream.read_item_popularity(spark, f"{root}/deltas").collect()))
+    # The last batch was written, but the job died before it noted that: its commit is missing.
+    commits = [p for p in pathlib.Path(root, "cp", "commits").iterdir() if p.name.isdigit()]
+    last = max(commits, key=lambda p: int(p.name))
+    last.rename(f"{root}/{last.name}")
+    pathlib.Path(last.parent, f".{last.name}.crc").rename(f"{root}/crc")
+    stream.stream_item_popularity(spark, f"{root}/source", f"{root}/deltas", f"{root}/cp")
+    assert last.exists()
+    assert sorted(map(tuple, stream.read_item_popularity(spark, f"{root}/deltas").collect())) == before

@@ -9,9 +9,9 @@ from ratewise.operators.als import AlsParams, fit_als, index_ratings, predict
 from ratewise.operators.text import EXTRA_STOP_WORDS, remove_stop_words
 from ratewise.plans import ratings as rating_jobs
 from ratewise.plans import text as text_jobs
-from ratewise.plans.review_table import read_current, upsert_reviews
+from ratewise.plans.review_table import upsert_reviews
 from ratewise.plans.training import als_fit_factors
-from ratewise.streaming.reviews import REVIEW_COLUMNS
+from ratewise.streaming.reviews import REVIEW_COLUMNS, read_review_table
 
 
 def snapshot(df):
@@ -24,13 +24,13 @@ def test_upserts_in_any_order_or_twice_agree(spark, tiny):
     early = reviews.where(F.col("loaded_at") < F.lit("2019-01-01").cast("timestamp"))
     root = tempfile.mkdtemp(prefix="ratewise-upsert-")
     one = f"{root}/one"
-    upsert_reviews(spark, one, reviews)
-    upsert_reviews(spark, one, reviews)
+    upsert_reviews(one, reviews)
+    upsert_reviews(one, reviews)
     pieces = f"{root}/pieces"
-    upsert_reviews(spark, pieces, late)
-    upsert_reviews(spark, pieces, early)
-    upsert_reviews(spark, pieces, late)
-    a, b = snapshot(read_current(spark, one)), snapshot(read_current(spark, pieces))
+    upsert_reviews(pieces, late)
+    upsert_reviews(pieces, early)
+    upsert_reviews(pieces, late)
+    a, b = snapshot(read_review_table(spark, one)), snapshot(read_review_table(spark, pieces))
     assert a == b
     assert len(a) == reviews.select("review_id").distinct().count()
 
@@ -139,13 +139,10 @@ def test_sweep_ranks_its_grid(spark, tiny):
             assert 0.0 <= r[m] <= 1.0
 
 
-def test_upserts_compact_without_changing_the_table(spark, tiny):
+def test_upserts_in_pieces_give_the_same_table(spark, tiny):
     reviews = spark.read.parquet(os.path.join(tiny, "reviews.parquet"))
-    pieces = [reviews.where(F.pmod(F.hash("review_id", "loaded_at"), F.lit(5)) == i)
-              for i in range(5)]
-    root = tempfile.mkdtemp(prefix="ratewise-compact-")
-    for piece in pieces:
-        upsert_reviews(spark, f"{root}/t", piece, compact_every=2)
-    whole = f"{root}/whole"
-    upsert_reviews(spark, whole, reviews)
-    assert snapshot(read_current(spark, f"{root}/t")) == snapshot(read_current(spark, whole))
+    root = tempfile.mkdtemp(prefix="ratewise-upserts-")
+    for i in (3, 1, 4, 0, 2, 1):
+        upsert_reviews(f"{root}/t", reviews.where(F.pmod(F.hash("review_id", "loaded_at"), F.lit(5)) == i))
+    upsert_reviews(f"{root}/whole", reviews)
+    assert snapshot(read_review_table(spark, f"{root}/t")) == snapshot(read_review_table(spark, f"{root}/whole"))
