@@ -26,14 +26,14 @@ def mean_differences(rows: DataFrame, key: str, pairs: dict[str, tuple[str, str]
     n = int(sums["_n"].sum())
     if n == 0:
         return [(name, None, None, None, None, None, 0) for name in pairs]
-    # Sums carry rounding noise of the order they were added in; 12 digits are free of it.
-    values = np.round(np.column_stack([sums["_n"], *[sums[a] - sums[b] for a, b in pairs.values()]]), 12)
+    values = np.column_stack([sums["_n"], *[sums[a] - sums[b] for a, b in pairs.values()]])
     rng = np.random.default_rng(seed)
     drawn = np.vstack([rng.multinomial(len(values), np.full(len(values), 1 / len(values)), 100) @ values
                        for _ in range(DRAWS // 100)])
     lows, highs = np.percentile(drawn[:, 1:] / drawn[:, :1], [2.5, 97.5], axis=0)
     out = []
     for (name, (a, b)), low, high in zip(pairs.items(), lows, highs):
-        means = [float(np.round(sums[c].sum() / n, 12)) for c in (a, b)]
-        out.append((name, *means, means[0] - means[1], float(low), float(high), n))
+        means = [sums[c].sum() / n for c in (a, b)]
+        # Sums carry noise of the order they were added in; 12 digits are free of it.
+        out.append((name, *[round(float(x), 12) for x in (*means, means[0] - means[1], low, high)], n))
     return out

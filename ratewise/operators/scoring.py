@@ -198,8 +198,10 @@ def score_grid(users: DataFrame, catalogue: DataFrame, exclude: DataFrame | None
     tasks = 2 * groups * blocks
     left = users.withColumn("excluded", F.lit(None).cast("string")).withColumn("_block", every(blocks))
     if exclude is not None:
-        pairs = exclude.select("user_id", F.lit(None).cast(users.schema["features"].dataType).alias("features"),
-                               F.col("item_id").alias("excluded"), part("item_id", blocks).alias("_block"))
+        no_vector = F.lit(None).cast(users.schema["features"].dataType)
+        pairs = exclude.where(F.col("item_id").isNotNull()).select(
+            "user_id", no_vector.alias("features"), F.col("item_id").alias("excluded"),
+            part("item_id", blocks).alias("_block"))
         left = left.unionByName(pairs)
     left = left.withColumn("_group", part("user_id", groups)).repartition(tasks, "_group", "_block")
     right = (catalogue.withColumn("_block", part("item_id", blocks))
