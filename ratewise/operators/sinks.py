@@ -16,8 +16,9 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Quotes are doubled inside quoted values, and null differs from an empty value.
 CSV_OPTIONS = {"header": True, "escape": '"', "nullValue": "\\N",
@@ -41,19 +42,28 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
+def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType)
+                       else F.col(f"`{f.name}`") for f in df.schema])
+
+
 def write_csv(df: DataFrame, path: str, sort_by: list | None = None,
               single_file: bool = False) -> str:
     """CSV with a header; ``sort_by`` gives a globally sorted, range-partitioned output.
 
-    Null is written as ``\\N``.
+    Null is written as ``\\N``. Text that opens with a backslash gets another one in front, so that no
+    value can be taken for null.
     """
-    _writer(df, sort_by, single_file).options(**CSV_OPTIONS).csv(path)
+    ordered = df.orderBy(*sort_by) if sort_by else df
+    marked = _map_text(ordered, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    _writer(marked, None, single_file).options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a CSV written by ``write_csv`` back as it was, line breaks inside values included."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    written = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+    return _map_text(written, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 1 << 30)).otherwise(c))
 
 
 def write_json(df: DataFrame, path: str, single_file: bool = False) -> str:

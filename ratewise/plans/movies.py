@@ -26,9 +26,12 @@ DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ratings CSV export as text with an explicit schema (no inference)."""
-    return (spark.read.schema(RAW_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
-            .csv(path))
+    """Read a folder of ratings CSV files as text, each opening with a header.
+
+    Values may hold quotes (doubled), backslashes, commas and line breaks. A file is therefore read by
+    one task; split large exports into files.
+    """
+    return spark.read.schema(RAW_SCHEMA).options(**{**sinks.CSV_OPTIONS, "nullValue": ""}, multiLine=True).csv(path)
 
 
 def to_bronze(raw: DataFrame) -> DataFrame:
@@ -96,6 +99,26 @@ def prepare_explicit_silver(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(silver_path)
 
 
+def load_rating_files(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load a folder of ratings CSV files into the bronze and silver tables under ``out_dir``.
+
+    Both replace any earlier ones. Returns a row for each with its rows, distinct users and items,
+    ratings and their mean.
+    """
+    root = out_dir or run_folder(spark, "rating_files")
+    bronze_path = sinks.write_version(to_bronze(read_raw_csv(spark, csv_dir)), f"{root}/bronze")
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    silver = spark.read.parquet(sinks.write_version(to_silver(bronze), f"{root}/silver"))
+
+    def summary(stage: str, table: DataFrame) -> DataFrame:
+        user, item = table.columns[:2]
+        return table.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(user).alias("users"),
+                         F.countDistinct(item).alias("items"), F.count("rating").alias("ratings"),
+                         F.avg("rating").alias("mean_rating")).select(F.lit(stage).alias("stage"), "*")
+
+    return summary("bronze", bronze).unionByName(summary("silver", silver))
+
+
 def silver_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver ratings computed from the raw export (no files written)."""
     return to_silver(to_bronze(_raw(spark, data_dir)))

@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewise.functions import dot_product
 from ratewise.operators import sinks
 from ratewise.operators.als import AlsParams
+from ratewise.operators.metrics import mean_metrics, per_user_metrics, rating_errors
 from ratewise.operators.scoring import top_k_by_dot_product
+from ratewise.plans.evaluation import prepare_evaluation
 from ratewise.plans.movies import prepare_explicit_silver
 from ratewise.plans.serving import (REC_SCHEMA, best_matching, cohort_recommendations, describe,
                                     user_recommendations, with_lines)
-from ratewise.plans.training import SavedRun, load_run, prepare_training_data, run_training
+from ratewise.plans.training import (SavedRun, load_run, prepare_training_data, run_training,
+                                     save_full_run)
 from ratewise.session import run_folder
 from ratewise.sources.bundle import Bundle, bundle_from_frames
 from ratewise.sources.cohort import clean_user_list
@@ -114,6 +118,55 @@ def freeze_run(spark: SparkSession, run_dir: str, bundle_dir: str) -> str:
     return sinks.add_version(spark, bundle_dir, "bundle", write)
 
 
+def save_bundle(bundle: Bundle, bundle_dir: str) -> str:
+    """Write a bundle as the current one of ``bundle_dir``; earlier ones stay there."""
+    def write(folder: str) -> None:
+        for name, table in {"bundle_user_map": bundle.user_map, "bundle_item_map": bundle.item_map,
+                            "user_factors": bundle.user_factors, "item_factors": bundle.item_factors}.items():
+            sinks.write_parquet(table, f"{folder}/{name}.parquet")
+
+    return sinks.add_version(bundle.user_map.sparkSession, bundle_dir, "bundle", write)
+
+
+def retrain_or_keep(spark: SparkSession, data_dir: str, k: int = 10, out_dir: str | None = None,
+                    params: AlsParams = AlsParams(rank=64, regParam=0.1, maxIter=12)) -> DataFrame:
+    """Train on everything before the evaluation's cutoff and serve the new model only if it ranks better.
+
+    Both models are tested on the same later ratings, users and items: those that both know. The bundle
+    in service is kept under ``out_dir``/serving; the new model becomes its next version if its NDCG is
+    higher. Returns one row per model.
+    """
+    root = out_dir or run_folder(spark, "retraining")
+    ev = prepare_evaluation(spark, data_dir, k, ratings_of=training_ratings)
+    run = save_full_run(ev.history, f"{root}/run", f"{data_dir}/reviews.parquet", params)["run_dir"]
+    saved = load_run(spark, run)
+    models = {"bundle": (ev.bundle, 0.0), "retrained": (run_bundle(saved), saved.mean)}
+    users = ev.bundle.users().select("user_id").join(saved.user_map.select("user_id"), "user_id").checkpoint()
+    items = ev.bundle.items().select("item_id").join(saved.item_map.select("item_id"), "item_id").checkpoint()
+    test = ev.later.join(users, "user_id").join(items, "item_id").select("user_id", "item_id", "rating").checkpoint()
+    judged = users.join(ev.truth.select("user_id").distinct(), "user_id").checkpoint()
+    rows = []
+    for name, (bundle, mean) in models.items():
+        known_users, known_items = bundle.users(), bundle.items().join(items, "item_id", "left_semi")
+        scored = (test.join(known_users.withColumnRenamed("features", "_u"), "user_id")
+                  .join(known_items.withColumnRenamed("features", "_i"), "item_id")
+                  .select("rating", (dot_product("_u", "_i") + F.lit(mean)).alias("score")))
+        error = rating_errors(scored).first()
+        recs = top_k_by_dot_product(known_users.join(judged, "user_id", "left_semi"), known_items, k,
+                                    exclude=ev.history)
+        quality = mean_metrics(per_user_metrics(recs, ev.truth, k)).first()
+        rows.append((name, error["n"], error["rmse"], quality["precision_at_k"], quality["recall_at_k"],
+                     quality["ndcg_at_k"], quality["users"]))
+    better = rows[1][5] > rows[0][5]
+    save_bundle(ev.bundle, f"{root}/serving")
+    if better:
+        freeze_run(spark, run, f"{root}/serving")
+    return spark.createDataFrame(
+        [(*row, (row[0] == "retrained") == better) for row in rows],
+        "model string, test_rows bigint, rmse double, precision_at_k double, recall_at_k double, "
+        "ndcg_at_k double, users bigint, serve boolean")
+
+
 def publish_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train each of ``CANDIDATE_RUNS`` on the same split, compare their records, freeze the best.
 

@@ -328,6 +328,34 @@ def rolling_backtest(spark: SparkSession, data_dir: str, k: int = 10,
         "baseline_rmse double, precision_at_k double, recall_at_k double, ndcg_at_k double")
 
 
+def save_full_run(ratings: DataFrame, run_dir: str, in_path: str, params: AlsParams, least: int = 5) -> dict:
+    """Fit on all ``ratings`` of users with ``least`` of them, none held back, and save the run.
+
+    The folder can be read with ``load_run``; its record has counts but no quality. Returns the record.
+    """
+    spark = ratings.sparkSession
+    rows = min_activity(ratings.select("user_id", "item_id", "rating"), least).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = rows.agg(F.countDistinct("user_id").alias("users"), F.countDistinct("item_id").alias("items"),
+                          F.count(F.lit(1)).alias("train_rows"), F.avg("rating").alias("mean")).first().asDict()
+        mean = counts.pop("mean")
+        if mean is None:
+            raise ValueError(f"no ratings to train on in {in_path}: no user has enough of them")
+        indexed = index_ratings(rows)
+        sinks.write_parquet(indexed.user_map, f"{run_dir}/user_map")
+        sinks.write_parquet(indexed.item_map, f"{run_dir}/item_map")
+        sinks.write_parquet(rows.select("user_id", F.col("item_id").alias("business_id")).distinct(),
+                            f"{run_dir}/seen")
+        fit_als(indexed.ratings.withColumn("rating", F.col("rating") - F.lit(mean)), params) \
+            .write().save(f"{run_dir}/model")
+    finally:
+        rows.unpersist()
+    record = {"ts": dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S"), "in_path": in_path,
+              "run_dir": run_dir, "als_hparams": params.record(), "mean_rating": mean, "counts": counts}
+    _write_record(spark, record, f"{run_dir}/metrics")
+    return record
+
+
 def _backtest_year(ratings: DataFrame, year: int, size: int, k: int, params: AlsParams) -> tuple:
     earlier = ratings.where(F.col("year") < F.lit(year)).drop("year")
     rows = min_activity(earlier, 5).persist(StorageLevel.MEMORY_AND_DISK)
