@@ -273,10 +273,11 @@ def _run_row(spark: SparkSession, record: dict, with_ranking: bool = True) -> Da
     return back.select(*cols)
 
 
-def train_als_run(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def train_als_run(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                  params: AlsParams = AlsParams()) -> DataFrame:
     """Full training run on current review ratings; returns the run's counts and quality."""
     ratings = training_ratings(read_table(spark, data_dir, "reviews"))
-    record = run_training(spark, ratings, f"{data_dir}/reviews.parquet", run_dir=run_dir)
+    record = run_training(spark, ratings, f"{data_dir}/reviews.parquet", params, run_dir=run_dir)
     return _run_row(spark, record)
 
 
@@ -419,10 +420,12 @@ def als_hyperparameter_sweep(spark: SparkSession, data_dir: str, k: int = 10,
                              out_dir: str | None = None) -> DataFrame:
     """One model per grid cell ranked by NDCG then precision at k; leaderboard and best model.
 
-    Every cell shares the same split, indices and evaluation plan; precision uses ``hits / k``.
+    Every cell shares the same split, indices and evaluation plan; precision uses ``hits / k``, with k
+    at most the number of businesses, as no list can be longer.
     """
     ratings = training_ratings(read_table(spark, data_dir, "reviews"))
     data = prepare_training_data(ratings)
+    k = max(1, min(k, data.indexed.item_map.count()))
     root = out_dir or run_folder(spark, "sweep")
     rows, models = [], []
     try:
