@@ -9,34 +9,26 @@ from ratewise.functions import word_tokens
 from ratewise.operators import sinks
 from ratewise.operators.ranking import top_k_per_group
 
-# Folders that an index is split into by word, so that a search reads only those of its words.
-FOLDERS = 64
 # Weight of repeated words, and how far long texts are marked down (the usual BM25 values).
 REPEATS, LENGTH = 1.2, 0.75
 
 
-def _folder(term: str) -> F.Column:
-    return F.pmod(F.xxhash64(term), F.lit(FOLDERS)).cast("int")
-
-
 def write_index(texts: DataFrame, key: str, text: str, path: str, keep: list[str] | None = None) -> str:
     """Index ``texts`` by word under ``path``; ``keep`` names columns that searches return as well.
 
-    ``words`` holds one row per text and word. It is dealt to tasks by word and text, so a very common
-    word is written by many, and sorted by word, so that a search skips most of a file. ``terms`` holds
-    each word's number of texts, ``totals`` the number of texts and of words in all.
+    ``words`` holds one row per text and word, sorted by word and text over all files: a very common word
+    is spread over several, and a search skips the files and row groups without its words. ``terms``
+    holds each word's number of texts, ``totals`` the number of texts and of words in all.
     """
     spark = texts.sparkSession
     tokens = texts.select(key, *(keep or []), word_tokens(text).alias("tokens"))
     sized = tokens.withColumn("length", F.size("tokens"))
     words = (sized.select(key, *(keep or []), "length", F.explode("tokens").alias("term"))
-             .groupBy(key, *(keep or []), "length", "term").agg(F.count(F.lit(1)).alias("times"))
-             .withColumn("folder", _folder("term")))
-    spread = words.repartition("folder", F.pmod(F.xxhash64(key), F.lit(8)))
-    sinks.write_parquet(spread.sortWithinPartitions("folder", "term"), f"{path}/words", ["folder"])
+             .groupBy(key, *(keep or []), "length", "term").agg(F.count(F.lit(1)).alias("times")))
+    sinks.write_parquet(words.orderBy("term", key), f"{path}/words")
     stored = spark.read.parquet(f"{path}/words")
-    sinks.write_parquet(stored.groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-                        .withColumn("folder", _folder("term")).repartition("folder"), f"{path}/terms", ["folder"])
+    sinks.write_parquet(stored.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).orderBy("term"),
+                        f"{path}/terms")
     sinks.write_parquet(sized.agg(F.count(F.lit(1)).alias("texts"), F.sum("length").alias("length")),
                         f"{path}/totals")
     return path
@@ -52,12 +44,10 @@ def search(spark: SparkSession, path: str, phrases: list[str], k: int = 10, key:
              .select("phrase", F.explode(F.array_distinct(word_tokens("phrase"))).alias("term")))
     # As many words as the caller typed, so this list is small.
     looked_up = [r[0] for r in asked.select("term").distinct().collect()]
-    folders = [r[0] for r in asked.select(_folder("term")).distinct().collect()]
     n, length = spark.read.parquet(f"{path}/totals").first()
 
     def read(table: str) -> DataFrame:
-        return spark.read.parquet(f"{path}/{table}").where(
-            F.col("folder").isin(folders) & F.col("term").isin(looked_up)).drop("folder")
+        return spark.read.parquet(f"{path}/{table}").where(F.col("term").isin(looked_up))
 
     rarity = F.log1p((n - F.col("texts") + 0.5) / (F.col("texts") + 0.5))
     weights = asked.join(read("terms"), "term").select("phrase", "term", rarity.alias("rarity"))
