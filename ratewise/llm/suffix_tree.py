@@ -1,7 +1,8 @@
 """Score texts by a probabilistic suffix tree: a language model with contexts of varying length.
 
 The symbols are the bytes of a text in lower case with single spaces, closed by an end symbol. All
-runs of ``depth + 1`` symbols of the training texts are counted by Spark. A context of up to ``depth``
+runs of ``depth + 1`` symbols of the training texts are counted by Spark, partitioned by the last symbols
+of their context, so that each partition can test its contexts and all their ends. A context of up to ``depth``
 symbols enters the tree if its next-symbol distribution diverges from that of the context one symbol
 shorter. A symbol's probability comes from the longest context of the tree that ends right before it.
 
@@ -16,7 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.llm.text_batches import add_text_fields
@@ -25,6 +27,8 @@ END = 10
 # Texts are counted and scored in pieces of about so many symbols.
 PIECE = 1 << 19
 LANE = 256
+# Contexts of up to so many symbols are few; every task holds them.
+SHORT = 2
 
 
 def symbols(text: bytes) -> bytes:
@@ -43,21 +47,14 @@ def run_counts(text: bytes, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray
         yield np.unique(codes, return_counts=True)
 
 
-def count_contexts(docs: DataFrame, text: str, depth: int) -> DataFrame:
-    """``(context, run, n)``: how often each context of up to ``depth`` symbols has each next symbol.
+def count_runs(docs: DataFrame, text: str, depth: int) -> DataFrame:
+    """``(end, run, n)``: how often each run of ``depth`` symbols and the next one occurs.
 
-    A run is a context and its next symbol in one number. Symbols are not 0, so its size tells its length.
-    Tasks send distinct runs once for every few million symbols, those of short contexts once.
+    Symbols are packed into one number and are never 0, so the runs that open a text are shorter. All
+    runs whose context has the same last three symbols, ``end``, lie in one partition.
     """
-    def ends(codes, counts, lengths):
-        for size in lengths:
-            inside = codes if size == 0 else codes[(codes >> 8 * size) & 255 > 0]
-            n = counts if size == 0 else counts[(codes >> 8 * size) & 255 > 0]
-            yield inside & ((1 << 8 * (size + 1)) - 1), n
-
     def count(batches):
         codes, counts, size = [], [], 0
-        short = []
         for batch in batches:
             for value in batch["_text"]:
                 for c, n in run_counts(symbols(bytes(value)), depth):
@@ -68,20 +65,15 @@ def count_contexts(docs: DataFrame, text: str, depth: int) -> DataFrame:
                     codes, counts = map(list, zip(merged(codes, counts)))
                     size = len(codes[0])
                     if size > 2 * PIECE:
-                        for part in ends(codes[0], counts[0], range(3, depth + 1)):
-                            yield pd.DataFrame(dict(zip(("run", "n"), merged(*([x] for x in part)))))
-                        short = [merged(*zip(*short, *ends(codes[0], counts[0], range(min(3, depth + 1)))))]
+                        yield pd.DataFrame({"run": codes[0], "n": counts[0]})
                         codes, counts, size = [], [], 0
         if codes:
-            last = merged(codes, counts)
-            short += ends(*last, range(depth + 1))
-        if short:
-            yield pd.DataFrame(dict(zip(("run", "n"), merged(*zip(*short)))))
+            yield pd.DataFrame(dict(zip(("run", "n"), merged(codes, counts))))
 
     texts = docs.select(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("_text"))
     return (texts.mapInPandas(count, "run long, n long")
-            .withColumn("context", F.shiftrightunsigned("run", 8)).repartition("context")
-            .groupBy("context", "run").agg(F.sum("n").alias("n")))
+            .withColumn("end", _last(F.shiftrightunsigned("run", 8), SHORT + 1)).repartition("end")
+            .groupBy("end", "run").agg(F.sum("n").alias("n")))
 
 
 def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +81,53 @@ def merged(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return values, np.bincount(at, np.concatenate(counts), len(values)).astype(np.int64)
 
 
+@dataclass
+class Level:
+    """All contexts of one length: their runs with chances, and how much each context tells.
+
+    ``runs`` is sorted. ``first`` is where each context's runs begin; ``all`` its occurrences, and
+    ``gain`` the bits that it saves over the context one symbol shorter.
+    """
+    runs: np.ndarray
+    n: np.ndarray
+    p: np.ndarray
+    first: np.ndarray
+    contexts: np.ndarray
+    all: np.ndarray
+    gain: np.ndarray
+
+
+def judge_level(runs: np.ndarray, n: np.ndarray, size: int, shorter: tuple[np.ndarray, np.ndarray],
+               prior: float, least_count: int) -> Level:
+    """The contexts of ``size`` symbols among longer ``runs``; ``shorter`` has the level below.
+
+    Contexts that occur less than ``least_count`` times are left out.
+    """
+    whole = runs >= 1 << 8 * size
+    runs, n = merged([runs[whole] & ((1 << 8 * (size + 1)) - 1)], [n[whole]])
+    contexts, first, length = np.unique(runs >> 8, return_index=True, return_counts=True)
+    total = np.add.reduceat(n, first) if len(n) else n
+    often = total >= least_count
+    stay = np.repeat(often, length)
+    runs, n, total, length, contexts = runs[stay], n[stay], total[often], length[often], contexts[often]
+    first = np.cumsum(length) - length
+    everywhere = np.repeat(total, length)
+    q = shorter[1][np.searchsorted(shorter[0], runs & ((1 << 8 * size) - 1))]
+    gain = np.add.reduceat(n * np.log2(n / everywhere / q), first) if len(n) else q
+    return Level(runs, n, (n + prior * q) / (everywhere + prior), first, contexts, total, gain)
+
+
+def with_ends(levels: dict[int, Level], least_gain: float, named: np.ndarray | None = None
+              ) -> dict[int, np.ndarray]:
+    """For each length the contexts that tell enough, and the ends of longer ones that do."""
+    kept, longer = {}, np.zeros(0, np.int64) if named is None else named
+    for size in sorted(levels, reverse=True):
+        level = levels[size]
+        kept[size] = np.union1d(level.contexts[level.gain >= least_gain], longer & ((1 << 8 * size) - 1))
+        longer = kept[size]
+    return kept
+
+
 @dataclass
 class SuffixTree:
     """The tree's common contexts as an automaton, and its rare ones as a table.
@@ -184,9 +223,45 @@ def _last(packed: Column, size: int) -> Column:
     return packed.bitwiseAND(F.lit((1 << 8 * size) - 1))
 
 
-def _length(context: Column, depth: int) -> Column:
-    """How many symbols a packed context has."""
-    return sum(((context >= 1 << 8 * i).cast("int") for i in range(depth)), F.lit(0))
+LONG_CONTEXTS = "context long, length int, all long, symbols array<int>, times array<long>"
+
+
+def long_contexts(counts: DataFrame, depth: int, shorter: tuple[np.ndarray, np.ndarray], prior: float,
+                  least_gain: float, least_count: int) -> DataFrame:
+    """The tree's contexts of more than ``SHORT`` symbols, with counts of the symbols after them.
+
+    A context and all its ends of more than ``SHORT`` symbols lie in one partition, so each partition
+    is tested on its own. Ends of ``SHORT`` symbols that enter the tree with a longer context are
+    returned as rows without symbols.
+    """
+    shared = counts.sparkSession.sparkContext.broadcast(shorter)
+
+    def test(batches):
+        columns = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
+        if not columns:
+            return
+        runs, n = map(np.concatenate, zip(*columns))
+        below, levels = shared.value, {}
+        for size in range(SHORT + 1, depth + 1):
+            levels[size] = judge_level(runs, n, size, below, prior, least_count)
+            below = levels[size].runs, levels[size].p
+        for size, kept in with_ends(levels, least_gain).items():
+            level = levels[size]
+            at = np.searchsorted(level.contexts, kept)
+            ends = np.r_[level.first, len(level.runs)]
+            parts = [slice(ends[i], ends[i + 1]) for i in at]
+            yield pa.RecordBatch.from_pydict({
+                "context": kept, "length": np.full(len(kept), size, np.int32), "all": level.all[at],
+                "symbols": pa.array([(level.runs[x] & 255).astype(np.int32) for x in parts], pa.list_(pa.int32())),
+                "times": pa.array([level.n[x] for x in parts], pa.list_(pa.int64()))})
+            if size == SHORT + 1:
+                short = np.unique(kept & ((1 << 8 * SHORT) - 1))
+                yield pa.RecordBatch.from_pydict({
+                    "context": short, "length": np.full(len(short), SHORT, np.int32), "all": pa.nulls(len(short), pa.int64()),
+                    "symbols": pa.nulls(len(short), pa.list_(pa.int32())),
+                    "times": pa.nulls(len(short), pa.list_(pa.int64()))})
+
+    return counts.select("run", "n").mapInArrow(test, LONG_CONTEXTS)
 
 
 def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, least_share: float = 5e-6,
@@ -197,42 +272,41 @@ def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, lea
     over the context one symbol shorter (its count times the divergence); the ends of such a context
     enter with it. Distributions are smoothed by ``prior`` symbols drawn from the shorter context, the
     shortest by even chances. Contexts that make up ``least_share`` of all symbols, at most ``depth /
-    least_share`` of them, are sent to every task. The share does not change any probability.
+    least_share`` of them, and those of up to ``SHORT`` symbols are sent to every task. The share does not
+    change any probability. Null texts count as empty, which is an end symbol alone.
     """
-    context, run = F.col("context"), F.col("run")
-    # At most 256 rows for each context.
-    counts = (count_contexts(training, text, depth)
-              .withColumn("all", F.sum("n").over(Window.partitionBy("context")))
-              .where((F.col("all") >= least_count) | (context == 0))
-              .withColumn("length", _length(context, depth)).checkpoint())
-    single = counts.where(context == 0).select(run.alias("symbol"), "n").toPandas()
-    total, seen = int(single["n"].sum()), len({*single["symbol"], END})
-    level = counts.where(context == 0).select(
-        "run", ((F.col("n") + prior / (seen + 1)) / (F.col("all") + prior)).alias("p"))
-    telling = None
-    for size in range(1, depth + 1):
-        level = (counts.where(F.col("length") == size).withColumn("end", _last(run, size))
-                 .join(level.select(run.alias("end"), F.col("p").alias("q")), "end")
-                 .select("context", "run", F.expr("n * log2(n / all / q)").alias("gain"),
-                         ((F.col("n") + prior * F.col("q")) / (F.col("all") + prior)).alias("p")))
-        level = level.checkpoint() if size < depth else level
-        found = (level.groupBy("context").agg(F.sum("gain").alias("gain")).where(F.col("gain") >= least_gain)
-                 .select(F.explode(F.array(*[_last(context, i) for i in range(1, size + 1)])).alias("context")))
-        telling = found if telling is None else telling.unionByName(found)
-    tree = (counts.join(telling.distinct(), "context", "left_semi")
-            .groupBy("context", "length", "all")
-            .agg(F.map_from_entries(F.collect_list(F.struct(_last(run, 1), "n"))).alias("next")).checkpoint())
+    counts = count_runs(training, text, depth).checkpoint()
+    # At most 256^3 rows: contexts of up to SHORT symbols and the next one.
+    brief = (counts.groupBy(_last(F.col("run"), SHORT + 1).alias("run")).agg(F.sum("n").alias("n"))
+             .toPandas().sort_values("run"))
+    runs, n = brief["run"].to_numpy(np.int64), brief["n"].to_numpy(np.int64)
+    symbol, times = merged([runs & 255], [n])
+    total, seen = int(times.sum()), len(np.union1d(symbol, [END]))
+    below, levels = (symbol, (times + prior / (seen + 1)) / (total + prior)), {}
+    for size in range(1, min(SHORT, depth) + 1):
+        levels[size] = judge_level(runs, n, size, below, prior, least_count)
+        below = levels[size].runs, levels[size].p
+    found = long_contexts(counts, depth, below, prior, least_gain, least_count).checkpoint()
+    named = found.where(F.col("symbols").isNull()).select("context").distinct().toPandas()["context"]
+    tree = found.where(F.col("symbols").isNotNull()).select(
+        "context", "length", "all", F.map_from_arrays("symbols", "times").alias("next"))
+    columns = ["length", "context", "symbol", "n"]
+    table = [pd.DataFrame({"length": 0, "context": 0, "symbol": symbol, "n": times})]
+    for size, kept in with_ends(levels, least_gain, named.to_numpy(np.int64)).items():
+        inside = np.isin(levels[size].runs >> 8, kept)
+        table.append(pd.DataFrame({"length": size, "context": levels[size].runs[inside] >> 8,
+                                   "symbol": levels[size].runs[inside] & 255, "n": levels[size].n[inside]}))
+    short = pd.concat(table)[columns]
     is_common = F.col("all") >= least_share * total
     common, rare = tree.where(is_common), tree.where(~is_common)
-    # Rare contexts that are one symbol longer than a common one.
+    # Rare contexts that are one symbol longer than one every task holds.
+    context = F.col("context")
     end = F.coalesce(*[F.when(F.col("length") == i, _last(context, i - 1)) for i in range(1, depth + 1)])
-    ends = common.select(context.alias("end")).unionByName(
-        counts.sparkSession.range(1).select(F.lit(0).cast("long").alias("end")))
-    longer = (rare.select((F.col("length") - 1).alias("length"), context.alias("whole"), end.alias("end"))
-              .join(ends, "end").select("length", "whole").toPandas())
-    common = common.select("length", "context", F.explode("next").alias("symbol", "n"))
-    columns = ["length", "context", "symbol", "n"]
-    table = pd.concat([single.assign(length=0, context=0)[columns], common.select(columns).toPandas()])
+    outermost = rare.where(F.col("length") == SHORT + 1).unionByName(
+        rare.withColumn("_end", end).join(common.select(context.alias("_end")), "_end", "left_semi").drop("_end"))
+    longer = outermost.select((F.col("length") - 1).alias("length"), context.alias("whole")).toPandas()
+    table = pd.concat([short, common.select("length", "context", F.explode("next").alias("symbol", "n"))
+                       .select(columns).toPandas()])
     model = build_tree(table, longer, depth, prior)
     model.rare = rare if len(longer) else None
     return model
