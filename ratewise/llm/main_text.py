@@ -4,7 +4,8 @@ Each element of a page gets a density: its characters for each tag, lowered the
 text. The element whose children have the highest sum of densities holds the article. The lowest
 density on the way from it up to the body is the threshold for what stands beside that way:
 denser pieces belong to the article as well. Parts that pages mark as menus, notices, adverts, forms or
-reader comments are left out before, unless such a mark stands at the element that holds the page's text.
+reader comments are left out before, unless such a mark stands at the element that holds the page's text
+or at a part of the article that reads like text.
 """
 
 from __future__ import annotations
@@ -39,8 +40,13 @@ MARKED = re.compile(
     r"related|replies|respond|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:[^a-z]|$)")
 COMMENTS = re.compile(r"(?:^|[^a-z])(?:comments?|commentlist|disqus|replies|respond)(?:[^a-z]|$)")
-# What the mark of an element says: it may be left out, it holds reader comments, it is always left out.
-BESIDE, READERS, NEVER = 1, 2, 3
+ADVERTS = re.compile(r"(?:^|\s)(?:ads?|advert\w*|promo\w*|sponsor\w*)(?:\s|$)")
+# What the mark of an element says: it may be left out, it is an advert, it holds reader comments, it is
+# always left out.
+BESIDE, ADVERT, READERS, NEVER = 1, 2, 3, 4
+# Elements of running text. In an article, other marked elements with less text than this are left out.
+RUNNING = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre table td th tr".split())
+SPARSE = 100
 _SPACE = re.compile(r"[ \t\n\r\f\v\xa0]+")
 
 
@@ -101,7 +107,9 @@ class PageReader(HTMLParser):
         words = " ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)
         if not MARKED.search(words):
             return BESIDE if tag == "form" else 0
-        return READERS if COMMENTS.search(words) else BESIDE
+        if COMMENTS.search(words):
+            return READERS
+        return ADVERT if ADVERTS.search(words) else BESIDE
 
     def add(self, tag: str, mark: int) -> int:
         self.parents.append(self.open[-1])
@@ -146,9 +154,12 @@ class PageReader(HTMLParser):
 def left_out(page: PageReader) -> list[bool]:
     """Which elements are left out for their mark or that of an element around them.
 
-    On pages whose article or main element has no mark around it, every mark counts. On others, a mark
-    does not count at an element with more text outside links than all that stands outside marks.
-    Reader comments can be longer than the article, so theirs must also hold the main heading.
+    On pages whose article or main element has no mark around it, every mark outside it counts. Inside,
+    names such as "related-work" or "share-price" are often given to text, so a mark other than for
+    adverts and comments counts only at elements that are mostly links, or short and no running text.
+    On other pages, a mark does not count at an element with more text outside links than all that
+    stands outside marks. Reader comments can be longer than the article, so theirs must also hold the
+    main heading.
     """
     n, parents, marks = len(page.names), page.parents, page.marks
     own = [c - k for c, k in zip(page.chars, page.link_chars)]
@@ -165,7 +176,15 @@ def left_out(page: PageReader) -> list[bool]:
     for i in range(n - 1, 0, -1):
         plain[parents[i]] += plain[i]
         heading[parents[i]] = heading[parents[i]] or heading[i]
-    counts = [bool(m) for m in marks]
+    links = page.link_chars[:]
+    for i in range(n - 1, 0, -1):
+        links[parents[i]] += links[i]
+    article = [False] * n
+    for i in range(1, n):
+        article[i] = article[parents[i]] or (page.names[i] in ("article", "main") and not inner[i])
+    counts = [bool(m) and not (m == BESIDE and inside and links[i] <= plain[i]
+                               and (page.names[i] in RUNNING or plain[i] >= SPARSE))
+              for i, (m, inside) in enumerate(zip(marks, article))]
     if not any(page.names[i] in ("article", "main") and not inner[i] and plain[i] for i in range(n)):
         outside = region[0]
         for i in sorted((i for i in range(n) if marks[i] and not never[i]), key=lambda i: (-plain[i], i)):
@@ -207,16 +226,15 @@ def article_elements(page: PageReader) -> list[bool]:
     way = [best]
     while parents[way[-1]] >= 0:
         way.append(parents[way[-1]])
-    # An element that the page itself calls its article is taken whole.
-    named = next((i for i in way if page.names[i] == "article"), None)
-    threshold = min(densities[i] for i in way)
-    top, on_way = best if named is None else named, set(way)
+    threshold, on_way = min(densities[i] for i in way), set(way)
+    # What the page itself calls an article is taken whole if it is denser than the page.
+    top = next((i for i in way if page.names[i] == "article" and densities[i] > densities[0]), best)
     whole = [False] * n
     for i, up in enumerate(parents):
-        beside = named is None and i not in on_way and up in on_way and densities[i] >= threshold
+        beside = i not in on_way and up in on_way and densities[i] >= threshold
         whole[i] = i == top or beside or (up >= 0 and whole[up])
     # Text right in the elements on the way stands between pieces of the article.
-    return [not out[i] and (w or (named is None and i in on_way)) for i, w in enumerate(whole)]
+    return [not out[i] and (w or (top == best and i in on_way)) for i, w in enumerate(whole)]
 
 
 def main_text(html: str) -> str:

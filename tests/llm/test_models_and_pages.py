@@ -1,4 +1,5 @@
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -34,6 +35,22 @@ def test_marks_and_missing_end_tags_do_not_hide_the_article(frame):
     assert main_text((PAGE % (frame % STORY)).replace("</head>", "")) == TEXT
 
 
+@pytest.mark.parametrize("part", [
+    "<h2 id='search'>Search</h2>", "<h2 id='related-work'>Related work</h2>", "<p class='share-price'>It fell.</p>",
+    "<section id='notice'><p>%s</p></section>" % ("A paragraph of the article about a notice on a door. " * 3).strip()])
+def test_names_that_sound_like_marks_do_not_hide_parts_of_the_article(part):
+    words = re.sub("<[^>]*>", "", part)
+    assert main_text(PAGE % f"<article>{STORY}{part}</article>") == f"{TEXT}\n{words}"
+
+
+@pytest.mark.parametrize("part", [
+    "<div class='share'><a href='/a'>Send</a> <a href='/b'>Post</a></div>", "<div class='newsletter'>Sign up!</div>",
+    "<p class='ad'>Buy this now</p>", "<div class='related'><ul><li><a href='/x'>A story of the same kind, with a "
+    "title that is rather long for a link in a list of them, and one more</a></li></ul></div>"])
+def test_marked_parts_inside_the_article_are_left_out(part):
+    assert main_text(PAGE % f"<article>{STORY}{part}</article>") == TEXT
+
+
 def test_long_reader_comments_are_not_the_article():
     comments = "<div id='comments'>" + "<p>What a long remark on this story, made up for the test.</p>" * 20 + "</div>"
     assert main_text(PAGE % (STORY + comments)) == TEXT
@@ -62,7 +79,7 @@ def test_languages_on_held_out_documents(spark, sf001):
 
 def test_suffix_tree_chances_add_up_and_beat_even_ones(spark):
     training = documents(spark, [(i, prose(i, 200), None, None, 0, "", "", "") for i in range(60)])
-    model = fit_suffix_tree(training, depth=4, least_share=1e-4)
+    model = fit_suffix_tree(training, depth=4)
     assert len(model.log_p) > 10
     assert (10.0 ** model.log_p[:, 1:]).sum(axis=1) == pytest.approx(1.0, abs=1e-4)
     held_out = prose(1000, 500)
@@ -72,7 +89,7 @@ def test_suffix_tree_chances_add_up_and_beat_even_ones(spark):
 
 def test_lanes_score_like_one_symbol_after_another(spark):
     training = documents(spark, [(i, prose(i, 100), None, None, 0, "", "", "") for i in range(30)])
-    model = fit_suffix_tree(training, depth=3, least_share=1e-4)
+    model = fit_suffix_tree(training, depth=3)
     texts = [prose(9, 400).encode(), b"", "Ünknown \x00 é".encode(), b"x"]
     for text, score in zip(texts, model.score(texts)):
         state = model.following[0][model.classes[10]]
@@ -108,11 +125,11 @@ def slow_tree_score(training: list[str], text: str, depth: int, gain: float, pri
                                  coded[i])) for i in range(1, len(coded)))
 
 
-@pytest.mark.parametrize("share", [0.0, 3e-3, 2.0])
-def test_rare_contexts_count_wherever_they_are_held(spark, share):
+@pytest.mark.parametrize("held", [10_000, 40, 0])
+def test_rare_contexts_count_wherever_they_are_held(spark, held):
     lines = [prose(i, 150) for i in range(30)]
     training = documents(spark, [(i, t, None, None, 0, "", "", "") for i, t in enumerate(lines)])
-    model = fit_suffix_tree(training, depth=4, least_share=share)
+    model = fit_suffix_tree(training, depth=4, held=held)
     texts = [prose(99, 300), "a quiet Zebra, \x00 é", "", lines[3]]
     docs = documents(spark, [(i, t, None, None, 0, "", "", "") for i, t in enumerate(texts)])
     for row in score_texts(docs, model).collect():
