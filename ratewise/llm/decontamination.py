@@ -223,11 +223,14 @@ def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", window:
     A document goes if more than ``max_coverage`` of its words are leaked. Others lose exactly the
     leaked passages, and texts without any stay as they are, null included.
     """
-    marked = find_leaks(docs, items, text, window=window, **options)
+    # Packed, so that no column of the documents meets those that are added on the way.
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"),
+                         F.col(f"`{text}`").alias("_text"))
+    marked = find_leaks(packed, items, "_text", window=window, **options)
     leaked = F.size("leak_spans") > 0
     # Python sees the texts with leaks only; for all others it is handed a null.
     cut = F.udf(lambda t, spans: None if t is None else without_spans(
         t.encode(), [[s["start"], s["end"]] for s in spans]).decode(), "string")
-    cleaned = F.coalesce(cut(F.when(leaked, F.col(text)), "leak_spans"), F.col(text))
-    return (marked.where(leaked_words() <= max_coverage * F.col("n_words"))
-            .withColumn(text, cleaned).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    cleaned = F.coalesce(cut(F.when(leaked, F.col("_text")), "leak_spans"), F.col("_text"))
+    return (marked.where(leaked_words() <= max_coverage * F.col("n_words")).withColumn("_text", cleaned)
+            .select(*[(F.col("_text") if c == text else F.col("_doc")[c]).alias(c) for c in docs.columns]))

@@ -172,8 +172,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     plan = (mix(docs, id_col, text, source, **options).groupBy(id_col, "text_key")
             .agg(F.sum("copies").cast("int").alias("_copies")).where("_copies > 0")
             .withColumnRenamed(id_col, "_mix_id"))
-    keyed = docs.withColumn("_key", F.xxhash64(text)).dropDuplicates([id_col, "_key"])
-    joined = keyed.join(plan, keyed[id_col].eqNullSafe(plan["_mix_id"])
-                        & (keyed["_key"] == plan["text_key"]))
-    return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col(id_col).alias("_id"),
+                        F.xxhash64(text).alias("_key")).dropDuplicates(["_id", "_key"])
+    joined = keyed.join(plan, keyed["_id"].eqNullSafe(plan["_mix_id"]) & (keyed["_key"] == plan["text_key"]))
+    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_doc.*")

@@ -177,7 +177,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "t
             .agg(F.min(F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), "text_key"))
                  .alias("first"))
             .select(F.col("first.id").alias("_kept_id"), F.col("first.text_key").alias("_kept")))
-    keyed = docs.withColumn("_text_key_", F.xxhash64(text))
-    return (keyed.join(kept, keyed[id_col].eqNullSafe(kept["_kept_id"])
-                       & (keyed["_text_key_"] == kept["_kept"]), "left_semi")
-            .dropDuplicates([id_col, "_text_key_"]).drop("_text_key_"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col(id_col).alias("_id"),
+                        F.xxhash64(text).alias("_key"))
+    return (keyed.join(kept, keyed["_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_key"] == kept["_kept"]),
+                       "left_semi").dropDuplicates(["_id", "_key"]).select("_doc.*"))

@@ -19,21 +19,24 @@ def interleave(rows: DataFrame, shards: int, source: str = "source", key: str =
     """``rows`` with ``shard`` (0 to ``shards - 1``) and ``slot`` (gapless from 0 in its shard).
 
     Shard sizes differ by one row at most, and a source's count in any shard is its fair share up
-    to a row or two, or up to the number of other sources for one that outweighs them all. Rows of a source are shuffled by a hash of ``key``; rows with
-    equal keys are interchangeable copies, and each gets a slot of its own. Null is a source like
-    any other. No rows give no rows. Columns named ``shard`` or ``slot`` are replaced.
+    to a row or two, or up to the number of other sources for one that outweighs them all. Rows of a
+    source are shuffled by a hash of ``key``; rows with equal keys are interchangeable copies, and each
+    gets a slot of its own. Null is a source like any other. No rows give no rows. Columns named
+    ``shard`` or ``slot`` are replaced, all others stay as they are.
     """
-    shuffled = hash_fraction(seed, F.coalesce(F.col(key).cast("string"), F.lit("")))
-    ranked = running_total(rows.drop("shard", "slot").withColumn("_mark", shuffled),
-                           F.col(source), F.col("_mark"), [key], F.lit(1), "_rank")
+    columns = [F.col(f"`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")]
+    packed = rows.select(F.struct(*columns).alias("_doc"), F.col(source).alias("_source"), F.col(key).alias("_id"))
+    shuffled = hash_fraction(seed, F.coalesce(F.col("_id").cast("string"), F.lit("")))
+    ranked = running_total(packed.withColumn("_mark", shuffled), F.col("_source"), F.col("_mark"), ["_id"],
+                           F.lit(1), "_rank")
     # The middle of each row's share of the line, so that sources of any size interleave.
     middle = (2 * F.col("_rank") - 1) / (2 * F.col("_rank_all"))
     line = ranked.withColumn("_at", middle).drop("_rank", "_rank_all")
-    placed = running_total(line, F.lit(None), F.col("_at"), [source, "_mark", key], F.lit(1),
+    placed = running_total(line, F.lit(None), F.col("_at"), ["_source", "_mark", "_id"], F.lit(1),
                            "_place")
     return (placed
             .withColumn("shard", F.expr(f"cast((_place - 1) * {shards} div _place_all as int)"))
             # A shard starts at place ceil(shard * rows / shards), counted from 0.
             .withColumn("slot", F.expr(
                 f"_place - 1 - (shard * _place_all + {shards - 1}) div {shards}"))
-            .drop("_mark", "_at", "_place", "_place_all"))
+            .select("_doc.*", "shard", "slot"))
