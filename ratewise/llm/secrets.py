@@ -1,7 +1,9 @@
 """Secrets in text: known forms, and values after credential words that are costly to guess.
 
 The cost of a value is the least number of guesses, in bits, over all ways to cut it into common
-words, dates, repeats, keyboard walks and spans that only brute force finds.
+words, dates, repeats, keyboard walks and spans that only brute force finds. Which words are common is
+counted in the texts themselves. Credential words occur in prose too ("the pass: mountainous terrain"),
+so a value that reads like plain words is no credential, whatever it costs.
 """
 
 from __future__ import annotations
@@ -10,8 +12,10 @@ import math
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratewise.llm.text_batches import add_text_fields
+from ratewise.llm.word_frequencies import count_tokens
 
 KINDS = ("assign", "access", "hex", "credential")
 _KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"api")
@@ -25,9 +29,9 @@ _CONTEXTS = (b"pwd", b"pass", b"auth", b"bearer", b"credential", b"key", b"secre
 _CREDENTIAL = re.compile(
     rb"""(?:(?<![A-Za-z0-9])(?:pwd|pass|passphrase|passcode|password|passwd|auth|authorization|credentials?|"""
     rb"""secret|token|(?:api|access|private|client|secret)[_-]?(?:key|token|secret))"""
-    rb"""(?:[_-][A-Za-z0-9]{1,64}+){0,8}+["']?\x20{0,8}[:=]\x20{0,8}(?:bearer\x20|basic\x20)?["']?|"""
+    rb"""(?:[_-][A-Za-z0-9]{1,64}+){0,8}+["']?\x20*+[:=]\x20*+(?:bearer\x20|basic\x20)?["']?|"""
     rb"""\bbearer\x20)([\x21\x23-\x26\x28-\x7E]{6,})|"""
-    rb"""://[A-Za-z0-9._-]{1,64}:([\x21\x23-\x26\x28-\x3F\x41-\x7E]{6,})""", re.IGNORECASE)
+    rb"""://[A-Za-z0-9._-]++:([\x21\x23-\x26\x28-\x3F\x41-\x7E]{6,})""", re.IGNORECASE)
 
 # Common words of passwords, most frequent first.
 COMMON_WORDS = (
@@ -39,7 +43,8 @@ COMMON_WORDS = (
     "system access private public hunter killer jordan michael daniel thomas andrew robert jessica "
     "ashley charlie ginger pepper cookie cheese banana orange apple tiger lion eagle").split()
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+# Words longer than this are put together from parts.
+LONGEST_WORD = 16
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?[01]\d(?:[-/.]?[0-3]\d)?)?|[0-3]?\d[-/.][01]?\d[-/.](?:19|20)?\d\d")
 # What common letter replacements stand for.
 _PLAIN = str.maketrans("0134578@$!", "oieastbasi")
@@ -49,7 +54,22 @@ _RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 2)}
 _STEPS = {step for row in KEY_ROWS for a, b in zip(row, row[1:]) for step in (a + b, b + a)}
 
 
-def guess_bits(value: str) -> float:
+def common_words(docs: DataFrame, text: str = "text", most: int = 50_000) -> dict[str, int]:
+    """Ranks of the passwords' usual words and of the ``most`` frequent words of three letters or more."""
+    words = (count_tokens(docs, text).withColumn("word", F.col("token").cast("string"))
+             .where(F.col("word").rlike(f"^[a-z]{{3,{LONGEST_WORD}}}$")))
+    frequent = words.orderBy(F.col("n").desc(), "word").limit(most).select("word").toPandas()["word"]
+    return {word: rank for rank, word in enumerate(frequent, 2)} | _RANKS
+
+
+def reads_like_words(value: str) -> bool:
+    """Whether a value consists of pronounceable words: small letters but for the first, with vowels."""
+    parts = re.split(r"[-_/.,;:!?()]+", value)
+    return all(re.fullmatch(r"[A-Za-z]?[a-z]*", p) and not re.search(r"(?i)[^aeiouy]{6}", p)
+               and (len(p) < 3 or re.search(r"(?i)[aeiouy]", p)) for p in parts)
+
+
+def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """Bits of the fewest guesses that find ``value``; 0 for an empty one."""
     lower = value.lower()
     plain = lower.translate(_PLAIN)
@@ -67,10 +87,10 @@ def guess_bits(value: str) -> float:
                 options.append(best[same] + single + math.log2(i - same) + 1)
             if i - walk >= 3:
                 options.append(best[walk] + math.log2(2 * 36 * (i - walk)) + 1)
-        for start in range(max(0, i - _LONGEST_WORD), i - 2):
+        for start in range(max(0, i - LONGEST_WORD), i - 2):
             part = lower[start:i]
-            rank = _RANKS.get(part)
-            if rank is None and (rank := _RANKS.get(plain[start:i])):
+            rank = ranks.get(part)
+            if rank is None and (rank := ranks.get(plain[start:i])):
                 rank *= 4
             if rank:
                 capitals = 0 if value[start:i].islower() else 2
@@ -81,11 +101,12 @@ def guess_bits(value: str) -> float:
     return best[-1]
 
 
-def find_secrets(text: bytes, least_bits: float = 40.0) -> list[tuple[int, int, str, float]]:
+def find_secrets(text: bytes, least_bits: float = 40.0, ranks: dict[str, int] = _RANKS
+                 ) -> list[tuple[int, int, str, float]]:
     """``(start, end, kind, bits)`` in bytes, sorted by start and kind, end exclusive.
 
     The known forms are kept whatever they cost; a value after a credential word is added if it
-    overlaps none of them and takes at least ``least_bits`` to guess.
+    overlaps none of them, does not read like plain words and takes at least ``least_bits`` to guess.
     """
     lower = text.lower()
     found = []
@@ -94,7 +115,7 @@ def find_secrets(text: bytes, least_bits: float = 40.0) -> list[tuple[int, int,
     if b"AKIA" in text:
         found += [(m.start(), m.end(), 1, m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), m.end(), 2, m[0]) for m in _HEX.finditer(text)]
-    spans = [(a, b, kind, guess_bits(value.decode())) for a, b, kind, value in found]
+    spans = [(a, b, kind, guess_bits(value.decode(), ranks)) for a, b, kind, value in found]
     if any(k in lower for k in _CONTEXTS):
         known = sorted((a, b) for a, b, *_ in found)
         at = 0
@@ -103,7 +124,8 @@ def find_secrets(text: bytes, least_bits: float = 40.0) -> list[tuple[int, int,
                 at += 1
             if at < len(known) and known[at][0] < m.end():
                 continue
-            bits = guess_bits(m[m.lastindex].decode())
+            value = m[m.lastindex].decode()
+            bits = 0.0 if reads_like_words(value) else guess_bits(value, ranks)
             if bits >= least_bits:
                 spans.append((*m.span(m.lastindex), 3, bits))
     return [(a, b, KINDS[kind], bits) for a, b, kind, bits in sorted(spans)]
@@ -120,14 +142,17 @@ def in_characters(text: bytes, spans: list[tuple]) -> list[tuple]:
 
 
 def secret_spans(docs: DataFrame, text: str = "text", keep: list[str] | None = None,
-                 least_bits: float = 40.0) -> DataFrame:
+                 least_bits: float = 40.0, ranks: dict[str, int] | None = None) -> DataFrame:
     """``docs`` with ``secrets``: start, end (code points, exclusive), kind and bits to guess.
 
-    Null and empty texts have none.
+    ``ranks`` are those of ``common_words``, counted in ``docs`` unless given. Null and empty texts have
+    no secrets.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(common_words(docs, text) if ranks is None else ranks)
+
     def measure(texts: list[bytes]) -> dict[str, list]:
         return {"secrets": [[dict(zip(("start", "end", "kind", "bits"), s))
-                             for s in in_characters(t, find_secrets(t, least_bits))]
+                             for s in in_characters(t, find_secrets(t, least_bits, shared.value))]
                             for t in texts]}
     return add_text_fields(
         docs, text, "secrets array<struct<start:long,end:long,kind:string,bits:double>>",

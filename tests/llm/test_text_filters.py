@@ -89,6 +89,27 @@ def test_guess_cost_prefers_patterns_over_brute_force():
     assert cost("dragon1999") <= cost("dragon") + cost("1999")
 
 
+@pytest.mark.parametrize("text", ["pass: understanding", "The pass: mountainous terrain",
+                                  "Auth: required-for-all-endpoints", "token: " + "-".join(["word"] * 20000)])
+def test_prose_after_credential_words_is_no_secret(text):
+    assert [s for s in secrets.find_secrets(text.encode()) if s[2] == "credential"] == []
+
+
+# Credentials made up for the test.
+@pytest.mark.parametrize("text, value", [
+    ("pass:" + " " * 40 + "x9Kq27vLpZ0w", "x9Kq27vLpZ0w"), ("pwd: xkqzvbnmwptrs", "xkqzvbnmwptrs"),
+    ("http://" + "u" * 90 + ":x9Kq27vLpZ0w@host", "x9Kq27vLpZ0w")])
+def test_credentials_are_found_at_any_distance(text, value):
+    assert [text[a:b] for a, b, kind, _ in secrets.find_secrets(text.encode()) if kind == "credential"] == [value]
+
+
+def test_words_of_the_corpus_are_cheap_to_guess(spark):
+    rows = [(i, "The quarzilith lay on the shelf", None, None, 0, "", "", "") for i in range(5)]
+    ranks = secrets.common_words(documents(spark, rows))
+    assert ranks["quarzilith"] < 10 and ranks["password"] == 2
+    assert secrets.guess_bits("Quarzilith77", ranks) < 20 < secrets.guess_bits("Quarzilith77")
+
+
 def test_secrets_after_credential_words(spark):
     # Credentials made up for this test.
     texts = ['pwd: "xK9#vQ2$mZ7!pL" ok', "passphrase: password1", "é token = abcdef123", "AKIA" + "Q7" * 8,
