@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.functions import trim_space
 from ratewise.operators import sinks
 from ratewise.operators.distinct_counts import daily_summaries, rolling_months
 from ratewise.operators.frames import count_part, part, tagged_union
@@ -87,7 +86,7 @@ def active_reviewers_by_city(spark: SparkSession, data_dir: str, months: int = 1
     """
     reviews = read_table(spark, data_dir, "reviews")
     cities = read_table(spark, data_dir, "businesses").select(
-        "business_id", trim_space(F.lower("city")).alias("city_key"))
+        "business_id", F.lower(F.trim("city")).alias("city_key"))
     day = F.to_date(F.to_utc_timestamp("review_date", F.current_timezone())).alias("day")
     # One row per reviewer, business and day is enough, however often they wrote.
     visits = reviews.select("user_id", "business_id", day).dropna().distinct()
