@@ -230,17 +230,30 @@ def long_contexts(counts: DataFrame, depth: int, shorter: tuple[np.ndarray, np.n
                   least_gain: float, least_count: int) -> DataFrame:
     """The tree's contexts of more than ``SHORT`` symbols, with counts of the symbols after them.
 
-    A context and all its ends of more than ``SHORT`` symbols lie in one partition, so each partition
-    is tested on its own. Ends of ``SHORT`` symbols that enter the tree with a longer context are
-    returned as rows without symbols.
+    A context and all its ends of more than ``SHORT`` symbols lie next to each other in one partition, so
+    they are tested together, about ``PIECE`` runs at a time. Ends of ``SHORT`` symbols that enter the
+    tree with a longer context are returned as rows without symbols.
     """
     shared = counts.sparkSession.sparkContext.broadcast(shorter)
 
+    def pieces(batches):
+        runs = n = np.zeros(0, np.int64)
+        for batch in batches:
+            runs, n = np.r_[runs, batch.column(0).to_numpy()], np.r_[n, batch.column(1).to_numpy()]
+            if len(runs) > PIECE:
+                ends = runs >> 8 & ((1 << 8 * (SHORT + 1)) - 1)
+                cut = int(np.argmax(ends == ends[-1]))
+                if cut:
+                    yield runs[:cut], n[:cut]
+                    runs, n = runs[cut:], n[cut:]
+        if len(runs):
+            yield runs, n
+
     def test(batches):
-        columns = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-        if not columns:
-            return
-        runs, n = map(np.concatenate, zip(*columns))
+        for runs, n in pieces(batches):
+            yield from test_piece(runs, n)
+
+    def test_piece(runs, n):
         below, levels = shared.value, {}
         for size in range(SHORT + 1, depth + 1):
             levels[size] = judge_level(runs, n, size, below, prior, least_count)
@@ -264,18 +277,18 @@ def long_contexts(counts: DataFrame, depth: int, shorter: tuple[np.ndarray, np.n
     return counts.select("run", "n").mapInArrow(test, LONG_CONTEXTS)
 
 
-def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, least_share: float = 5e-6,
+def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, held: int = 150_000,
                     least_gain: float = 20.0, prior: float = 4.0, least_count: int = 10) -> SuffixTree:
     """Fits the tree on all texts of ``training``.
 
     A context must occur ``least_count`` times and save ``least_gain`` bits on the training texts
     over the context one symbol shorter (its count times the divergence); the ends of such a context
     enter with it. Distributions are smoothed by ``prior`` symbols drawn from the shorter context, the
-    shortest by even chances. Contexts that make up ``least_share`` of all symbols, at most ``depth /
-    least_share`` of them, and those of up to ``SHORT`` symbols are sent to every task. The share does not
+    shortest by even chances. Every task holds the ``held`` most frequent contexts (a few hundred bytes
+    each) besides those of up to ``SHORT`` symbols; further ones are looked up by a join. That does not
     change any probability. Null texts count as empty, which is an end symbol alone.
     """
-    counts = count_runs(training, text, depth).checkpoint()
+    counts = count_runs(training, text, depth).sortWithinPartitions("end").checkpoint()
     # At most 256^3 rows: contexts of up to SHORT symbols and the next one.
     brief = (counts.groupBy(_last(F.col("run"), SHORT + 1).alias("run")).agg(F.sum("n").alias("n"))
              .toPandas().sort_values("run"))
@@ -288,36 +301,42 @@ def fit_suffix_tree(training: DataFrame, text: str = "text", depth: int = 5, lea
         below = levels[size].runs, levels[size].p
     found = long_contexts(counts, depth, below, prior, least_gain, least_count).checkpoint()
     named = found.where(F.col("symbols").isNull()).select("context").distinct().toPandas()["context"]
-    tree = found.where(F.col("symbols").isNotNull()).select(
+    table = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64), symbol, times)]
+    for size, kept in sorted(with_ends(levels, least_gain, named.to_numpy(np.int64)).items()):
+        level = levels[size]
+        inside = np.isin(level.runs >> 8, kept)
+        contexts, first = np.unique(level.runs[inside] >> 8, return_index=True)
+        table.append((size, contexts, first, level.runs[inside] & 255, level.n[inside]))
+    tree = found.where(F.col("symbols").isNotNull())
+    beyond = tree.select("all").orderBy(F.col("all").desc()).offset(held).first()
+    is_common = F.col("all") > (beyond["all"] if beyond else 0)
+    common = tree.where(is_common)
+    rare = tree.where(~is_common).select(
         "context", "length", "all", F.map_from_arrays("symbols", "times").alias("next"))
-    columns = ["length", "context", "symbol", "n"]
-    table = [pd.DataFrame({"length": 0, "context": 0, "symbol": symbol, "n": times})]
-    for size, kept in with_ends(levels, least_gain, named.to_numpy(np.int64)).items():
-        inside = np.isin(levels[size].runs >> 8, kept)
-        table.append(pd.DataFrame({"length": size, "context": levels[size].runs[inside] >> 8,
-                                   "symbol": levels[size].runs[inside] & 255, "n": levels[size].n[inside]}))
-    short = pd.concat(table)[columns]
-    is_common = F.col("all") >= least_share * total
-    common, rare = tree.where(is_common), tree.where(~is_common)
+    for size in range(SHORT + 1, depth + 1):
+        rows = common.where(F.col("length") == size).select("context", "symbols", "times").toArrow().sort_by("context")
+        parts = rows["symbols"].combine_chunks(), rows["times"].combine_chunks()
+        table.append((size, rows["context"].to_numpy(), parts[0].offsets.to_numpy()[:-1] - parts[0].offsets[0].as_py(),
+                      *[p.flatten().to_numpy() for p in parts]))
     # Rare contexts that are one symbol longer than one every task holds.
     context = F.col("context")
     end = F.coalesce(*[F.when(F.col("length") == i, _last(context, i - 1)) for i in range(1, depth + 1)])
     outermost = rare.where(F.col("length") == SHORT + 1).unionByName(
         rare.withColumn("_end", end).join(common.select(context.alias("_end")), "_end", "left_semi").drop("_end"))
     longer = outermost.select((F.col("length") - 1).alias("length"), context.alias("whole")).toPandas()
-    table = pd.concat([short, common.select("length", "context", F.explode("next").alias("symbol", "n"))
-                       .select(columns).toPandas()])
     model = build_tree(table, longer, depth, prior)
     model.rare = rare if len(longer) else None
     return model
 
 
-def build_tree(counts: pd.DataFrame, longer: pd.DataFrame, depth: int, prior: float) -> SuffixTree:
-    """The automaton from counts ``(length, context, symbol, n)`` of the common contexts.
+def build_tree(table: list[tuple], longer: pd.DataFrame, depth: int, prior: float) -> SuffixTree:
+    """The automaton of the common contexts.
 
-    ``longer`` has the rare contexts (``whole``) that end in a common one and are one symbol longer.
+    ``table`` has an entry for each length, shortest first: the length, its contexts, where the symbols
+    of each begin, these symbols and their counts. ``longer`` has the rare contexts (``whole``) that end
+    in a common one and are one symbol longer.
     """
-    seen = np.union1d(counts["symbol"].unique(), [END]).astype(np.int64)
+    seen = np.union1d(table[0][3], [END]).astype(np.int64)
     # Class 0 is padding, which costs nothing; class 1 stands for every symbol never seen.
     classes = np.ones(256, np.uint8 if len(seen) < 254 else np.uint16)
     classes[0] = 0
@@ -326,17 +345,13 @@ def build_tree(counts: pd.DataFrame, longer: pd.DataFrame, depth: int, prior: fl
     even = np.full(width, 1 / (width - 1))
     even[0] = 0.0
     chances: dict[bytes, np.ndarray] = {}
-    ordered = counts.sort_values(["length", "context"], kind="stable")
-    lengths, contexts, symbol, n = (ordered[c].to_numpy() for c in ("length", "context", "symbol", "n"))
-    new = (lengths[1:] != lengths[:-1]) | (contexts[1:] != contexts[:-1])
-    bounds = np.flatnonzero(np.r_[len(ordered) > 0, new])
-    for start, stop in zip(bounds, [*bounds[1:], len(ordered)]):
-        name = int(contexts[start]).to_bytes(int(lengths[start]), "big")
-        own = np.zeros(width)
-        own[classes[symbol[start:stop].astype(np.int64)]] = n[start:stop]
-        smooth = (own + prior * (chances[name[1:]] if name else even)) / (own.sum() + prior)
-        chances[name] = smooth.astype(np.float32)
-    chances.setdefault(b"", even)
+    for size, contexts, first, symbol, n in table:
+        for context, start, stop in zip(contexts.tolist(), first.tolist(), [*first[1:].tolist(), len(symbol)]):
+            name = context.to_bytes(size, "big")
+            own = np.zeros(width)
+            own[classes[symbol[start:stop]]] = n[start:stop]
+            smooth = (own + prior * (chances[name[1:]] if name else even)) / (own.sum() + prior)
+            chances[name] = smooth.astype(np.float32)
     # Every beginning of a context is a state too, so that each symbol leads from state to state.
     states = sorted({c[:i] for c in chances for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
     number = {c: i for i, c in enumerate(states)}

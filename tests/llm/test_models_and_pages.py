@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ratewise.llm import suffix_tree
 from ratewise.llm.language import fit_languages, identify_languages
 from ratewise.llm.main_text import extract_main_text, main_text
 from ratewise.llm.suffix_tree import fit_suffix_tree, score_texts, symbols
@@ -126,7 +127,8 @@ def slow_tree_score(training: list[str], text: str, depth: int, gain: float, pri
 
 
 @pytest.mark.parametrize("held", [10_000, 40, 0])
-def test_rare_contexts_count_wherever_they_are_held(spark, held):
+def test_rare_contexts_count_wherever_they_are_held(spark, monkeypatch, held):
+    monkeypatch.setattr(suffix_tree, "PIECE", 500)
     lines = [prose(i, 150) for i in range(30)]
     training = documents(spark, [(i, t, None, None, 0, "", "", "") for i, t in enumerate(lines)])
     model = fit_suffix_tree(training, depth=4, held=held)
