@@ -168,10 +168,12 @@ def test_secrets(spark, data_dir, docs):
 def test_likelihood(spark, data_dir, docs):
     tokens = {i: [*SPACED.findall(lower(r["text"])), "\n"] for i, r in docs.items()}
     counts = Counter(t for i, found in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2 for t in found)
+    total = counts.total()
+    even = total + len(counts) + 1
     for i, r in rows_by_id(queries.document_likelihood, spark, data_dir, docs).items():
-        base = sum(math.log10((counts[t] + 1) / (counts.total() + len(counts) + 1)) for t in tokens[i])
+        base = sum(math.log10((counts[t] + 1) / even) for t in tokens[i])
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (
-            len(tokens[i]), sum(t in counts for t in tokens[i]), counts.total())
+            len(tokens[i]), sum(t in counts for t in tokens[i]), total)
         assert r["base_score"] == pytest.approx(base, rel=1e-9) and r["score"] < 0
         assert r["held_out"] == (zlib.crc32(str(i).encode()) % 7 == 2)
 
