@@ -2,16 +2,17 @@
 
 Design for scale
 ----------------
-* Every user must meet every item once; that work is inherent to exact top-k. It is cut into a
+* Any user may get any item, so every group of users meets every block of items. The work is a
   grid: users fall into groups and items into blocks by a hash of their ids, and one task scores
   one group against one block. Both are bounded, so a task's memory does not grow with the data,
   and neither users nor items pass through the driver. No user-item pair becomes a row before
   the cut.
 * Items excluded for a user (already seen) travel to the task that scores the two, and are struck
-  out there. Inside a task, Arrow columns become NumPy matrices without a copy per row, and only the
-  best ``k`` items per user leave it, however many the user has seen.
-* Candidates within a tiny tolerance of the cut-off are kept as well and every kept pair is
-  re-scored as a left-to-right double sum, so ties and rounding never change the result.
+  out there. Inside a task, Arrow columns become NumPy matrices without a copy per row, most items are
+  ruled out unscored (``vector_search``), and only the best ``k`` per user leave it, however many the
+  user has seen.
+* Every pair that leaves a task is scored as a left-to-right double sum. Where ties are not broken in
+  the task, candidates close to the cut-off are kept, so rounding never changes the result.
 * The final cut is ``row_number <= k``.
 * For one user or a small cohort the (size-checked) users are broadcast instead and the catalogue
   is scored where it lies, without a shuffle. There each user keeps ``k`` items plus as many as are
@@ -33,39 +34,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.ranking import exclude_pairs, top_k_per_group
+from ratewise.operators.vector_search import VectorSearch, exact_scores, lengths
 
 # Task functions of this module travel by value, so executors need only NumPy and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CANDIDATE_SCHEMA = "user_id string, item_id string, score double"
 
-# Most items in one block and users in one group, on average (a few megabytes of vectors each).
-DEFAULT_MAX_BLOCK_ITEMS = 50_000
-MAX_GROUP_USERS = 16_384
+# Most items in one block and users in one group, on average (about 100 MB of vectors in a block).
+DEFAULT_MAX_BLOCK_ITEMS = 750_000
+MAX_GROUP_USERS = 131_072
 # Groups are not made smaller than this only to occupy more cores.
 MIN_GROUP_USERS = 256
 # Largest cohort that is broadcast.
 DEFAULT_MAX_BLOCK_USERS = 4096
 # Largest score matrix one task holds at once (doubles).
-MAX_SCORE_CELLS = 1 << 24
+MAX_SCORE_CELLS = 1 << 22
 # Scores this close to a user's cut-off, relative to their size, stay in until the exact ranking.
 TOLERANCE = 1e-9
 
 
-def _exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
-    """Row-wise dot products summed left to right in double precision."""
-    acc = np.zeros(u.shape[0], dtype=np.float64)
-    for j in range(u.shape[1]):
-        acc = acc + u[:, j] * v[:, j]
-    return acc
-
-
 def vectors(features, dim: int) -> np.ndarray:
     """An Arrow list column, all of length ``dim``, as a float64 matrix."""
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
     flat = features.flatten().to_numpy(zero_copy_only=False)
-    return flat.astype(np.float64).reshape(len(features), dim)
+    return flat.astype(np.float64, copy=False).reshape(len(features), dim)
 
 
 def _best_pairs(u: np.ndarray, depths: np.ndarray, v: np.ndarray, tolerance: float,
@@ -92,7 +86,7 @@ def _best_pairs(u: np.ndarray, depths: np.ndarray, v: np.ndarray, tolerance: flo
         cut = top[np.arange(len(depth)), deepest - depth]
         cut = cut - tolerance * (1.0 + np.abs(cut))
         rows, cols = np.nonzero((scores >= cut[:, None]) & (scores > -np.inf))
-        yield rows + lo, cols, _exact_scores(chunk[rows], v[cols])
+        yield rows + lo, cols, exact_scores(chunk[rows], v[cols])
 
 
 def _keep_best(rows: np.ndarray, items: np.ndarray, scores: np.ndarray, depths: np.ndarray,
@@ -123,23 +117,26 @@ def split_group(rows: pa.Table, items: pa.Table) -> tuple[pa.Table, tuple[np.nda
 
 
 def _grid_scorer(dim: int, k: int, tolerance: float):
-    """Scores one group of users against one block of items."""
+    """Scores one group of users against one block of items.
+
+    Without a tolerance exactly the ``k`` best leave the task, ties already broken by item id.
+    """
 
     def score(rows: pa.Table, items: pa.Table) -> pa.Table:
-        parts = []
+        if tolerance == 0:
+            items = items.take(pc.sort_indices(items["item_id"]))
         users, out = split_group(rows, items)
-        if users.num_rows and items.num_rows:
-            user_ids, item_ids = users["user_id"], items["item_id"]
-            for at, cols, scores in _best_pairs(
-                    vectors(users["features"], dim), np.full(len(user_ids), k),
-                    vectors(items["features"], dim), tolerance, out):
-                parts.append(pa.table({"user_id": user_ids.take(pa.array(at)),
-                                       "item_id": item_ids.take(pa.array(cols)),
-                                       "score": scores}))
-        if parts:
-            return pa.concat_tables(parts)
-        return pa.table({"user_id": pa.array([], pa.string()), "item_id": pa.array([], pa.string()),
-                         "score": pa.array([], pa.float64())})
+        u, v = vectors(users["features"], dim), vectors(items["features"], dim)
+        parts = []
+        if len(u) and len(v):
+            if np.isfinite(lengths(u)).all() and np.isfinite(lengths(v)).all():
+                parts = [VectorSearch(v).best(u, k, out, tolerance)]
+            else:
+                parts = _best_pairs(u, np.full(len(u), k), v, tolerance or TOLERANCE, out)
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        at, cols, scores = (np.concatenate(column) for column in zip(none, *parts))
+        return pa.table({"user_id": users["user_id"].take(pa.array(at)),
+                         "item_id": items["item_id"].take(pa.array(cols)), "score": scores})
 
     return score
 
@@ -246,7 +243,9 @@ def _candidates(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame |
             found = _score_cohort(head, catalogue, dim, tolerance)
             return found if exclude is None else exclude_pairs(found, exclude)
     groups, blocks = grid_size(users.count(), n_items, max_block_items, spark.sparkContext.defaultParallelism)
-    return score_grid(users, catalogue, exclude, groups, blocks, _grid_scorer(dim, k, tolerance), CANDIDATE_SCHEMA)
+    # Scores that are not rounded afterwards are final in the tasks.
+    grid_tolerance = 0.0 if tolerance == TOLERANCE else tolerance
+    return score_grid(users, catalogue, exclude, groups, blocks, _grid_scorer(dim, k, grid_tolerance), CANDIDATE_SCHEMA)
 
 
 def top_k_by_dot_product(users: DataFrame, items: DataFrame, k: int,
