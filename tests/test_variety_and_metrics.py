@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ratewise.operators.distinct_counts import daily_summaries, distinct_members
 from ratewise.operators.resampling import mean_differences
-from ratewise.operators.variety import varied_top_k
+from ratewise.operators.scoring import exact_scores
+from ratewise.operators.variety import _search_picks, keyword_table, pick, varied_top_k
 from ratewise.plans import evaluation, reports, serving
 
 
@@ -113,3 +114,17 @@ def test_large_sketches_do_not_depend_on_the_order_of_rows(spark):
         days = daily_summaries(events.repartition(parts, "who"), "city", "who", "day")
         counts.append(distinct_members(days, ["city"]).first()[1])
     assert counts[0] == counts[1] == pytest.approx(60_000, rel=0.05)
+
+
+def test_varied_picks_look_past_many_items_of_one_kind():
+    rng = np.random.default_rng(4)
+    v = np.column_stack([rng.uniform(2.0, 2.2, 900), rng.uniform(-0.1, 0.1, 900)])
+    v[::90] -= 0.6
+    words = keyword_table([["thai"] if n % 90 else [f"kind {n}"] for n in range(900)])
+    u = np.array([[1.0, 0.0], [1.0, 0.5], [0.1, 1.0]])
+    got = _search_picks(u, v, words, 5, (np.array([1]), np.array([90])))
+    scores = np.stack([exact_scores(np.repeat(row[None], 900, axis=0), v) for row in u])
+    scores[1, 90] = -np.inf
+    picks = pick(scores, words, 5)
+    assert {(int(r[0]), int(r[1])): int(r[2]) for r in got} == {
+        (user, place + 1): picks[user, place] for user in range(3) for place in range(5)}
