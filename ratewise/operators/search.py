@@ -14,7 +14,7 @@ REPEATS, LENGTH = 1.2, 0.75
 
 
 def write_index(texts: DataFrame, key: str, text: str, path: str, keep: list[str] | None = None) -> str:
-    """Index ``texts`` by word under ``path``; ``keep`` names columns that searches return as well.
+    """Index ``texts``, one row per ``key``, by word under ``path``; searches return the columns of ``keep`` as well.
 
     ``words`` holds one row per text and word, sorted by word and text over all files: a very common word
     is spread over several, and a search skips the files and row groups without its words. ``terms``
@@ -23,8 +23,15 @@ def write_index(texts: DataFrame, key: str, text: str, path: str, keep: list[str
     spark = texts.sparkSession
     tokens = texts.select(key, *(keep or []), word_tokens(text).alias("tokens"))
     sized = tokens.withColumn("length", F.size("tokens"))
-    words = (sized.select(key, *(keep or []), "length", F.explode("tokens").alias("term"))
-             .groupBy(key, *(keep or []), "length", "term").agg(F.count(F.lit(1)).alias("times")))
+    words = sized.select(key, *(keep or []), "length", F.sort_array("tokens").alias("tokens"))
+    # Equal words are neighbours now; each run of them is one word of the text.
+    starts = F.filter(F.sequence(F.lit(0), F.col("length") - 1), lambda i: (i == 0) | (
+        F.get("tokens", i) != F.get("tokens", i - 1)))
+    words = words.where(F.col("length") > 0).withColumn("starts", starts)
+    runs = F.transform("starts", lambda start, i: F.struct(
+        F.get("tokens", start).alias("term"),
+        (F.coalesce(F.get("starts", i + 1), F.col("length")) - start).cast("long").alias("times")))
+    words = words.select(key, *(keep or []), "length", F.inline(runs))
     sinks.write_parquet(words.orderBy("term", key), f"{path}/words")
     stored = spark.read.parquet(f"{path}/words")
     sinks.write_parquet(stored.groupBy("term").agg(F.count(F.lit(1)).alias("texts")).orderBy("term"),
