@@ -18,10 +18,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 TILE_ITEMS = 256
-# Users searched for at once.
+# Users compared with all tiles at once, and users searched for at once.
 CHUNK_USERS = 2048
+SEARCH_USERS = 4096
 # Tiles from which a user's first lower bound comes.
-FIRST_TILES = 32
+FIRST_TILES = 16
 # Pairs held before they are cut to the best of each user.
 MAX_FOUND = 1 << 21
 
@@ -72,6 +73,15 @@ def cut_to_best(pairs: Pairs, n: int, k: int, tolerance: float) -> tuple[Pairs,
     return (rows[keep], cols[keep], scores[keep]), floor
 
 
+def highest_columns(table: np.ndarray, n: int) -> np.ndarray:
+    """For each row the columns of ``n`` of its highest values."""
+    last = table.shape[1] - n
+    rows, cols = np.nonzero(table >= np.partition(table, last, axis=1)[:, last, None])
+    # Equal values can make more than ``n``.
+    first = np.searchsorted(rows, np.arange(len(table)))
+    return cols[first[:, None] + np.arange(n)]
+
+
 class VectorSearch:
     """A catalogue of finite vectors, one per row of ``v``, cut into tiles."""
 
@@ -80,6 +90,8 @@ class VectorSearch:
         self.longest = lengths(v).max() or 1.0
         scaled = (v / self.longest).astype(np.float32)
         tiles = near_tiles(scaled, TILE_ITEMS)
+        # Neighbours score alike, and selecting the highest of such a sequence is slow.
+        tiles = [tiles[n] for n in np.random.default_rng(0).permutation(len(tiles))]
         self.order = np.concatenate(tiles)
         self.sizes = np.array([len(rows) for rows in tiles])
         self.ends = np.cumsum(self.sizes)
@@ -103,8 +115,8 @@ class VectorSearch:
         place = np.empty(len(self.order), np.int64)
         place[self.order] = np.arange(len(self.order))
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for low in range(0, len(u), CHUNK_USERS):
-            chunk = u[low:low + CHUNK_USERS]
+        for low in range(0, len(u), SEARCH_USERS):
+            chunk = u[low:low + SEARCH_USERS]
             first, end = np.searchsorted(out[0], (low, low + len(chunk)))
             rows, cols, scores = self._search(chunk, k, out[0][first:end] - low, place[out[1][first:end]], tolerance)
             parts.append((rows + low, cols, scores))
@@ -116,12 +128,15 @@ class VectorSearch:
         length = lengths(u)
         length[length == 0] = 1.0
         w = (u / length[:, None]).astype(np.float32)
-        most = w @ self.middle
-        floor = self._first_floor(w, k, most, out_rows, out_places)
+        floor = self._first_floor(w, k, out_rows, out_places)
         floor -= np.float32(2 * tolerance) * (1 + 1 / (length * self.longest)).astype(np.float32)
-        most += self.radius
-        np.minimum(most, np.hstack([np.maximum(w, 0), np.minimum(w, 0)]) @ self.corners, out=most)
-        visits = np.ascontiguousarray((most + self.margin >= floor[:, None]).T)
+        visits = np.empty((len(self.sizes), n), bool)
+        for low in range(0, n, CHUNK_USERS):
+            part = w[low:low + CHUNK_USERS]
+            most = part @ self.middle
+            most += self.radius
+            np.minimum(most, np.hstack([np.maximum(part, 0), np.minimum(part, 0)]) @ self.corners, out=most)
+            visits[:, low:low + len(part)] = (most + self.margin >= floor[low:low + len(part), None]).T
         w = np.hstack([w, -floor[:, None]])
         left_out = np.unique(out_rows * size + out_places)
         kept, found, held = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), [], 0
@@ -129,8 +144,10 @@ class VectorSearch:
             users = np.flatnonzero(users)
             if len(users):
                 scores = self.scaled[self.starts[tile]:self.ends[tile]] @ w[users].T
-                at, user = np.divmod(np.flatnonzero(scores >= 0), len(users))
-                found.append((users[user], at + self.starts[tile]))
+                # Few users find anything in a tile.
+                some = np.flatnonzero(scores.max(axis=0) >= 0)
+                at, user = np.nonzero(scores[:, some] >= 0)
+                found.append((users[some[user]], at + self.starts[tile]))
                 held += len(at)
             if held > MAX_FOUND or (tile == len(visits) - 1 and held):
                 rows, places = (np.concatenate(column) for column in zip(*found))
@@ -143,27 +160,32 @@ class VectorSearch:
                 found, held = [], 0
         return kept
 
-    def _first_floor(self, w: np.ndarray, k: int, near: np.ndarray, out_rows: np.ndarray, out_places: np.ndarray
-                     ) -> np.ndarray:
+    def _first_floor(self, w: np.ndarray, k: int, out_rows: np.ndarray, out_places: np.ndarray) -> np.ndarray:
         """A score that at least ``k`` items of each user reach, from the tiles whose middles score best."""
-        n, tiles = near.shape
+        n, tiles = len(w), len(self.sizes)
         take = min(FIRST_TILES, tiles)
-        chosen = np.argpartition(near, tiles - take, axis=1)[:, tiles - take:]
+        chosen = np.concatenate([highest_columns(w[low:low + CHUNK_USERS] @ self.middle, take)
+                                 for low in range(0, n, CHUNK_USERS)])
         depth = min(k, int(self.sizes.max()))
         heads = np.full((n, take * depth), -np.inf, np.float32)
         by_tile = np.argsort(chosen, axis=None, kind="stable")
         which, first = np.unique(chosen.ravel()[by_tile], return_index=True)
         for tile, cells in zip(which, np.split(by_tile, first[1:])):
             users, slot = np.divmod(cells, take)
-            scores = w[users] @ self.scaled[self.starts[tile]:self.ends[tile], :-1].T
-            some = min(depth, scores.shape[1])
-            best = np.partition(scores, scores.shape[1] - some, axis=1)[:, scores.shape[1] - some:]
+            scores = self.scaled[self.starts[tile]:self.ends[tile], :-1] @ w[users].T
+            # The greater of two items each time, while enough remain: reached by as many items at least.
+            while len(scores) >= 4 * depth:
+                half = len(scores) // 2
+                scores = np.maximum(scores[:half], scores[half:2 * half])
+            some = min(depth, len(scores))
+            best = np.partition(scores.T, len(scores) - some, axis=1)[:, len(scores) - some:]
             heads[users[:, None], slot[:, None] * depth + np.arange(some)] = best
         # Items that do not count may be among the best, so as many more must reach the score.
-        looked = np.zeros((n, tiles), bool)
-        looked[np.arange(n)[:, None], chosen] = True
         out_tiles = np.searchsorted(self.ends, out_places, side="right")
-        last = k + np.bincount(out_rows[looked[out_rows, out_tiles]], minlength=n)
+        looked = np.zeros(len(out_rows), bool)
+        for place in range(take):
+            looked |= chosen[out_rows, place] == out_tiles
+        last = k + np.bincount(out_rows[looked], minlength=n)
         heads.sort(axis=1)
         enough = last <= heads.shape[1]
         floor = np.full(n, -2, np.float32)

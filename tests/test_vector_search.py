@@ -6,7 +6,7 @@ import pytest
 
 from ratewise.operators import vector_search
 from ratewise.operators.scoring import _grid_scorer
-from ratewise.operators.vector_search import VectorSearch, exact_scores
+from ratewise.operators.vector_search import VectorSearch, exact_scores, highest_columns
 
 
 @pytest.mark.parametrize("scale", [1.0, 1e-3, 1e6])
@@ -36,3 +36,17 @@ def test_equal_scores_do_not_multiply_what_leaves_a_task():
     rows = pa.table({"user_id": ["u"], "features": [[1.0, 2.0]], "excluded": pa.array([None], pa.string())})
     items = pa.table({"item_id": [f"i{n:03}" for n in range(400)], "features": [[0.5, 0.5]] * 400})
     assert _grid_scorer(2, 3, 0.0)(rows, items)["item_id"].to_pylist() == ["i399", "i398", "i397"]
+
+
+def test_highest_columns_are_as_many_as_asked_for_among_equal_values():
+    table = np.array([[1, 3, 3, 3, 0], [5, 4, 3, 2, 1], [7, 7, 7, 7, 7]], np.float32)
+    assert [sorted(table[row, cols]) for row, cols in enumerate(highest_columns(table, 2))] == [[3, 3], [4, 5], [7, 7]]
+
+
+def test_users_of_several_searches_get_what_one_search_finds(monkeypatch):
+    rng = np.random.default_rng(5)
+    u, v, none = rng.normal(size=(50, 4)), rng.normal(size=(900, 4)), (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    at_once = VectorSearch(v).best(u, 5, none)
+    monkeypatch.setattr(vector_search, "SEARCH_USERS", 20)
+    monkeypatch.setattr(vector_search, "CHUNK_USERS", 7)
+    assert all(np.array_equal(a, b) for a, b in zip(VectorSearch(v).best(u, 5, none), at_once))
