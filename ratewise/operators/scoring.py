@@ -41,8 +41,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CANDIDATE_SCHEMA = "user_id string, item_id string, score double"
 
-# Most items in one block and users in one group, on average (about 100 MB of vectors in a block).
+# Most items in one block and users in one group, on average, and most numbers in the vectors of a block
+# (about 100 MB), so that longer vectors make smaller blocks.
 DEFAULT_MAX_BLOCK_ITEMS = 750_000
+MAX_BLOCK_NUMBERS = 12_000_000
 MAX_GROUP_USERS = 131_072
 # Groups are not made smaller than this only to occupy more cores.
 MIN_GROUP_USERS = 256
@@ -242,6 +244,7 @@ def _candidates(users: DataFrame, items: DataFrame, k: int, exclude: DataFrame |
         if head.num_rows <= DEFAULT_MAX_BLOCK_USERS:
             found = _score_cohort(head, catalogue, dim, tolerance)
             return found if exclude is None else exclude_pairs(found, exclude)
+    max_block_items = min(max_block_items, max(1, MAX_BLOCK_NUMBERS // dim))
     groups, blocks = grid_size(users.count(), n_items, max_block_items, spark.sparkContext.defaultParallelism)
     # Scores that are not rounded afterwards are final in the tasks.
     grid_tolerance = 0.0 if tolerance == TOLERANCE else tolerance
