@@ -1,4 +1,4 @@
-"""The search that rules out whole tiles of items finds what scoring every pair finds."""
+"""The search that rules out most items unscored finds what scoring every pair finds."""
 
 import numpy as np
 import pyarrow as pa
@@ -50,3 +50,23 @@ def test_users_of_several_searches_get_what_one_search_finds(monkeypatch):
     monkeypatch.setattr(vector_search, "SEARCH_USERS", 20)
     monkeypatch.setattr(vector_search, "CHUNK_USERS", 7)
     assert all(np.array_equal(a, b) for a, b in zip(VectorSearch(v).best(u, 5, none), at_once))
+
+
+def test_most_of_a_large_catalogue_is_never_looked_at():
+    rng = np.random.default_rng(6)
+    u, v, none = rng.normal(size=(40, 4)), rng.normal(size=(60_000, 4)) + 3, (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    search = VectorSearch(v, u)
+    search.scaled = search.scaled[:len(v) // 4]  # Looking further fails.
+    best = np.sort(u @ v.T, axis=1)[:, :-11:-1]
+    assert np.sort(search.best(u, 10, none)[2].reshape(40, 10), axis=1)[:, ::-1] == pytest.approx(best)
+
+
+@pytest.mark.parametrize("spread", [1e-3, 1e-9, 1e-15, 0.0])
+def test_items_that_lie_close_together_far_out_are_told_apart(spread):
+    rng = np.random.default_rng(7)
+    u, v = rng.normal(size=(30, 4)), 5 + spread * rng.normal(size=(6000, 4))
+    rows, cols, scores = VectorSearch(v, u).best(u, 3, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    for user in range(30):
+        every = exact_scores(np.repeat(u[user:user + 1], len(v), axis=0), v)
+        top = np.lexsort((-np.arange(len(v)), -every))[:3]
+        assert cols[rows == user].tolist() == top.tolist() and scores[rows == user].tolist() == every[top].tolist()
