@@ -56,12 +56,16 @@ MAX_SCORE_CELLS = 1 << 22
 TOLERANCE = 1e-9
 
 
-def vectors(features, dim: int) -> np.ndarray:
-    """An Arrow list column, all of length ``dim``, as a float64 matrix."""
+def stored_vectors(features, dim: int) -> np.ndarray:
+    """An Arrow list column, all of length ``dim``, as a matrix of the numbers as they are stored."""
     if isinstance(features, pa.ChunkedArray):
         features = features.combine_chunks()
-    flat = features.flatten().to_numpy(zero_copy_only=False)
-    return flat.astype(np.float64, copy=False).reshape(len(features), dim)
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), dim)
+
+
+def vectors(features, dim: int) -> np.ndarray:
+    """An Arrow list column, all of length ``dim``, as a float64 matrix."""
+    return stored_vectors(features, dim).astype(np.float64, copy=False)
 
 
 def _best_pairs(u: np.ndarray, depths: np.ndarray, v: np.ndarray, tolerance: float,
@@ -128,13 +132,14 @@ def _grid_scorer(dim: int, k: int, tolerance: float):
         if tolerance == 0:
             items = items.take(pc.sort_indices(items["item_id"]))
         users, out = split_group(rows, items)
-        u, v = vectors(users["features"], dim), vectors(items["features"], dim)
+        u, v = vectors(users["features"], dim), stored_vectors(items["features"], dim)
+        items = items.select(["item_id"])
         parts = []
         if len(u) and len(v):
             if np.isfinite(lengths(u)).all() and np.isfinite(lengths(v)).all():
                 parts = [VectorSearch(v, u).best(u, k, out, tolerance)]
             else:
-                parts = _best_pairs(u, np.full(len(u), k), v, tolerance or TOLERANCE, out)
+                parts = _best_pairs(u, np.full(len(u), k), v.astype(np.float64), tolerance or TOLERANCE, out)
         none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         at, cols, scores = (np.concatenate(column) for column in zip(none, *parts))
         return pa.table({"user_id": users["user_id"].take(pa.array(at)),

@@ -32,13 +32,13 @@ def exact_scores(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Row-wise dot products summed left to right in double precision."""
     acc = np.zeros(u.shape[0], dtype=np.float64)
     for j in range(u.shape[1]):
-        acc = acc + u[:, j] * v[:, j]
+        acc = acc + u[:, j].astype(np.float64) * v[:, j]
     return acc
 
 
 def lengths(v: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore", invalid="ignore"):
-        return np.sqrt(np.einsum("ij,ij->i", v, v))
+        return np.sqrt(np.einsum("ij,ij->i", v, v, dtype=np.float64))
 
 
 def cut_to_best(pairs: Pairs, n: int, k: int, tolerance: float) -> tuple[Pairs, np.ndarray]:
@@ -71,7 +71,7 @@ def highest_columns(table: np.ndarray, n: int) -> np.ndarray:
 def balance(u: np.ndarray, v: np.ndarray) -> np.ndarray:
     """Factors for the columns of ``v``, to divide those of ``u`` by, that make products of lengths small."""
     # Column by column, as a copy of the catalogue would double a task's memory.
-    size, spread = np.sqrt((u * u).mean(axis=0)), np.array([column.std() for column in v.T])
+    size, spread = np.sqrt((u * u).mean(axis=0)), np.array([column.std(dtype=np.float64) for column in v.T])
     if not (size.any() and spread.any()):
         return np.ones(v.shape[1])
     return np.sqrt(np.maximum(size / size.max(), 1e-3) / np.maximum(spread / spread.max(), 1e-3))
@@ -80,17 +80,18 @@ def balance(u: np.ndarray, v: np.ndarray) -> np.ndarray:
 class VectorSearch:
     """A catalogue of finite vectors, one per row of ``v``, longest first.
 
+    ``v`` may be in single precision, which halves what a task holds; scores are the same.
     ``users`` are vectors like those to be searched for. They make the search faster, not different.
     """
 
     def __init__(self, v: np.ndarray, users: np.ndarray | None = None):
         self.v = v
         self.longest = lengths(v).max()
-        self.middle = v.mean(axis=0)
+        self.middle = v.mean(axis=0, dtype=np.float64)
         self.factors = np.ones(v.shape[1]) if users is None or not len(users) else balance(users, v)
         far = np.zeros(len(v))
         for j, factor in enumerate(self.factors):
-            far += ((v[:, j] - self.middle[j]) * factor) ** 2
+            far += ((v[:, j].astype(np.float64) - self.middle[j]) * factor) ** 2
         far = np.sqrt(far)
         # Not so small that the rounding of scores in double precision would count.
         self.unit = max(far.max(), self.longest * self.factors.max() * 2.0 ** -24) or 1.0
@@ -100,7 +101,7 @@ class VectorSearch:
         # The last column takes the user's lower bound off a score.
         self.scaled = np.ones((len(v), v.shape[1] + 1), np.float32)
         for j, factor in enumerate(self.factors):
-            self.scaled[:, j] = ((v[:, j] - self.middle[j]) * (factor / self.unit))[self.order]
+            self.scaled[:, j] = ((v[:, j].astype(np.float64) - self.middle[j]) * (factor / self.unit))[self.order]
         self.margin = np.float32((v.shape[1] + 8) * 2.0 ** -22)
 
     def best(self, u: np.ndarray, k: int, out: tuple[np.ndarray, np.ndarray], tolerance: float = 0.0) -> Pairs:
