@@ -59,6 +59,24 @@ def test_popularity_follows_edits(spark):
     assert got == {"b1": (1, 3.0), "b2": (3, 5.0 / 3), "b3": (1, 5.0)}
 
 
+def test_popularity_takes_few_calls_for_many_reviews(spark, monkeypatch):
+    monkeypatch.setattr(stream, "VERSION_GROUPS", 2)
+    calls = spark.sparkContext.accumulator(0)
+    deltas = stream._version_deltas
+
+    def counted(key, batches, state):
+        calls.add(1)
+        return deltas(key, batches, state)
+
+    monkeypatch.setattr(stream, "_version_deltas", counted)
+    root = run_twice(spark, lambda src, w: stream.stream_item_popularity(
+        spark, src, f"{w}/deltas", f"{w}/cp"))
+    got = {r["business_id"]: (r["cnt"], r["mean_stars"])
+           for r in stream.read_item_popularity(spark, f"{root}/deltas").collect()}
+    assert got == {"b1": (1, 3.0), "b2": (3, 5.0 / 3), "b3": (1, 5.0)}
+    assert calls.value <= 4  # Two groups in each of two batches.
+
+
 def test_activation_counts_distinct_reviews_once(spark):
     root = run_twice(spark, lambda src, w: stream.stream_user_activation(
         spark, src, f"{w}/out", f"{w}/cp"))
