@@ -4,6 +4,9 @@ import datetime as dt
 import pathlib
 import tempfile
 
+import pandas as pd
+
+from ratewise.streaming import quiet_reviewers as quiet
 from ratewise.streaming import reviews as stream
 from ratewise.streaming.reviews import REVIEW_SCHEMA
 
@@ -77,6 +80,36 @@ def test_popularity_takes_few_calls_for_many_reviews(spark, monkeypatch):
     assert calls.value <= 4  # Two groups in each of two batches.
 
 
+def test_silences_take_few_calls_for_many_reviewers(spark, monkeypatch):
+    monkeypatch.setattr(quiet, "REVIEWER_GROUPS", 1, raising=False)
+    calls = spark.sparkContext.accumulator(0)
+    follow = quiet.QuietReviewers.handleInputRows
+
+    def counted(self, key, rows, timer_values):
+        calls.add(1)
+        return follow(self, key, rows, timer_values)
+
+    monkeypatch.setattr(quiet.QuietReviewers, "handleInputRows", counted)
+    root = run_twice(spark, lambda src, w: quiet.stream_quiet_reviewers(
+        spark, src, f"{w}/quiet", f"{w}/cp", days=1))
+    got = sorted(tuple(r) for r in quiet.read_quiet_reviewers(spark, f"{root}/quiet").collect())
+    # u1 came back before the silence was reported; u2 did not.
+    assert got == [("u1", t(1, 2), 2), ("u2", t(2, 1), 1)]
+    assert calls.value <= 2  # Two users in one group, in each of two batches.
+
+
+def test_a_silence_is_reported_once_whatever_arrives_late():
+    day = 86_400_000_000
+    known = pd.DataFrame({"user_id": ["a", "b", "c"], "loaded_us": [5 * day] * 3, "reviews": [2, 1, 4],
+                          "reported": [True, False, False]})
+    times = pd.DataFrame({"user_id": ["a", "a", "b", "b", "d", "d"],
+                          "loaded_us": [4 * day, 9 * day, 7 * day, 8 * day, day, 3 * day], "reviews": [1, 1, 0, 1, 1, 2]})
+    after, ended = quiet.follow_reviewers(known, times, day)
+    assert after.values.tolist() == [["a", 9 * day, 4, False], ["b", 8 * day, 2, False], ["c", 5 * day, 4, False],
+                                     ["d", 3 * day, 3, False]]
+    assert ended[["user_id", "loaded_us", "reviews"]].values.tolist() == [["b", 5 * day, 1], ["d", day, 1]]
+
+
 def test_activation_counts_distinct_reviews_once(spark):
     root = run_twice(spark, lambda src, w: stream.stream_user_activation(
         spark, src, f"{w}/out", f"{w}/cp"))
